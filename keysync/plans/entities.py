@@ -186,16 +186,55 @@ def model_name_left(catalog: Catalog) -> DataFrame:
     )
 
 
-def _not(values: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: filter_scope(df, "code", exclude=values)
+class _Scope:
+    """An entity's filter on a shared ERP table, usable on a DataFrame or as a Column."""
 
+    def __init__(self, column: str, include: tuple[str, ...] | None = None, exclude: tuple[str, ...] | None = None):
+        self.column, self.include, self.exclude = column, include, exclude
 
-def _only(column: str, values: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: filter_scope(df, column, include=values)
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return filter_scope(df, self.column, include=self.include, exclude=self.exclude)
 
+    def as_column(self) -> Column:
+        c = F.col(self.column)
+        if self.include is not None:
+            return c.isin(*self.include)
+        return ~c.isin(*self.exclude) & c.isNotNull()
+
+
+def _scope_column(scope) -> Column:
+    return scope.as_column()
+
+
+def _not(values: tuple[str, ...]) -> _Scope:
+    return _Scope("code", exclude=values)
+
+
+def _only(column: str, values: tuple[str, ...]) -> _Scope:
+    return _Scope(column, include=values)
+
+
+def _lookup(
+    name: str,
+    table_name: str,
+    fields: tuple[FieldSpec, ...] = (),
+    native_fields: tuple[tuple[str, str], ...] = (),
+    native_code: Callable[[Column], Column] | None = None,
+    **kw,
+) -> EntitySpec:
+    code = kw.get("code")
+    scope = kw.get("scope")
+
+    def target_scope() -> Column:
+        in_list = F.col("table_name") == F.lit(table_name)
+        return in_list if scope is None else in_list & _scope_column(scope)
 
-def _lookup(name: str, table_name: str, fields: tuple[FieldSpec, ...] = (), **kw) -> EntitySpec:
     return EntitySpec(
+        target_scope=target_scope,
+        target_code=code or (lambda: F.col("code")),
+        write_columns=(("description", "description"), *native_fields),
+        native_code=native_code,
+        insert_constants=(("table_name", table_name),),
         name=name,
         kind=LOOKUP,
         route="lookup",
@@ -208,16 +247,20 @@ def _lookup(name: str, table_name: str, fields: tuple[FieldSpec, ...] = (), **kw
     )
 
 
-UM = _lookup("UM", UNIT_OF_MEASURE, (FieldSpec("attrc02"),), extra={"attrc02": lambda: F.col("ext_code")})
+UM = _lookup(
+    "UM", UNIT_OF_MEASURE, (FieldSpec("attrc02"),), (("attrc02", "ext_code"),),
+    extra={"attrc02": lambda: F.col("ext_code")},
+)
 MC = _lookup("MC", ITEM_CATEGORY, scope=_not(("PF",)))
 PC = _lookup("PC", ITEM_CATEGORY, scope=_only("code", PRODUCT_CATEGORIES))
 TM = _lookup(
-    "TM", PRODUCT_GROUP, (FieldSpec("attrc01"),),
-    scope=lambda df: filter_scope(df, "parent_code", exclude=("PF",)),
+    "TM", PRODUCT_GROUP, (FieldSpec("attrc01"),), (("attrc01", "parent_code"),),
+    scope=_Scope("parent_code", exclude=("PF",)),
     extra={"attrc01": lambda: F.col("parent_code")},
 )
 PS = _lookup(
-    "PS", PRODUCT_GROUP, (FieldSpec("attrc01"), FieldSpec("attrc02")),
+    "PS", PRODUCT_GROUP, (FieldSpec("attrc01"), FieldSpec("attrc02")), (("attrc01", "parent_code"),),
+    native_code=lambda c: F.regexp_replace(c, r"^[123]", ""),
     scope=_only("parent_code", PRODUCT_CATEGORIES),
     code=lambda: _prefix(F.col("parent_code"), F.col("code")),
     extra={
@@ -230,7 +273,7 @@ PS = _lookup(
 CL = _lookup("CL", BRAND)
 FM = _lookup("FM", COLLECTION, description=lambda: fallback_if_null(F.col("description"), F.col("code")))
 SE = _lookup(
-    "SE", SEASON,
+    "SE", SEASON, native_code=lambda c: F.translate(c, "\u00a7", " "),
     code=lambda: escape_spaces(F.col("code")),
     description=lambda: fallback_if_empty(F.col("description"), F.col("code")),
 )
@@ -246,7 +289,7 @@ FS = _lookup("FS", WORK_CENTER, extra={"dropped": lambda: F.lit("false")})
 GC = _lookup("GC", WORK_CENTER_GROUP)
 FA = _lookup("FA", ROUTING_LINK, extra={"disabled": lambda: F.lit("false")})
 WI = _lookup(
-    "WI", WIP_CODE, (FieldSpec("attrc01"),),
+    "WI", WIP_CODE, (FieldSpec("attrc01"),), (("attrc01", "ext_code"),),
     extra={"disabled": lambda: F.lit("false"), "attrc01": lambda: F.col("ext_code")},
 )
 NM = EntitySpec(
@@ -257,6 +300,7 @@ NM = EntitySpec(
 SUP = EntitySpec(
     name="SUP", kind=ASSET, route="supplier", left=supplier_left, left_order=("modified_at", "code"),
     record_schema=SUPPLIER_RECORD, target="erp_vendor", native=("vendor_no",),
+    target_code=lambda: F.col("vendor_no"), write_columns=(("description", "name"),),
 )
 
 # Compared material fields; units, brand and category are compared on their first two characters.
@@ -272,6 +316,14 @@ MAT = EntitySpec(
     name="MAT", kind=ASSET, route="material", left=material_left, left_order=("read_seq",),
     fields=MATERIAL_FIELDS, record_schema=MATERIAL_RECORD, target="erp_item",
     truncate_on_insert=("uom", "brand", "category", "purchaseuom"), native=("item_no", "read_seq"),
+    target_scope=lambda: F.col("item_category").isin(*MATERIAL_CATEGORIES),
+    target_code=lambda: F.col("item_no"),
+    write_columns=(
+        ("description", "description"), ("uom", "base_uom"), ("brand", "brand_code"), ("category", "item_category"),
+        ("description2", "description_2"), ("purchaseuom", "purch_uom"), ("code2", "no_2"),
+    ),
+    generated=("row_version",),
+    reset_on_insert=("row_version", "read_seq"),
 )
 
 # Compared model fields and their rules.
@@ -290,6 +342,16 @@ MOD = EntitySpec(
     name="MOD", kind=ASSET, route="model", left=model_left, left_order=("read_seq",),
     fields=MODEL_FIELDS, record_schema=MODEL_RECORD, target="erp_item",
     truncate_on_insert=("uom", "category", "purchaseuom", "subcategory"), native=("item_no", "read_seq"),
+    target_scope=lambda: F.col("item_category").isin(*PRODUCT_CATEGORIES),
+    target_code=lambda: escape_spaces(F.col("item_no")),
+    native_code=lambda c: F.translate(c, "\u00a7", " "),
+    write_columns=(
+        ("description", "description"), ("code2", "no_2"), ("uom", "base_uom"), ("category", "item_category"),
+        ("subcategory", "product_group"), ("brand", "brand_code"), ("family", "collection"), ("season", "season"),
+        ("prstatus", "item_status"), ("ext_id", "ext_item_id"),
+    ),
+    generated=("row_version",),
+    reset_on_insert=("row_version", "read_seq"),
 )
 
 # Every entity, in the order a full sync runs them.

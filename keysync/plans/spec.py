@@ -68,6 +68,30 @@ class EntitySpec:
     truncate_on_insert: tuple[str, ...] = ()
     target: str | None = None
     native: tuple[str, ...] = field(default=())
+    target_scope: Callable[[], Column] | None = None
+    target_code: Callable[[], Column] | None = None
+    write_columns: tuple[tuple[str, str], ...] = ()
+    native_code: Callable[[Column], Column] | None = None
+    insert_constants: tuple[tuple[str, object], ...] = ()
+    generated: tuple[str, ...] = ()
+    reset_on_insert: tuple[str, ...] = ()
+
+    @property
+    def writable(self) -> bool:
+        """Whether plans of this entity can be applied to its ERP table."""
+        return self.target is not None and self.target_code is not None and bool(self.write_columns)
+
+    def code_of_target(self) -> Column:
+        """The shared code of a row of the ERP table (before key normalization)."""
+        return self.target_code() if self.target_code else F.col("code")
+
+    def scope_of_target(self) -> Column:
+        """Rows of the ERP table that belong to this entity."""
+        return self.target_scope() if self.target_scope else F.lit(True)
+
+    def to_native_code(self, shared: Column) -> Column:
+        """The ERP code for a shared (API) code: the inverse of the read-time key encoding."""
+        return self.native_code(shared) if self.native_code else shared
 
     @property
     def collection(self) -> str:

@@ -23,6 +23,13 @@ class Catalog:
             self._cache[name] = self.spark.read.parquet(f"{self.base_dir}/{name}.parquet")
         return self._cache[name]
 
+    def replaced(self, name: str, df: DataFrame) -> "Catalog":
+        """A catalog that reads `df` for `name` and shares every other table with this one."""
+        other = Catalog(self.spark, self.base_dir)
+        other._cache = {**self._cache, name: df}
+        other._counts = {k: v for k, v in self._counts.items() if k != name}
+        return other
+
     def row_count(self, name: str) -> int:
         """Row count of a table, measured once (Parquet answers it from file footers)."""
         if name not in self._counts:
