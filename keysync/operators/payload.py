@@ -93,6 +93,7 @@ def batch_payloads(
     payload: Column,
     size: int = BATCH_ROWS,
     buckets: int = 64,
+    is_json: bool = False,
 ) -> DataFrame:
     """Pack payloads into JSON array batches of at most `size`.
 
@@ -103,11 +104,15 @@ def batch_payloads(
     rows per bucket) is numbered across buckets. Numbering follows content,
     not arrival, so a retried task rebuilds the same batches.
 
+    `payload` is a struct (serialized with JSON nulls kept) or, with
+    `is_json`, text that already holds one JSON object.
+
     Columns: entity, batch (a stable id), batch_rows, body.
     """
     ent = F.col(entity) if isinstance(entity, str) else entity
     p = rows.select(ent.alias("entity"), payload.alias("_p"))
-    p = p.withColumn("_json", F.to_json(F.col("_p"), {"ignoreNullFields": "false"}))
+    as_json = F.col("_p") if is_json else F.to_json(F.col("_p"), {"ignoreNullFields": "false"})
+    p = p.withColumn("_json", as_json)
     p = p.withColumn("_bucket", F.pmod(F.xxhash64("_json"), F.lit(buckets)))
     w = Window.partitionBy("entity", "_bucket")
     p = p.withColumn("_rn", F.row_number().over(w.orderBy("_json")) - 1).withColumn(

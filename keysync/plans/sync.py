@@ -214,7 +214,7 @@ def outbound(spec: EntitySpec, planned: DataFrame) -> DataFrame:
 def outbound_batches(outbound_rows: DataFrame, kinds: dict[str, str], size: int = 100) -> DataFrame:
     """JSON batches: code lists POST at most `size` rows per request; each asset entity is one PUT."""
     is_asset = F.col("entity").isin(*[e for e, k in kinds.items() if k != LOOKUP])
-    lookups = batch_payloads(outbound_rows.filter(~is_asset), "entity", F.col("payload"), size=size)
+    lookups = batch_payloads(outbound_rows.filter(~is_asset), "entity", F.col("payload"), size=size, is_json=True)
     lookups = lookups.withColumn("method", F.lit("POST"))
     assets = outbound_rows.filter(is_asset).groupBy("entity").agg(F.sort_array(F.collect_list("payload")).alias("_p"))
     assets = assets.select(
