@@ -14,7 +14,7 @@ h AS (
     FROM a LEFT JOIN p ON a.key = p.key)
 , new AS (SELECT 'MAT' AS entity, right_code AS code, right_description AS description
                   FROM h WHERE in_right AND NOT in_left AND paired),
-old AS (SELECT entity, code, arg_min(description, ledger_id) AS description FROM tombstone GROUP BY entity, code)
+old AS (SELECT entity, code, arg_min_null(description, ledger_id) AS description FROM tombstone GROUP BY entity, code)
 SELECT entity, code, coalesce(description, 'No description') AS description FROM old
 UNION ALL
 SELECT n.entity, n.code, coalesce(n.description, 'No description') FROM new n

@@ -11,7 +11,9 @@ from keysync.operators.payload import distinct_payloads as count_copies
 from keysync.operators.payload import payload_material as material_profile
 from keysync.operators.payload import payload_model as model_profile
 from keysync.operators.plan import INSERT_RIGHT, UPDATE_BOTH, UPDATE_RIGHT
+from keysync.operators.prepare import keyed, last_per_key
 from keysync.plans.entities import CL, ENTITIES, MAT, MO, MOD, SUP, UM, material_items
+from keysync.plans.pipeline import plan_all
 from keysync.plans.reconcile import left_side, reconcile
 from keysync.plans.sync import outbound, outbound_batches
 from keysync.session import work_dir
@@ -35,7 +37,7 @@ def payload_for_update(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payload_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ERP template-header list as API code-list rows, dropped derived from enabled."""
-    rows = left_side(MO, Catalog(spark, base_dir))
+    rows = last_per_key(keyed(MO.left(Catalog(spark, base_dir))), "key", list(MO.left_order))
     return rows.select(
         F.lit("MO").alias("tblcode"), "code", "description",
         flag_from_enabled(F.col("native.enabled")).alias("dropped"), "attrc02",
@@ -94,11 +96,14 @@ def write_json_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     100 rows, one PUT per asset entity. The transport here writes each batch to a
     file in the work folder; receipts come back as rows."""
     catalog = Catalog(spark, base_dir)
+    folder = fresh_folder(work_dir(spark), "send")
+    plans = plan_all(catalog, ENTITIES, f"{folder}/plan")
     rows = None
     for spec in ENTITIES:
-        part = outbound(spec, reconcile(spec, catalog))
+        part = outbound(spec, plans[spec.name])
         rows = part if rows is None else rows.unionByName(part)
     batches = outbound_batches(rows, {e.name: e.kind for e in ENTITIES})
-    transport = DirectoryTransport(fresh_folder(work_dir(spark), "sent"))
-    return send_batches(batches, transport)
+    receipts = send_batches(batches, DirectoryTransport(f"{folder}/api"))
+    receipts.write.parquet(f"{folder}/receipts")
+    return spark.read.parquet(f"{folder}/receipts")
 

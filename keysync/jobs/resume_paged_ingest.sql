@@ -1,6 +1,6 @@
 WITH pos AS (
     SELECT entity, skip, count(*) AS fetches, count(records) AS good,
-           arg_max(records, fetch_id) FILTER (WHERE records IS NOT NULL) AS records
+           arg_max_null(records, fetch_id) FILTER (WHERE records IS NOT NULL) AS records
     FROM {page_fetch} GROUP BY entity, skip)
 SELECT entity, skip, 'failed' AS reason, fetches AS attempts FROM pos WHERE good = 0
 UNION ALL

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from keysync.operators.plan import DELETE_LEFT, INSERT_LEFT, UPDATE_BOTH, UPDATE_LEFT
 from keysync.plans.entities import CL, ENTITIES, MAT, MOD, SUP
-from keysync.plans.pipeline import PassResult, run_pass
+from keysync.plans.pipeline import PassResult, plan_all, run_pass
 from keysync.plans.pipeline import sync_until_stable as repeat_until_stable
-from keysync.plans.reconcile import reconcile
 from keysync.plans.sync import outbound
 from keysync.session import work_dir
 from keysync.sinks.batches import DirectoryTransport
@@ -106,9 +105,10 @@ def union_entity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     Columns: direction, entity, key, action, payload.
     """
     catalog = Catalog(spark, base_dir)
+    plans = plan_all(catalog, ENTITIES, fresh_folder(work_dir(spark), "changes"))
     out = None
     for spec in ENTITIES:
-        planned = reconcile(spec, catalog)
+        planned = plans[spec.name]
         to_api = outbound(spec, planned).withColumn("direction", F.lit("outbound"))
         to_erp = planned.filter(F.col("action").isin(INSERT_LEFT, UPDATE_LEFT, UPDATE_BOTH, DELETE_LEFT)).select(
             F.lit("inbound").alias("direction"), F.lit(spec.name).alias("entity"), "key", "action",

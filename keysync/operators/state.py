@@ -66,7 +66,7 @@ def prune_tombstones(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """
     live = records.select("entity", normalize_key(F.col("code")).alias("_key")).distinct()
     keyed = ledger.withColumn("_key", normalize_key(F.col("code")))
-    return keyed.join(live, ["entity", "_key"], "left_semi").drop("_key")
+    return keyed.join(live, ["entity", "_key"], "left_semi").select(*ledger.columns)
 
 
 def tombstone_entries(planned: DataFrame) -> DataFrame:

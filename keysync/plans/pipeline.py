@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keysync.operators.plan import DELETE_LEFT, WRITE_ACTIONS
-from keysync.operators.state import build_snapshot
+from keysync.operators.prepare import keyed, last_per_key
+from keysync.operators.state import append_tombstones, build_snapshot, prune_tombstones, tombstone_entries
 from keysync.plans.reconcile import reconcile, right_records
-from keysync.plans.spec import EntitySpec
-from keysync.operators.prepare import last_per_key
-from keysync.operators.state import append_tombstones, prune_tombstones, tombstone_entries
+from keysync.plans.spec import LOOKUP, EntitySpec
 from keysync.plans.sync import DELETE_RATIO, apply_left, apply_right, outbound, outbound_batches
 from keysync.sinks.batches import send_batches
-from keysync.sources.snapshot import StateStore
+from keysync.sources.pages import LOOKUP_RECORD, page_records, record_codes
+from keysync.sources.snapshot import StateStore, previous_state
 from keysync.sources.tables import Catalog
 
 
@@ -53,6 +53,22 @@ def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def land_code_lists(catalog: Catalog, specs: Sequence[EntitySpec], folder: str) -> dict[str, DataFrame]:
+    """Parse the pages of every code-list collection in one job (they share a record schema)
+    and store the records once; returns each entity's records with their match key."""
+    lists = sorted({s.collection for s in specs if s.kind == LOOKUP})
+    if not lists:
+        return {}
+    recs = keyed(page_records(catalog.plm_page, lists, LOOKUP_RECORD).drop("skip", "fetch_id"))
+    recs.write.partitionBy("entity").parquet(f"{folder}/api-records")
+    stored = catalog.spark.read.parquet(f"{folder}/api-records")
+    out = {}
+    for s in specs:
+        if s.kind == LOOKUP:
+            out[s.name] = stored.filter(F.col("entity") == F.lit(s.collection)).drop("entity")
+    return out
+
+
 def plan_all(
     catalog: Catalog,
     specs: Sequence[EntitySpec],
@@ -60,14 +76,23 @@ def plan_all(
     prev: DataFrame | None = None,
     rights: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Plan every entity from the same read and store each plan under `folder/plan/<entity>`."""
+    """Plan every entity from the same read and store each plan under `folder/plan/<entity>`.
+
+    History is read once for all entities, and the code-list pages are parsed
+    once for all lists, then shared by the per-entity plans.
+    """
+    spark = catalog.spark
+    if prev is None:
+        prev = _stored(spark, previous_state(catalog.sync_state, catalog.sync_run, [s.name for s in specs]),
+                       f"{folder}/history")
+    given = dict(rights or {})
+    landed = land_code_lists(catalog, [s for s in specs if s.name not in given], folder)
     plans = {}
     for spec in specs:
-        right = None
-        if rights and spec.name in rights:
-            right = last_per_key(rights[spec.name], "key", ["ordinal"])
+        records = given.get(spec.name, landed.get(spec.name))
+        right = None if records is None else last_per_key(records, "key", ["ordinal"])
         planned = reconcile(spec, catalog, prev=prev, right=right)
-        plans[spec.name] = _stored(catalog.spark, planned, f"{folder}/plan/{spec.name}")
+        plans[spec.name] = _stored(spark, planned, f"{folder}/plan/{spec.name}")
     return plans
 
 
@@ -142,11 +167,7 @@ def run_pass(
     # Ledger: tombstones added, then pruned against a fresh read of the API.
     if ledger is not None:
         tomb = [tombstone_entries(plans[s.name]) for s in applied]
-        fresh = None
-        for spec in specs:
-            recs = right_records(spec, catalog).select(F.lit(spec.collection).alias("entity"), "code")
-            fresh = recs if fresh is None else fresh.unionByName(recs)
-        grown = ledger_after_entries(ledger, tomb, fresh)
+        grown = ledger_after_entries(ledger, tomb, record_codes(catalog.plm_page))
         grown.write.parquet(f"{folder}/ledger")
         result.tables["ledger"] = f"{folder}/ledger"
 

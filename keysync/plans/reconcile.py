@@ -23,13 +23,25 @@ from keysync.sources.snapshot import STATE_SCHEMA, previous_state
 from keysync.sources.tables import Catalog
 
 
+def compared_columns(spec: EntitySpec) -> list[str]:
+    """Columns a comparison reads from each side: code, description and the compared fields."""
+    return ["code", "description", *[f for f in spec.field_names if f not in ("code", "description")]]
+
+
 def left_side(spec: EntitySpec, catalog: Catalog, rows: DataFrame | None = None) -> DataFrame:
-    """The entity's left rows, one per key: the row that sorts last by `spec.left_order`."""
+    """The entity's left rows, one per key: the row that sorts last by `spec.left_order`.
+
+    Only the compared columns, the ordering columns and the native key struct
+    are kept, so the shuffle that makes keys unique carries no unused text.
+    """
     rows = spec.left(catalog) if rows is None else rows
     problems = spec.validate(rows.columns)
     if problems:
         raise ValueError(f"entity {spec.name}: " + "; ".join(problems))
-    return last_per_key(keyed(rows), "key", list(spec.left_order))
+    keep = compared_columns(spec) + [c for c in spec.left_order if c not in ("code", "description")]
+    if "native" in rows.columns:
+        keep.append("native")
+    return last_per_key(keyed(rows.select(*keep)), "key", list(spec.left_order))
 
 
 def right_records(spec: EntitySpec, catalog: Catalog) -> DataFrame:
@@ -39,8 +51,12 @@ def right_records(spec: EntitySpec, catalog: Catalog) -> DataFrame:
 
 
 def right_side(spec: EntitySpec, catalog: Catalog) -> DataFrame:
-    """The entity's API records, one per key: the one read last (largest ordinal)."""
-    return last_per_key(right_records(spec, catalog), "key", ["ordinal"])
+    """The entity's API records, one per key: the one read last (largest ordinal).
+
+    Only the compared columns travel with the key.
+    """
+    recs = right_records(spec, catalog).select("key", "ordinal", *compared_columns(spec))
+    return last_per_key(recs, "key", ["ordinal"])
 
 
 def previous(spec: EntitySpec, catalog: Catalog, prev: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ of fetch is an aggregate over page metadata, so no page body is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,15 +113,17 @@ def usable_pages(pages: DataFrame, entities: Iterable[str] | None = None) -> Dat
 
 
 def page_records(
-    pages: DataFrame, entity: str, schema: T.StructType | None = None
+    pages: DataFrame, entity: str | Sequence[str], schema: T.StructType | None = None
 ) -> DataFrame:
-    """Records of an entity's usable pages, one row each, in read order.
+    """Records of the usable pages of one entity (or of several sharing a record schema),
+    one row each, in read order.
 
     Columns: entity, skip, fetch_id, ordinal, then the fields of `schema`
     (the entity's declared record schema by default); missing fields are NULL.
     """
-    schema = schema or record_schema(entity)
-    exploded = usable_pages(pages, [entity]).select(
+    entities = [entity] if isinstance(entity, str) else list(entity)
+    schema = schema or record_schema(entities[0])
+    exploded = usable_pages(pages, entities).select(
         "entity",
         "skip",
         "fetch_id",
@@ -157,3 +159,11 @@ def missing_positions(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         "entity", "skip", F.lit("missing").alias("reason"), F.lit(0).cast("bigint").alias("attempts")
     )
     return failed.unionByName(missing)
+
+
+def record_codes(pages: DataFrame) -> DataFrame:
+    """(entity, code) of every record of every usable page: one parse of all collections
+    with a one-field schema, as a fresh read of what the API holds."""
+    code_only = T.ArrayType(T.StructType([T.StructField("code", T.StringType())]))
+    recs = usable_pages(pages).select("entity", F.explode(F.from_json("body", code_only)).alias("r"))
+    return recs.select("entity", F.col("r.code").alias("code"))

@@ -62,7 +62,7 @@ def streaming_sync_on_snapshots(spark: SparkSession, base_dir: str) -> DataFrame
                 plan.write.mode("errorifexists").parquet(target)
             done.add(name)
 
-    stream = page_stream(spark, f"{base_dir.rstrip('/')}/plm_page.parquet")
+    stream = page_stream(spark, base_dir, "plm_page.parquet")
     query = land_stream(stream, f"{folder}/landed", f"{folder}/checkpoint", on_version).trigger(availableNow=True).start()
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/plans").select("epoch", "entity", "key", "status", "action")
