@@ -140,17 +140,17 @@ def run_pass(
         else:
             applied.append(spec)
 
-    # ERP side: entities sharing a table are applied in spec order onto one version.
-    versions: dict[str, DataFrame] = {}
-    for spec in applied:
+    # ERP side: entities sharing a table are applied in spec order, each onto the
+    # version the previous one wrote, so lineage stays one step deep.
+    for step, spec in enumerate(applied):
         if not spec.writable:
             continue
-        current = versions.get(spec.target, catalog.table(spec.target))
-        versions[spec.target] = apply_left(spec, plans[spec.name], current)
-    for table, df in versions.items():
-        path = f"{folder}/erp/{table}"
-        df.write.parquet(path)
-        result.tables[table] = path
+        current = catalog.table(spec.target)
+        if spec.target in result.tables:
+            current = spark.read.parquet(result.tables[spec.target])
+        path = f"{folder}/erp/{spec.target}/step={step:02d}-{spec.name}"
+        apply_left(spec, plans[spec.name], current).write.parquet(path)
+        result.tables[spec.target] = path
 
     # API side: one POST per code-list batch, one PUT per asset entity.
     rows = None
