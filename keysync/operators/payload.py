@@ -92,14 +92,15 @@ def batch_payloads(
     entity: Column | str,
     payload: Column,
     size: int = BATCH_ROWS,
-    buckets: int = 64,
+    buckets: int | None = None,
     is_json: bool = False,
 ) -> DataFrame:
     """Pack payloads into JSON array batches of at most `size`.
 
     With n payloads of an entity there are exactly ceil(n / size) batches and
-    at most one is short. Payloads are spread over `buckets` by a hash of
-    their content, so a large entity is numbered in many tasks; each bucket
+    at most one is short. Payloads are spread over `buckets` (by default the
+    session's shuffle partition count) by a hash of their content, so a large
+    entity is numbered in many tasks; each bucket
     fills whole batches on its own and only its remainder (fewer than `size`
     rows per bucket) is numbered across buckets. Numbering follows content,
     not arrival, so a retried task rebuilds the same batches.
@@ -109,6 +110,8 @@ def batch_payloads(
 
     Columns: entity, batch (a stable id), batch_rows, body.
     """
+    if buckets is None:
+        buckets = max(8, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     ent = F.col(entity) if isinstance(entity, str) else entity
     p = rows.select(ent.alias("entity"), payload.alias("_p"))
     as_json = F.col("_p") if is_json else F.to_json(F.col("_p"), {"ignoreNullFields": "false"})

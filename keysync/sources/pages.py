@@ -9,7 +9,9 @@ position the newest good fetch is used, and its records get
 
 Bodies are parsed only on the chosen fetches. The validity test
 (`json_array_length`) walks the text without building rows, and the choice
-of fetch is an aggregate over page metadata, so no page body is shuffled.
+of fetch is an aggregate over page metadata, so page bodies are not shuffled
+to choose them; they move only when a small landing table must be spread
+over more cores for parsing (see `spread`).
 """
 
 from __future__ import annotations
@@ -106,10 +108,23 @@ def usable_pages(pages: DataFrame, entities: Iterable[str] | None = None) -> Dat
     1,000 records); adaptive execution turns the semi-join into a broadcast
     when their measured size allows it and keeps a shuffle join otherwise.
     """
+    scoped = _scoped(pages, entities)
     chosen = page_positions(pages, entities).filter(F.col("usable")).select("fetch_id")
-    return _scoped(pages, entities).join(chosen, "fetch_id", "left_semi").select(
-        "entity", "skip", "fetch_id", "fetched_at", "body"
-    )
+    used = scoped.join(chosen, "fetch_id", "left_semi").select("entity", "skip", "fetch_id", "fetched_at", "body")
+    return spread(used, scoped)
+
+
+def spread(used: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread page rows over the cluster's cores when their scan yields fewer splits than cores.
+
+    A landing table of a few large rows (pages of up to 1,000 records) can
+    sit in one file split, which would leave JSON parsing to a single task.
+    A large landing table has enough splits already and is not shuffled.
+    """
+    cores = used.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return used
+    return used.repartition(cores, "fetch_id")
 
 
 def page_records(

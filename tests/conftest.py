@@ -15,6 +15,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[4]")
         .appName("keysync-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
