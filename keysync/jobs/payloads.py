@@ -93,8 +93,8 @@ def batch_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_json_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Send every entity's planned inserts and updates: a POST per code-list batch of at most
-    100 rows, one PUT per asset entity. The transport here writes each batch to a
-    file in the work folder; receipts come back as rows."""
+    100 rows, a PUT per asset batch of at most 1,000 rows. The transport here writes
+    each batch to a file in the work folder; receipts come back as rows."""
     catalog = Catalog(spark, base_dir)
     folder = fresh_folder(work_dir(spark), "send")
     plans = plan_all(catalog, ENTITIES, f"{folder}/plan")

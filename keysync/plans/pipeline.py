@@ -152,7 +152,7 @@ def run_pass(
         apply_left(spec, plans[spec.name], current).write.parquet(path)
         result.tables[spec.target] = path
 
-    # API side: one POST per code-list batch, one PUT per asset entity.
+    # API side: a POST per code-list batch, a PUT per asset batch.
     rows = None
     for spec in applied:
         part = outbound(spec, plans[spec.name])

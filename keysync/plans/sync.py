@@ -6,8 +6,8 @@ For each entity: read both sides, compare with history, decide, then
   applied (inserts take their missing columns from a template row and skip
   codes the table already holds);
 * API side: insert and update payloads in the entity's sending profile,
-  packed into JSON batches (at most 100 rows for code lists, one request per
-  asset entity) and sent through an injected transport;
+  packed into JSON batches (at most 100 rows for code lists, 1,000 for
+  assets) and sent through an injected transport;
 * ledger: tombstones for rows deleted in the ERP but kept in the API, pruned
   against a fresh API read;
 * state: the comparison as seen before any write, committed last, so an
@@ -211,17 +211,17 @@ def outbound(spec: EntitySpec, planned: DataFrame) -> DataFrame:
     )
 
 
-def outbound_batches(outbound_rows: DataFrame, kinds: dict[str, str], size: int = 100) -> DataFrame:
-    """JSON batches: code lists POST at most `size` rows per request; each asset entity is one PUT."""
+def outbound_batches(outbound_rows: DataFrame, kinds: dict[str, str], size: int = 100, asset_size: int = 1000) -> DataFrame:
+    """JSON batches: code lists POST at most `size` rows per request, assets PUT at most
+    `asset_size` rows per request.
+
+    Asset entities are batched too, never gathered whole: a whole entity in one
+    request would put an unbounded group in one task.
+    """
     is_asset = F.col("entity").isin(*[e for e, k in kinds.items() if k != LOOKUP])
     lookups = batch_payloads(outbound_rows.filter(~is_asset), "entity", F.col("payload"), size=size, is_json=True)
-    lookups = lookups.withColumn("method", F.lit("POST"))
-    assets = outbound_rows.filter(is_asset).groupBy("entity").agg(F.sort_array(F.collect_list("payload")).alias("_p"))
-    assets = assets.select(
-        "entity", F.lit("all").alias("batch"), F.size("_p").alias("batch_rows"),
-        F.concat(F.lit("["), F.array_join("_p", ","), F.lit("]")).alias("body"), F.lit("PUT").alias("method"),
-    )
-    return lookups.unionByName(assets)
+    assets = batch_payloads(outbound_rows.filter(is_asset), "entity", F.col("payload"), size=asset_size, is_json=True)
+    return lookups.withColumn("method", F.lit("POST")).unionByName(assets.withColumn("method", F.lit("PUT")))
 
 
 def check_delete_ratio(planned: DataFrame, max_ratio: float = DELETE_RATIO) -> tuple[int, int]:

@@ -53,7 +53,7 @@ FAILED = "failed"
 
 def newest_committed_run(runs: DataFrame) -> int | None:
     """run_id of the newest committed run, or None. The run table is tiny metadata;
-    reading one number to the driver lets the state scan prune by run_id."""
+    reading one number to the Spark driver lets the state scan prune by run_id."""
     row = runs.filter(F.col("status") == COMMITTED).agg(F.max("run_id").alias("r")).first()
     return None if row is None else row["r"]
 

@@ -49,7 +49,7 @@ def test_sent_batches_have_receipts(spark, sf0001):
     receipts = payloads.write_json_batches(spark, sf0001).collect()
     assert receipts and all(r["status"] == 200 for r in receipts)
     assert all(r["batch_rows"] <= 100 for r in receipts if r["method"] == "POST")
-    assert len({r["entity"] for r in receipts if r["method"] == "PUT"}) == sum(1 for r in receipts if r["method"] == "PUT")
+    assert all(r["batch_rows"] <= 1000 for r in receipts if r["method"] == "PUT")
 
 
 def test_stream_sync_plans_complete_collections_like_a_batch_plan(spark, sf0001):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keysync.functions import fold, normalize_key
 from keysync.operators.prepare import keyed, last_per_key
@@ -61,3 +62,28 @@ def test_keying_properties(spark, values):
     for i, v in enumerate(values):
         last[expected_key(v)] = v
     assert {r["key"]: r["code"] for r in once} == last
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    from keysync.operators.prepare import dimension_join
+
+    # A third of the rows share one key.
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("code"),
+        F.col("id").alias("ordinal"),
+    )
+    best = last_per_key(keyed(rows), "key", ["ordinal"])
+    plan = physical(best)
+    exchange = plan.index("Exchange")
+    assert "partial_max" in plan[exchange:] or "partial_max" in plan
+    assert best.filter(F.col("key") == "hot").first()["ordinal"] == 29_997
+    assert best.count() == 20_001
+
+    dim = spark.createDataFrame([("HOT", "x")], "code string, d string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(dimension_join(rows, dim, "code", "left", broadcast_rows=1))
+    assert not hinted(dimension_join(rows, dim, "code", "left", broadcast_rows=10_000_000))
+    assert not hinted(dimension_join(rows, dim, "code", "left"))
