@@ -99,21 +99,67 @@ def latest_record(
     return last_per_key(df, group, order)
 
 
+def hot_keys(facts: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """Key values holding at least `min_share` of the rows of `facts`.
+
+    Counts combine map-side, and at most 1 / min_share values can reach the
+    share, so the list brought to the Spark driver is bounded whatever the data.
+    """
+    total = facts.select(F.count(F.lit(1))).scalar()
+    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    limit = int(1 / min_share) + 1
+    return [r[key] for r in counts.filter(F.col("_n") >= total * min_share).limit(limit).collect()]
+
+
+def salted_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str,
+    hot: list,
+    salts: int = 16,
+) -> DataFrame:
+    """Equi-join `facts` to `dim` with the hot key values split over `salts` tasks.
+
+    Fact rows of a hot value get a salt from a hash of their content; the
+    dimension rows of hot values are repeated once per salt (only those rows,
+    so the dimension grows by at most len(hot) x salts rows). Other values
+    keep salt 0. The result equals the plain join.
+    """
+    if not hot:
+        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
+    is_hot = F.col(fact_key).isin(*hot)
+    salted_facts = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+    dim_hot = F.col(dim_key).isin(*hot)
+    salted_dim = dim.withColumn(
+        "_dsalt", F.explode(F.when(dim_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    )
+    cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (salted_facts["_salt"] == salted_dim["_dsalt"])
+    return salted_facts.join(salted_dim, cond, how).drop("_salt", "_dsalt")
+
+
 def dimension_join(
     facts: DataFrame,
     dim: DataFrame,
-    on: Column,
+    fact_key: str,
+    dim_key: str,
     how: str = "left",
     broadcast_rows: int | None = None,
     limit: int = 500_000,
+    salt_hot: bool = True,
 ) -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension only when its row count
-    is proven small.
+    """Join facts to a dimension that is unique on its key: `facts[fact_key] == dim[dim_key]`.
 
-    `broadcast_rows` is the measured row count of `dim` (callers count a pruned
-    projection); with no measurement, or above `limit`, the join stays a
-    shuffle join and adaptive execution splits skewed fact partitions.
+    The dimension is broadcast only when `broadcast_rows`, its measured row
+    count (callers count a pruned projection), is within `limit`. Otherwise the
+    join shuffles, and fact key values holding an outsized share of rows are
+    salted over several tasks (see `salted_join`), so a hot key never lands
+    whole in one task even without adaptive execution.
     """
     if broadcast_rows is not None and broadcast_rows <= limit:
-        dim = F.broadcast(dim)
-    return facts.join(dim, on, how)
+        return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
+    hot = hot_keys(facts.select(fact_key), fact_key) if salt_hot else []
+    return salted_join(facts, dim, fact_key, dim_key, how, hot)

@@ -95,10 +95,7 @@ def attach_model(catalog: Catalog, items: DataFrame) -> DataFrame:
     model that holds an outsized share of items.
     """
     models = catalog.erp_model.select(F.col("model_no").alias("_model_no"))
-    joined = dimension_join(
-        items, models, items["model_no"] == models["_model_no"], "left",
-        broadcast_rows=catalog.row_count("erp_model"),
-    )
+    joined = dimension_join(items, models, "model_no", "_model_no", "left", broadcast_rows=catalog.row_count("erp_model"))
     return joined.withColumn("numeromod", F.coalesce(F.col("_model_no"), F.lit(""))).drop("_model_no")
 
 

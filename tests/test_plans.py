@@ -11,6 +11,7 @@ from keysync.operators.prepare import keyed, last_per_key
 from keysync.plans.entities import CL, MAT
 from keysync.plans.reconcile import left_side, reconcile
 from keysync.sources.tables import Catalog
+from rows import diff
 
 
 def physical(df) -> str:
@@ -79,11 +80,28 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     assert best.filter(F.col("key") == "hot").first()["ordinal"] == 29_997
     assert best.count() == 20_001
 
-    dim = spark.createDataFrame([("HOT", "x")], "code string, d string")
+    dim = spark.createDataFrame([("HOT", "x")], "dim_code string, d string")
 
     def hinted(df):
         return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
 
-    assert hinted(dimension_join(rows, dim, "code", "left", broadcast_rows=1))
-    assert not hinted(dimension_join(rows, dim, "code", "left", broadcast_rows=10_000_000))
-    assert not hinted(dimension_join(rows, dim, "code", "left"))
+    assert hinted(dimension_join(rows, dim, "code", "dim_code", "left", broadcast_rows=1))
+    assert not hinted(dimension_join(rows, dim, "code", "dim_code", "left", broadcast_rows=10_000_000))
+    assert not hinted(dimension_join(rows, dim, "code", "dim_code", "left"))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from keysync.operators.prepare import hot_keys, salted_join
+
+    facts = spark.range(9_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).when(F.col("id") % 3 == 1, F.lit(None))
+        .otherwise((F.col("id") % 50).cast("string")).alias("k"),
+        F.col("id"),
+    )
+    dim = spark.createDataFrame([("HOT", "h")] + [(str(i), f"v{i}") for i in range(0, 50, 2)], "dk string, v string")
+    hot = hot_keys(facts, "k", 0.05)
+    assert hot == ["HOT"]
+    for how in ("left", "inner", "left_anti"):
+        plain = facts.join(dim, facts["k"] == dim["dk"], how)
+        salted = salted_join(facts, dim, "k", "dk", how, hot, salts=8)
+        assert diff(salted.collect(), plain.collect()) == ""
