@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keysync.operators.plan import DELETE_LEFT, WRITE_ACTIONS
@@ -38,6 +38,7 @@ class PassResult:
     plans: dict[str, DataFrame]
     tables: dict[str, str] = field(default_factory=dict)
     blocked: dict[str, str] = field(default_factory=dict)
+    metrics: dict[str, dict] = field(default_factory=dict)
 
     def actions(self) -> DataFrame:
         """(entity, key, status, action) over all entities of the pass."""
@@ -69,17 +70,32 @@ def land_code_lists(catalog: Catalog, specs: Sequence[EntitySpec], folder: str)
     return out
 
 
+def plan_metrics(planned: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach an observation that counts keys, left keys, deletes and writes as the plan is written."""
+    obs = Observation(f"plan-{name}")
+    observed = planned.observe(
+        obs,
+        F.count(F.lit(1)).alias("keys"),
+        F.sum(F.when(F.col("in_left"), 1).otherwise(0)).alias("left_keys"),
+        F.sum(F.when(F.col("action") == DELETE_LEFT, 1).otherwise(0)).alias("deletes"),
+        F.sum(F.when(F.col("action").isin(*WRITE_ACTIONS), 1).otherwise(0)).alias("writes"),
+    )
+    return observed, obs
+
+
 def plan_all(
     catalog: Catalog,
     specs: Sequence[EntitySpec],
     folder: str,
     prev: DataFrame | None = None,
     rights: dict[str, DataFrame] | None = None,
+    metrics: dict[str, dict] | None = None,
 ) -> dict[str, DataFrame]:
     """Plan every entity from the same read and store each plan under `folder/plan/<entity>`.
 
     History is read once for all entities, and the code-list pages are parsed
-    once for all lists, then shared by the per-entity plans.
+    once for all lists, then shared by the per-entity plans. When `metrics` is
+    given it receives each entity's counts, observed while the plan is written.
     """
     spark = catalog.spark
     if prev is None:
@@ -91,19 +107,17 @@ def plan_all(
     for spec in specs:
         records = given.get(spec.name, landed.get(spec.name))
         right = None if records is None else last_per_key(records, "key", ["ordinal"])
-        planned = reconcile(spec, catalog, prev=prev, right=right)
+        planned, obs = plan_metrics(reconcile(spec, catalog, prev=prev, right=right), spec.name)
         plans[spec.name] = _stored(spark, planned, f"{folder}/plan/{spec.name}")
+        if metrics is not None:
+            metrics[spec.name] = {k: int(v or 0) for k, v in obs.get.items()}
     return plans
 
 
-def delete_share(plan: DataFrame) -> float:
-    """Share of the entity's left keys that the plan would delete."""
-    row = plan.agg(
-        F.sum(F.when(F.col("in_left"), 1).otherwise(0)).alias("k"),
-        F.sum(F.when(F.col("action") == DELETE_LEFT, 1).otherwise(0)).alias("d"),
-    ).first()
-    keys, deletes = int(row["k"] or 0), int(row["d"] or 0)
-    return deletes / keys if keys else 0.0
+def delete_share(metrics: dict) -> tuple[int, float]:
+    """Number of deletes a plan makes on the left, and their share of the entity's left keys."""
+    keys, deletes = metrics["left_keys"], metrics["deletes"]
+    return deletes, (deletes / keys if keys else 0.0)
 
 
 def run_pass(
@@ -119,23 +133,27 @@ def run_pass(
     dry_run: bool = False,
     max_delete_ratio: float = DELETE_RATIO,
     history_runs: DataFrame | None = None,
+    min_deletes: int = 10,
 ) -> PassResult:
     """One sync pass. With `dry_run`, only the plans are stored: no ERP version, no send, no state.
 
     An entity whose plan deletes more than `max_delete_ratio` of its left
-    keys is not applied at all (its plan is kept for review), since an empty
-    or short API read looks like a mass delete.
+    keys, and more than `min_deletes` keys, is not applied at all (its plan is
+    kept for review), since an empty or short API read looks like a mass
+    delete. The count floor keeps one delete in a list of eight codes from
+    blocking a small code list.
     """
     spark = catalog.spark
-    plans = plan_all(catalog, specs, folder, prev, rights)
-    result = PassResult(folder=folder, run_id=None, plans=plans)
+    metrics: dict[str, dict] = {}
+    plans = plan_all(catalog, specs, folder, prev, rights, metrics)
+    result = PassResult(folder=folder, run_id=None, plans=plans, metrics=metrics)
     if dry_run:
         return result
 
     applied = []
     for spec in specs:
-        share = delete_share(plans[spec.name])
-        if share > max_delete_ratio:
+        deletes, share = delete_share(metrics[spec.name])
+        if share > max_delete_ratio and deletes > min_deletes:
             result.blocked[spec.name] = f"deletes {share:.1%} of left keys"
         else:
             applied.append(spec)

@@ -65,3 +65,29 @@ def test_stream_landing_restarts_without_duplicates(spark, sf0001):
     landed = latest_version(spark, out)
     batch = newest_good_fetches(spark.read.parquet(os.path.join(sf0001, "plm_page.parquet")))
     assert diff(landed.collect(), batch.collect()) == ""
+
+
+def test_pass_outputs_follow_the_plan(spark, sf001):
+    import datetime as dt
+
+    from keysync.sinks.batches import DirectoryTransport
+
+    catalog = Catalog(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="pass-")
+    store = StateStore(spark, os.path.join(folder, "state"))
+    result = run_pass(catalog, [UM], os.path.join(folder, "run"), store, dt.datetime(2026, 7, 1),
+                      transport=DirectoryTransport(os.path.join(folder, "api")), history_runs=catalog.sync_run)
+    plan = result.plans["UM"]
+    erp = spark.read.parquet(result.tables["erp_lookup"]).filter(F.col("table_name") == "Unit of Measure")
+    by_key = {r[0]: r for r in erp.select(F.lower(F.trim("code")).alias("k"), "description", "ext_code").collect()}
+    for r in plan.filter(F.col("action") == "update_left").collect():
+        assert by_key[r["key"]]["description"] == r["r"]["description"]
+    for r in plan.filter(F.col("action") == "insert_left").collect():
+        assert r["key"] in by_key
+    receipts = spark.read.parquet(os.path.join(result.folder, "receipts")).collect()
+    sent = sum(r["batch_rows"] for r in receipts)
+    assert sent == plan.filter(F.col("action").isin("insert_right", "update_right", "update_both")).count()
+    assert all(r["status"] == 200 and r["batch_rows"] <= 100 for r in receipts)
+    assert store.runs().filter(F.col("status") == "committed").count() == 1
+    m = result.metrics["UM"]
+    assert m["keys"] == plan.count() and m["deletes"] == plan.filter(F.col("action") == "delete_left").count()
