@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -90,6 +91,7 @@ def plan_all(
     prev: DataFrame | None = None,
     rights: dict[str, DataFrame] | None = None,
     metrics: dict[str, dict] | None = None,
+    parallel: int = 4,
 ) -> dict[str, DataFrame]:
     """Plan every entity from the same read and store each plan under `folder/plan/<entity>`.
 
@@ -103,14 +105,20 @@ def plan_all(
                        f"{folder}/history")
     given = dict(rights or {})
     landed = land_code_lists(catalog, [s for s in specs if s.name not in given], folder)
-    plans = {}
-    for spec in specs:
+
+    def plan_one(spec: EntitySpec) -> tuple[DataFrame, dict]:
         records = given.get(spec.name, landed.get(spec.name))
         right = None if records is None else last_per_key(records, "key", ["ordinal"])
         planned, obs = plan_metrics(reconcile(spec, catalog, prev=prev, right=right), spec.name)
-        plans[spec.name] = _stored(spark, planned, f"{folder}/plan/{spec.name}")
-        if metrics is not None:
-            metrics[spec.name] = {k: int(v or 0) for k, v in obs.get.items()}
+        stored = _stored(spark, planned, f"{folder}/plan/{spec.name}")
+        return stored, {k: int(v or 0) for k, v in obs.get.items()}
+
+    # Entities are independent here, so their (often small) jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        done = dict(zip([s.name for s in specs], pool.map(plan_one, specs)))
+    plans = {name: out[0] for name, out in done.items()}
+    if metrics is not None:
+        metrics.update({name: out[1] for name, out in done.items()})
     return plans
 
 
