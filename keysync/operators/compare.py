@@ -73,17 +73,16 @@ def field_results(fields: Sequence[FieldSpec]) -> Column:
 
 def compare(aligned: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame:
     """Add `description_equal`, `fields` and `status` to aligned rows."""
-    out = aligned.withColumn("description_equal", descriptions_equal(aligned)).withColumn(
-        "fields", field_results(fields)
-    )
-    all_equal = F.forall(F.col("fields"), lambda x: x["equal"])
+    desc_equal = descriptions_equal(aligned)
+    results = field_results(fields)
+    all_equal = F.forall(results, lambda x: x["equal"])
     status = (
         F.when(F.col("in_left") & F.col("in_right"),
-               F.when(F.col("description_equal") & all_equal, F.lit(MATCH)).otherwise(F.lit(MISMATCH)))
+               F.when(desc_equal & all_equal, F.lit(MATCH)).otherwise(F.lit(MISMATCH)))
         .when(F.col("in_left"), F.lit(LEFT_ONLY))
         .otherwise(F.lit(RIGHT_ONLY))
     )
-    return out.withColumn("status", status)
+    return aligned.withColumns({"description_equal": desc_equal, "fields": results, "status": status})
 
 
 def blank_left_only(compared: DataFrame) -> Column:

@@ -65,7 +65,7 @@ def attach_previous(compared: DataFrame, prev: DataFrame) -> DataFrame:
     out = compared.join(p, "key", "left")
     seen = F.col("p").isNotNull()
     paired = seen & is_filled(F.col("p.description_left")) & is_filled(F.col("p.description_right"))
-    return out.withColumn("seen", seen).withColumn("paired", paired)
+    return out.withColumns({"seen": seen, "paired": paired})
 
 
 def moved(prev_value: Column, current: Column) -> Column:
@@ -134,14 +134,13 @@ def plan_changes(with_prev: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame
         .when(right_votes, F.lit(UPDATE_LEFT))
         .otherwise(F.lit(UNDETERMINED))
     )
-    out = out.withColumn("action", action)
     reason = (
-        F.when(F.col("action") != UNDETERMINED, F.lit(None).cast("string"))
+        F.when(action != UNDETERMINED, F.lit(None).cast("string"))
         .when(status != MISMATCH, F.lit("unpaired"))
         .when(~seen, F.lit("not_seen"))
         .otherwise(F.lit("no_vote"))
     )
-    return out.withColumn("reason", reason)
+    return out.withColumns({"action": action, "reason": reason})
 
 
 def detect(planned: DataFrame, action: str) -> DataFrame:
