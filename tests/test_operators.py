@@ -125,3 +125,33 @@ def test_state_store_commits_last(spark):
     with pytest.raises(FileExistsError):
         store.commit(rows, 1)
     assert os.path.isdir(store.state_path)
+
+
+def failing_transport():
+    """A transport whose every request fails, standing for an unreachable API (made up for the test).
+
+    Built inside a function so that it travels to the Python workers by value.
+    """
+
+    class FailingTransport:
+        def send(self, entity, batch, method, body):
+            raise ConnectionError("no route to host")
+
+    return FailingTransport()
+
+
+def test_code_list_send_aborts_on_transport_error(spark):
+    from keysync.sinks.batches import send_batches
+
+    batches = spark.createDataFrame([("UM", "b-0-0", "POST", 1, "[]")], "entity string, batch string, method string, batch_rows int, body string")
+    with pytest.raises(Exception) as err:
+        send_batches(batches, failing_transport()).collect()
+    assert "no route to host" in str(err.value)
+
+
+def test_asset_send_records_failure_and_goes_on(spark):
+    from keysync.sinks.batches import send_batches
+
+    batches = spark.createDataFrame([("MAT", "b-0-0", "PUT", 1, "[]")], "entity string, batch string, method string, batch_rows int, body string")
+    receipts = send_batches(batches, failing_transport()).collect()
+    assert receipts[0]["status"] is None and "no route to host" in receipts[0]["error"]
