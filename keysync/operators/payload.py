@@ -1,56 +1,14 @@
-"""Outbound rows for the API: shaping, de-duplication, batching and routing."""
+"""Outbound rows for the API: sending profiles, de-duplication and batching."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keysync.functions import as_text, extract_parenthesized, truncate
-from keysync.plans.spec import EntitySpec
 
 BATCH_ROWS = 100
 
-
-def payload_for_insert(planned: DataFrame, spec: EntitySpec, columns: Sequence[str]) -> DataFrame:
-    """Left rows to create on the right: raw left values of `columns`, minus the
-    entity's bookkeeping columns, with the entity's insert truncations."""
-    keep = [c for c in columns if c not in spec.insert_drop]
-    rows = planned.filter(F.col("action") == "insert_right")
-    out = [
-        (truncate(F.col(f"l.{c}"), 2) if c in spec.truncate_on_insert else F.col(f"l.{c}")).alias(c) for c in keep
-    ]
-    return rows.select(F.lit(spec.name).alias("entity"), "key", *out)
-
-
-def payload_for_update(planned: DataFrame, spec: EntitySpec) -> DataFrame:
-    """One row per key whose values move from left to right: the raw left code and
-    description, plus the folded left value of each field voted toward the right.
-
-    Only values that moved on the left are carried, so when each side changed a
-    different field neither side's whole row overwrites the other.
-    """
-    rows = planned.filter(F.col("action").isin("update_right", "update_both"))
-    out = [F.col("l.code").alias("code"), F.col("l.description").alias("description")]
-    for i, f in enumerate(spec.fields):
-        vote = F.col("votes")[i + 1]
-        out.append(F.when(vote["vote"] == "left", vote["left"]).alias(f.name))
-    return rows.select(F.lit(spec.name).alias("entity"), "key", *out)
-
-
-def payload_lookup(rows: DataFrame, entity: str) -> DataFrame:
-    """Code-list rows in the API's shape: tblcode, code, description, dropped, then any other column."""
-    first = ["tblcode", "code", "description", "dropped"]
-    rest = [c for c in rows.columns if c not in first]
-    return rows.select(F.lit(entity).alias("tblcode"), "code", "description", "dropped", *rest)
-
-
-def payload_supplier(rows: DataFrame) -> DataFrame:
-    """Supplier rows: code and description only, each distinct pair once."""
-    return rows.select("code", "description").distinct()
-
-
 MATERIAL_PROFILE = ("code", "description", "uom", "brand", "category", "description2", "purchaseuom")
 MATERIAL_CUT = ("uom", "purchaseuom", "category")
 

@@ -146,33 +146,3 @@ def plan_changes(with_prev: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame
 def detect(planned: DataFrame, action: str) -> DataFrame:
     """Rows of one action: the change set it stands for."""
     return planned.filter(F.col("action") == action)
-
-
-def left_inserts(planned: DataFrame) -> DataFrame:
-    """Only on the left and never seen: create on the right."""
-    return detect(planned, INSERT_RIGHT)
-
-
-def right_inserts(planned: DataFrame) -> DataFrame:
-    """Only on the right and never seen: create on the left."""
-    return detect(planned, INSERT_LEFT)
-
-
-def right_deletes(planned: DataFrame) -> DataFrame:
-    """Only on the left but paired before: deleted on the right, so delete on the left."""
-    return detect(planned, DELETE_LEFT)
-
-
-def left_deletes(planned: DataFrame) -> DataFrame:
-    """Only on the right but paired before: deleted on the left; recorded as tombstones."""
-    return detect(planned, TOMBSTONE)
-
-
-def undetermined(planned: DataFrame) -> DataFrame:
-    """Differences history cannot settle; they trigger no write."""
-    return detect(planned, UNDETERMINED)
-
-
-def field_direction(side: str) -> Column:
-    """Names of the values voted toward `side` ('left' votes are sent right, and vice versa)."""
-    return F.transform(F.filter(F.col("votes"), lambda v: v["vote"] == F.lit(side)), lambda v: v["field"])

@@ -90,15 +90,6 @@ def union_seed_rows(seed: DataFrame, rows: DataFrame) -> DataFrame:
     return seed.unionByName(rows).distinct()
 
 
-def latest_record(
-    df: DataFrame,
-    group: str | Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    """Top-1 row per group by `order` (NULL lowest); no fallback to older rows."""
-    return last_per_key(df, group, order)
-
-
 def hot_keys(facts: DataFrame, key: str, min_share: float = 0.01) -> list:
     """Key values holding at least `min_share` of the rows of `facts`.
 

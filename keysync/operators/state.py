@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keysync.functions import normalize_key
-from keysync.operators.prepare import last_per_key
 
 NO_DESCRIPTION = "No description"
 
@@ -75,7 +74,3 @@ def tombstone_entries(planned: DataFrame) -> DataFrame:
         "entity", F.col("r.code").alias("code"), F.col("r.description").alias("description")
     )
 
-
-def dedupe_state(rows: DataFrame) -> DataFrame:
-    """One state row per (entity, key), latest compared_at first."""
-    return last_per_key(rows, ["entity", "key"], ["compared_at"])

@@ -19,9 +19,6 @@ applied in entity order.
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,34 +32,13 @@ from keysync.operators.plan import (
     UPDATE_BOTH,
     UPDATE_LEFT,
     UPDATE_RIGHT,
-    WRITE_ACTIONS,
 )
 from keysync.operators.prepare import last_per_key
-from keysync.operators.state import build_snapshot, tombstone_entries
-from keysync.plans.reconcile import reconcile, right_records
 from keysync.plans.spec import LOOKUP, EntitySpec
-from keysync.sources.tables import Catalog
 
 DELETE_RATIO = 0.05
 
 
-class DeleteRatioExceeded(RuntimeError):
-    """A plan would delete too large a share of the ERP keys; the API read is suspect."""
-
-
-@dataclass
-class EntitySync:
-    """Everything one entity's sync produces, before anything is written."""
-
-    spec: EntitySpec
-    plan: DataFrame
-    left_next: DataFrame | None
-    right_next: DataFrame
-    outbound: DataFrame
-    tombstones: DataFrame
-    state: DataFrame
-
-
 def _write_value(spec: EntitySpec, shared: str, value: Column) -> Column:
     """A right-side value as written to the ERP column: the column's own write rule after the cut."""
     names = {f.name: f for f in spec.fields}
@@ -222,48 +198,3 @@ def outbound_batches(outbound_rows: DataFrame, kinds: dict[str, str], size: int
     lookups = batch_payloads(outbound_rows.filter(~is_asset), "entity", F.col("payload"), size=size, is_json=True)
     assets = batch_payloads(outbound_rows.filter(is_asset), "entity", F.col("payload"), size=asset_size, is_json=True)
     return lookups.withColumn("method", F.lit("POST")).unionByName(assets.withColumn("method", F.lit("PUT")))
-
-
-def check_delete_ratio(planned: DataFrame, max_ratio: float = DELETE_RATIO) -> tuple[int, int]:
-    """(left keys, deletes) of a plan; raises when deletes exceed `max_ratio` of the left keys."""
-    row = planned.agg(
-        F.sum(F.when(F.col("in_left"), 1).otherwise(0)).alias("k"),
-        F.sum(F.when(F.col("action") == DELETE_LEFT, 1).otherwise(0)).alias("d"),
-    ).first()
-    keys, deletes = int(row["k"] or 0), int(row["d"] or 0)
-    if keys and deletes / keys > max_ratio:
-        raise DeleteRatioExceeded(f"{deletes} of {keys} left keys would be deleted (limit {max_ratio:.0%})")
-    return keys, deletes
-
-
-def sync_entity(
-    spec: EntitySpec,
-    catalog: Catalog,
-    run_stamp: dt.datetime,
-    prev: DataFrame | None = None,
-    right: DataFrame | None = None,
-) -> EntitySync:
-    """Plan one entity and derive every output of its sync, without writing anything.
-
-    `right` (records with `key` and `ordinal`) replaces the landed pages as the
-    API side when given.
-    """
-    records = right_records(spec, catalog) if right is None else right
-    right_keyed = last_per_key(records, "key", ["ordinal"])
-    planned = reconcile(spec, catalog, prev=prev, right=right_keyed)
-    target = catalog.table(spec.target) if spec.writable else None
-    left_next = apply_left(spec, planned, target) if target is not None else None
-    return EntitySync(
-        spec=spec,
-        plan=planned,
-        left_next=left_next,
-        right_next=apply_right(spec, planned, records),
-        outbound=outbound(spec, planned),
-        tombstones=tombstone_entries(planned),
-        state=build_snapshot(planned, run_stamp),
-    )
-
-
-def writes_planned(planned: DataFrame) -> DataFrame:
-    """Keys of a plan that would write to either side or the ledger."""
-    return planned.filter(F.col("action").isin(*WRITE_ACTIONS))

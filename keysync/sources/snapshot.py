@@ -58,10 +58,6 @@ def newest_committed_run(runs: DataFrame) -> int | None:
     return None if row is None else row["r"]
 
 
-def committed_runs(runs: DataFrame) -> DataFrame:
-    return runs.filter(F.col("status") == COMMITTED).select("run_id")
-
-
 def state_of_run(state: DataFrame, run_id: int | None, entities: list[str] | None = None) -> DataFrame:
     """Rows of one run, one per (entity, key): the latest compared_at, then the largest state_id."""
     rows = state.filter(F.lit(False)) if run_id is None else state.filter(F.col("run_id") == F.lit(run_id))

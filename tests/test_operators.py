@@ -155,3 +155,14 @@ def test_asset_send_records_failure_and_goes_on(spark):
     batches = spark.createDataFrame([("MAT", "b-0-0", "PUT", 1, "[]")], "entity string, batch string, method string, batch_rows int, body string")
     receipts = send_batches(batches, failing_transport()).collect()
     assert receipts[0]["status"] is None and "no route to host" in receipts[0]["error"]
+
+
+def test_prefix_predicates_cover_every_row_once(spark):
+    from keysync.sources.jdbc import prefix_predicates
+
+    rows = spark.createDataFrame([("A1",), ("B2",), ("C3",), (None,), ("a4",), ("O'x",)], "code string")
+    rows.createOrReplaceTempView("codes")
+    preds = prefix_predicates("code", ["A", "B", "O'"])
+    hits = [spark.sql(f"SELECT code FROM codes WHERE {p}").collect() for p in preds]
+    assert sorted(len(h) for h in hits) == [1, 1, 1, 3]
+    assert sum(len(h) for h in hits) == rows.count()
