@@ -121,8 +121,13 @@ def spread(used: DataFrame, scan: DataFrame) -> DataFrame:
     sit in one file split, which would leave JSON parsing to a single task.
     A large landing table has enough splits already and is not shuffled.
     """
-    cores = used.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    try:
+        cores = used.sparkSession.sparkContext.defaultParallelism
+        splits = scan.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own splits.
+        return used
+    if splits >= cores:
         return used
     return used.repartition(cores, "fetch_id")
 
