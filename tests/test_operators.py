@@ -166,3 +166,12 @@ def test_prefix_predicates_cover_every_row_once(spark):
     hits = [spark.sql(f"SELECT code FROM codes WHERE {p}").collect() for p in preds]
     assert sorted(len(h) for h in hits) == [1, 1, 1, 3]
     assert sum(len(h) for h in hits) == rows.count()
+
+
+def test_directory_transport_stays_inside_its_root():
+    from keysync.sinks.batches import DirectoryTransport
+
+    root = tempfile.mkdtemp(prefix="api-")
+    DirectoryTransport(root).send("../../etc", "../b", "PUT", "[]")
+    written = [os.path.join(d, f) for d, _, files in os.walk(root) for f in files]
+    assert written and all(os.path.realpath(w).startswith(os.path.realpath(root)) for w in written)
