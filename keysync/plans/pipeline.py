@@ -166,17 +166,10 @@ def run_pass(
         else:
             applied.append(spec)
 
-    # ERP side: entities sharing a table are applied in spec order, each onto the
-    # version the previous one wrote, so lineage stays one step deep.
-    for step, spec in enumerate(applied):
-        if not spec.writable:
-            continue
-        current = catalog.table(spec.target)
-        if spec.target in result.tables:
-            current = spark.read.parquet(result.tables[spec.target])
-        path = f"{folder}/erp/{spec.target}/step={step:02d}-{spec.name}"
-        apply_left(spec, plans[spec.name], current).write.parquet(path)
-        result.tables[spec.target] = path
+    # ERP side: one new version per table; each row is written once, either in
+    # its scope group's part or in the part of rows no entity touches.
+    for target, path in write_versions(catalog, [s for s in applied if s.writable], plans, f"{folder}/erp").items():
+        result.tables[target] = path
 
     # API side: a POST per code-list batch, a PUT per asset batch.
     rows = None
@@ -208,6 +201,57 @@ def run_pass(
     return result
 
 
+def scope_group(spec: EntitySpec) -> str:
+    """Entities of one group may touch the same rows: one code list, or one asset."""
+    return str(dict(spec.insert_constants).get("table_name", spec.name))
+
+
+def write_versions(
+    catalog: Catalog,
+    specs: Sequence[EntitySpec],
+    plans: dict[str, DataFrame],
+    folder: str,
+    parallel: int = 4,
+) -> dict[str, str]:
+    """Write the next version of every target table of `specs`; returns its folder per table.
+
+    Each scope group is applied, in spec order, to the rows of its own scopes
+    only, and written as one part (`part=NN`) of the version; rows outside
+    every group are carried over as `part=rest`. So a large table shared by
+    entities with disjoint scopes (materials and models on the item table)
+    has each row read and written once, and the parts are written side by
+    side. Read a version back with `read_version`.
+    """
+    by_target: dict[str, dict[str, list[EntitySpec]]] = {}
+    for spec in specs:
+        by_target.setdefault(spec.target, {}).setdefault(scope_group(spec), []).append(spec)
+    jobs = []
+    out = {}
+    for target, groups in by_target.items():
+        table = catalog.table(target)
+        path = f"{folder}/{target}"
+        covered = F.lit(False)
+        for n, members in enumerate(groups.values()):
+            in_group = F.lit(False)
+            for spec in members:
+                in_group = in_group | F.coalesce(spec.scope_of_target(), F.lit(False))
+            covered = covered | in_group
+            current = table.filter(in_group)
+            for spec in members:
+                current = apply_left(spec, plans[spec.name], current)
+            jobs.append((current, f"{path}/part={n:02d}"))
+        jobs.append((table.filter(~covered), f"{path}/part=rest"))
+        out[target] = path
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda job: job[0].write.parquet(job[1]), jobs))
+    return out
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """A table version written by `write_versions`, as one table."""
+    return spark.read.parquet(path).drop("part")
+
+
 def ledger_after_entries(ledger: DataFrame, entries: list[DataFrame], fresh: DataFrame) -> DataFrame:
     """The ledger with new tombstones added (existing entries win), pruned to codes the API still holds."""
     new = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keysync.operators.plan import WRITE_ACTIONS
 from keysync.plans.entities import CL, UM
-from keysync.plans.pipeline import run_pass, sync_until_stable
+from keysync.plans.pipeline import read_version, run_pass, sync_until_stable
 from keysync.sources.snapshot import StateStore
 from keysync.sources.tables import Catalog
 from keysync.streaming.landing import land_stream, latest_version, newest_good_fetches, page_stream
@@ -46,7 +46,7 @@ def test_pass_applies_and_commits(spark, sf0001):
     result = run_pass(catalog, [CL], os.path.join(folder, "run"), store, dt.datetime(2026, 7, 1),
                       ledger=catalog.tombstone, history_runs=catalog.sync_run)
     plan = result.plans["CL"]
-    erp = spark.read.parquet(result.tables["erp_lookup"])
+    erp = read_version(spark, result.tables["erp_lookup"])
     # Other code lists are untouched; the brand list lost its delete_left keys.
     others = catalog.erp_lookup.filter(F.col("table_name") != "Brand")
     assert diff(erp.filter(F.col("table_name") != "Brand").collect(), others.collect()) == ""
@@ -78,7 +78,7 @@ def test_pass_outputs_follow_the_plan(spark, sf001):
     result = run_pass(catalog, [UM], os.path.join(folder, "run"), store, dt.datetime(2026, 7, 1),
                       transport=DirectoryTransport(os.path.join(folder, "api")), history_runs=catalog.sync_run)
     plan = result.plans["UM"]
-    erp = spark.read.parquet(result.tables["erp_lookup"]).filter(F.col("table_name") == "Unit of Measure")
+    erp = read_version(spark, result.tables["erp_lookup"]).filter(F.col("table_name") == "Unit of Measure")
     by_key = {r[0]: r for r in erp.select(F.lower(F.trim("code")).alias("k"), "description", "ext_code").collect()}
     for r in plan.filter(F.col("action") == "update_left").collect():
         assert by_key[r["key"]]["description"] == r["r"]["description"]
