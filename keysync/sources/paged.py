@@ -4,7 +4,9 @@
 partition i of n fetches pages i, i + n, i + 2n, ... of one collection until
 it meets a short page (so up to n - 1 empty pages past the end are fetched
 too), and emits one landing row per fetch (entity, skip,
-fetch_id, http_status, fetched_at, body). Requests leave from executors and
+fetch_id, http_status, fetched_at, body, records). `records` is the length of
+a good reply's JSON array (NULL otherwise), counted while the reply is at
+hand, so choosing among fetches later never rereads the bodies. Requests leave from executors and
 their number in flight is the partition count.
 
 The transport is injected by name (`transport` option, a class importable on
@@ -42,6 +44,7 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("http_status", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("body", T.StringType()),
+        T.StructField("records", T.IntegerType()),
     ]
 )
 
@@ -104,9 +107,9 @@ class PagedJsonReader(DataSourceReader):
             skip = page * self.limit
             status, body = transport.get(self.entity, skip, self.limit)
             stamp = time.time_ns()
-            yield (fetch_id_of(self.entity, skip, stamp), self.entity, skip, int(status),
-                   dt.datetime.now(), body)
             n = _records(body) if status == 200 else None
+            yield (fetch_id_of(self.entity, skip, stamp), self.entity, skip, int(status),
+                   dt.datetime.now(), body, n)
             if n is None or n < self.limit:
                 break
             page += partition.stride
@@ -150,8 +153,12 @@ def resume_ingest(spark: SparkSession, landing_path: str, transport: str, root:
     """Fetch the positions still missing from the landing table and append them.
 
     Returns the fetches made in this call (empty once every position has landed).
+    New fetches carry `records` only when the landing table already does, so
+    its files keep one schema.
     """
-    todo = missing_positions(spark.read.parquet(landing_path), limit).select("entity", "skip")
+    landed = spark.read.parquet(landing_path)
+    schema = T.StructType([f for f in LANDING_SCHEMA.fields if f.name in landed.columns])
+    todo = missing_positions(landed, limit).select("entity", "skip")
 
     def fetch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = make_transport(transport, root)
@@ -159,14 +166,17 @@ def resume_ingest(spark: SparkSession, landing_path: str, transport: str, root:
             rows = []
             for entity, skip in zip(part["entity"], part["skip"]):
                 status, body = client.get(entity, int(skip), limit)
+                n = _records(body) if status == 200 else None
                 rows.append((fetch_id_of(entity, int(skip), time.time_ns()), entity, int(skip), int(status),
-                             pd.Timestamp.now(), body))
-            yield pd.DataFrame(rows, columns=LANDING_SCHEMA.names)
+                             pd.Timestamp.now(), body, n))
+            frame = pd.DataFrame(rows, columns=LANDING_SCHEMA.names)
+            frame["records"] = frame["records"].astype("Int32")
+            yield frame[schema.names]
 
-    fetched = todo.mapInPandas(fetch, LANDING_SCHEMA)
+    fetched = todo.mapInPandas(fetch, schema)
     stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     staged = f"{landing_path.rstrip('/')}-resume-{stamp}"
     fetched.write.parquet(staged)
     new = spark.read.parquet(staged)
     new.write.mode("append").parquet(landing_path)
-    return new.select(*[F.col(c) for c in LANDING_SCHEMA.names])
+    return new.select(*schema.names)

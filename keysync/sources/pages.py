@@ -51,7 +51,14 @@ def record_schema(entity: str) -> T.StructType:
 
 
 def array_length(pages: DataFrame) -> Column:
-    """Number of records of a fetch, NULL when the fetch is not good."""
+    """Number of records of a fetch, NULL when the fetch is not good.
+
+    A landing table written by the paged source stores this count as
+    `records`, so the choice of fetch reads page metadata only; for other
+    landing tables the body text is walked (`json_array_length`).
+    """
+    if "records" in pages.columns:
+        return F.when(F.col("http_status") == 200, F.col("records"))
     return F.when(F.col("http_status") == 200, F.json_array_length(F.col("body")))
 
 

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keysync.sources.paged import read_collection, resume_ingest
-from keysync.sources.pages import page_records
+from keysync.sources.pages import page_positions, page_records
 
 TRANSPORT = "keysync.sources.paged:FolderPages"
 
@@ -70,3 +70,34 @@ def test_resume_fetches_only_what_is_missing(spark):
     assert resume_ingest(spark, landing, TRANSPORT, root).count() == 0
     all_pages = spark.read.parquet(landing)
     assert page_records(all_pages, "UM").select(F.count("*")).first()[0] == 2100
+
+
+def test_stored_record_counts_spare_the_bodies(spark):
+    root = tempfile.mkdtemp(prefix="pages-")
+    recs = collection(1500)
+    save(root, "UM", 0, json.dumps(recs[:1000]))
+    save(root, "UM", 1000, json.dumps(recs[1000:]))
+    landed = land(spark, read_collection(spark, "UM", TRANSPORT, root, partitions=1))
+    assert "records" in landed.columns
+    walked = page_positions(landed.drop("records")).collect()
+    stored = page_positions(landed)
+    assert sorted(stored.collect()) == sorted(walked)
+    assert sorted(r["records"] for r in stored.collect()) == [500, 1000]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "body" not in plan
+
+
+def test_resume_keeps_the_schema_of_an_older_landing_table(spark):
+    root = tempfile.mkdtemp(prefix="pages-")
+    recs = collection(1200)
+    save(root, "UM", 0, json.dumps(recs[:1000]))
+    # A cut-off reply stands for a failed fetch (made up for the test).
+    save(root, "UM", 1000, json.dumps(recs[1000:])[:50])
+    landing = os.path.join(tempfile.mkdtemp(prefix="landing-"), "pages")
+    read_collection(spark, "UM", TRANSPORT, root, partitions=1).drop("records").write.parquet(landing)
+    save(root, "UM", 1000, json.dumps(recs[1000:]))
+    new = resume_ingest(spark, landing, TRANSPORT, root)
+    assert "records" not in new.columns
+    all_pages = spark.read.parquet(landing)
+    assert "records" not in all_pages.columns
+    assert page_records(all_pages, "UM").count() == 1200
