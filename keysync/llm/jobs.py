@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keysync.llm.near_duplicates import near_duplicates
 from keysync.llm.quality import quality_score, train_quality
+from keysync.llm.repeated_passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +32,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 13-word passages that an earlier one has.
+
+    Returns doc_id, n_words, n_removed and a digest of the words kept, joined by single spaces.
+    """
+    trimmed = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), size=13)
+    words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

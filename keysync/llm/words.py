@@ -46,13 +46,13 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 class Words:
     """The words of consecutive texts: byte spans, hashes and where each text begins.
 
-    data: the texts' bytes; start, end: the span of each word; code: a 64-bit
+    data: the texts' bytes; bounds: where each text begins in them; start, end: the span of each word; code: a 64-bit
     hash of its bytes; first: for each text, the number of its first word, with
     the number of all words at the end.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool) -> None:
-        self.data = data
+        self.data, self.bounds = data, bounds
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = _WORD_BYTE[data]
         change = inside[1:] != inside[:-1]
