@@ -319,12 +319,15 @@ def remove_repeated_passages(docs: DataFrame, size: int = 40) -> DataFrame:
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         *(F.col(f"`{c}`").alias(f"other_{k}") for k, c in enumerate(kept)),
     )
-    # Used twice below, and shuffled once.
-    by_id = docs.repartition("doc_id")
+    # Both of these are shuffled once and read twice below: the readers ask for the same rows and columns.
+    plain = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    by_id = docs.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63)))).repartition("key")
+    version = F.hash(*plain)
     anchors = (
         docs.select("doc_id", "text")
         .where("doc_id is not null")
         .mapInArrow(_list_anchors(size), "anchor long, doc_id long")
+        .where("anchor is not null and doc_id is not null")
         .repartition("anchor")
     )
     shared = (
@@ -333,20 +336,24 @@ def remove_repeated_passages(docs: DataFrame, size: int = 40) -> DataFrame:
         .where("least < most")
         .select("anchor", (F.floor(F.col("n") / CROWD) + 1).cast("int").alias("spread"))
     )
-    per_doc = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "spread")).alias("anchors"))
+    per_doc = (
+        anchors.join(shared, "anchor")
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.collect_list(F.struct("anchor", "spread")).alias("anchors"))
+    )
     covered = (
-        by_id.join(per_doc, "doc_id")
-        .select("doc_id", F.hash("text").alias("version"), "anchors", "text")
+        by_id.join(per_doc, "key")
+        .select("doc_id", version.alias("version"), "anchors", "text")
         .mapInArrow(_cut_stretches(size), "meeting long, stretch binary, doc_id long, version int, start int")
         .repartition("meeting")
         .sortWithinPartitions("meeting", "stretch", "doc_id")
         .mapInArrow(_judge(size), "doc_id long, version int, start int, windows int")
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("key"))
         .agg(F.collect_list(F.struct("version", "start", "windows")).alias("covered"))
     )
     trim = F.arrow_udf(_trimmer(size), "text string, n_words long, n_removed long")
-    mine = F.filter("covered", lambda c: c["version"] == F.hash("text"))
-    return by_id.join(covered, "doc_id", "left").select(
+    mine = F.filter("covered", lambda c: c["version"] == version)
+    return by_id.join(covered, "key", "left").select(
         "doc_id", trim(F.col("text"), mine).alias("trimmed"), *(f"other_{k}" for k in range(len(kept)))
     ).select(
         "doc_id",
