@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keysync.llm.near_duplicates import near_duplicates
+from keysync.llm.personal_data import KINDS, personal_data, train_detector
 from keysync.llm.quality import quality_score, train_quality
 from keysync.llm.repeated_passages import remove_repeated_passages
+from keysync.llm.tokens import decoder, encoder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +46,39 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     trimmed = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), size=13)
     words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts of the fixed formats, and all spans as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    return (
+        _table(spark, folder, "documents")
+        .select("doc_id", personal_data(F.col("text"), train_detector()).alias("found"))
+        .select(
+            "doc_id",
+            *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+            F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+            listed(F.col("found")).alias("spans"),
+        )
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids and back: the number of tokens, and digests of the ids and of the decoded text.
+
+    The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = _table(spark, folder, "documents").select("doc_id", encoder(path)("text").alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoder(path)("ids"), 256).alias("decoded_sha256"),
+    )

@@ -65,24 +65,26 @@ class FullTextIndex:
             self.counts.append(np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int32)])[:-1])
             self.zeros.append(n - int(one.sum()))
             before = np.concatenate([before[~one], before[one]])
+        # Where each symbol's occurrences begin on the last level.
+        self.begin = self._descend(np.arange(self.symbols), np.zeros(self.symbols, dtype=np.int64))
 
     def _ones(self, level: int, at: np.ndarray) -> np.ndarray:
         block = at >> 6
         rest = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
         return self.counts[level][block] + np.bitwise_count(self.bits[level][block] & rest)
 
-    def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Prepend a symbol to patterns found at [low, high) of the sorted positions."""
-        start = self.smaller[symbol]
-        begin = np.zeros(len(symbol), dtype=np.int64)
+    def _descend(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         levels = len(self.bits)
         for level in range(levels):
-            one = ((symbol >> (levels - 1 - level)) & 1).astype(bool)
-            b, l, h = (self._ones(level, at) for at in (begin, low, high))
-            begin = np.where(one, self.zeros[level] + b, begin - b)
-            low = np.where(one, self.zeros[level] + l, low - l)
-            high = np.where(one, self.zeros[level] + h, high - h)
-        return start + low - begin, start + high - begin
+            ones = self._ones(level, at)
+            one = (symbol >> (levels - 1 - level)) & 1 == 1
+            at = np.where(one, self.zeros[level] + ones, at - ones)
+        return at
+
+    def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Prepend a symbol to patterns found at [low, high) of the sorted positions."""
+        start = self.smaller[symbol] - self.begin[symbol]
+        return start + self._descend(symbol, low), start + self._descend(symbol, high)
 
 
 def _anchors(code: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -195,12 +197,19 @@ def first_holders(stretches: list[np.ndarray] | np.ndarray, ends: np.ndarray, do
     start = np.arange(windows.sum()) + np.repeat(begin - np.concatenate([[0], np.cumsum(windows)[:-1]]), windows)
     last = text[start + size - 1]
     low, high = index.smaller[last], index.smaller[last + 1]
+    first = np.repeat(docs, windows)
+    at = np.arange(len(start))
     for step in range(size - 2, -1, -1):
+        # What is found in one place only has no other holder.
+        more = high - low > 1
+        at, start, low, high = at[more], start[more], low[more], high[more]
         low, high = index.extend(text[start + step], low, high)
-    holder = np.append(np.repeat(docs, length + 1)[index.order], np.iinfo(np.int64).max)
-    found, which = np.unique(low, return_index=True)
-    lowest = np.minimum.reduceat(holder, np.stack([found, high[which]], axis=1).reshape(-1))[::2]
-    return lowest[np.searchsorted(found, low)]
+    if len(at):
+        holder = np.append(np.repeat(docs, length + 1)[index.order], np.iinfo(np.int64).max)
+        found, which = np.unique(low, return_index=True)
+        lowest = np.minimum.reduceat(holder, np.stack([found, high[which]], axis=1).reshape(-1))[::2]
+        first[at] = lowest[np.searchsorted(found, low)]
+    return first
 
 
 def _judge(size: int):
