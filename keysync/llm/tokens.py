@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of texts, in batches.
 
-A text is split into pieces by the vocabulary's pattern. The pieces of a batch
+A text is split into pieces by the vocabulary's pattern. The words of a batch
 that were not met before are merged together: their symbols lie in one flat
 array, and in each round every piece joins its pair of lowest rank, found by
 binary search over the sorted pairs.
@@ -9,24 +9,28 @@ binary search over the sorted pairs.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keysync.llm.words import span_codes, utf8_column
+
 #: How byte-level vocabularies split a text before merging.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces remembered between batches, and the longest that is.
-REMEMBERED, LONGEST = 400_000, 64
-#: Symbols merged together at once; a longer piece is merged by itself.
-FLAT_SYMBOLS = 1 << 20
-#: Characters split at once. A longer text is cut after a letter and before white space, where two pieces always meet.
-SPLIT_CHARS = 1 << 20
-_CUT = regex.compile(r"(?<=\p{L})(?=\s)")
+#: Words remembered between batches.
+REMEMBERED = 400_000
+#: Bytes of text encoded at once, about.
+CHUNK_BYTES = 1 << 21
+#: Where a piece ends: between an ASCII letter and one of these.
+_AFTER_LETTER = np.isin(np.arange(256), list(b",.;:!?\n"))
+_LETTER = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
+#: Bytes that can follow a space where a text is cut: none that may begin more white space.
+_AFTER_SPACE = np.ones(256, dtype=bool)
+_AFTER_SPACE[:33] = False
+_AFTER_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 def _byte_letters() -> dict[str, int]:
@@ -59,112 +63,149 @@ class Vocabulary:
         self.pairs, self.rank = pairs[order], order
         self.joined = np.array([ids[a + b] for a, b in merges], dtype=np.int64)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, bytes] = {}
-
-    def merge(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece, as little-endian 32-bit integers."""
-        raw = [p.encode() for p in pieces]
-        symbols = self.of_byte[np.frombuffer(b"".join(raw), dtype=np.uint8)]
-        piece = np.repeat(np.arange(len(raw)), [len(p) for p in raw])
+        # A special token must not be cut.
+        self.whole = any(regex.search(r"[ ,.;:!?\n]", token) for token in self.special)
+        self.first_rank = self._ranks(*(x.reshape(-1) for x in np.meshgrid(self.of_byte, self.of_byte, indexing="ij")))
+        self.token_bytes = np.frombuffer(b"".join(self.content), dtype=np.uint8)
+        self.token_ends = np.concatenate([[0], np.cumsum([len(c) for c in self.content])])
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no words known: their hashes in order, where their ids lie in the pool, and how many."""
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.place = np.zeros((2, 0), dtype=np.int64)
+        self.pool = np.zeros(0, dtype=np.uint32)
+
+    def _ranks(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols, or the number of merges if they don't join."""
+        key = (one << 32) | two
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.rank[at], len(self.pairs))
+
+    def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces one after the other, and how many each has."""
+        raw = [b"\0" if p in self.special else p.encode() for p in pieces]
+        data = np.frombuffer(b"".join(raw), dtype=np.uint8)
+        symbols = self.of_byte[data]
+        sizes = np.array([len(p) for p in raw], dtype=np.int64)
+        piece = np.repeat(np.arange(len(raw)), sizes)
         none = len(self.joined)
+        # rank[k]: that of the pair of symbols k and k + 1.
+        rank = np.full(len(symbols), none)
+        rank[:-1] = self.first_rank[data[:-1].astype(np.int64) * 256 + data[1:]]
+        rank[np.cumsum(sizes) - 1] = none
+        if self.special:
+            for k in [k for k, text in enumerate(pieces) if text in self.special]:
+                symbols[np.searchsorted(piece, k)] = self.special[pieces[k]]
         # Pieces that are done move out, so a round only costs what it can still join.
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            key = (symbols[:-1] << 32) | symbols[1:]
-            at = np.minimum(np.searchsorted(self.pairs, key), none - 1)
-            rank = np.where((self.pairs[at] == key) & (piece[:-1] == piece[1:]), self.rank[at], none)
             begin = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]]))
-            lowest = np.minimum.reduceat(np.append(rank, none), begin)
-            length = np.diff(np.append(begin, len(piece)))
-            goal = np.repeat(lowest, length)
-            chosen = np.append(rank, none) == goal
-            chosen &= goal < none
-            # Of overlapping pairs, as in "aaa", the first is joined: every other one in a run.
-            places = np.flatnonzero(chosen)
-            run = np.concatenate([[0], np.cumsum(np.diff(places) != 1)]) if len(places) else places
-            first = np.concatenate([[0], np.flatnonzero(np.diff(run)) + 1]) if len(places) else places
-            places = places[(np.arange(len(places)) - first[run]) % 2 == 0] if len(places) else places
+            goal = np.repeat(np.minimum.reduceat(rank, begin), np.diff(np.append(begin, len(piece))))
+            places = np.flatnonzero((rank == goal) & (goal < none))
+            if len(places):
+                # Of overlapping pairs, as in "aaa", the first is joined: every other one in a run.
+                new = np.concatenate([[True], np.diff(places) != 1])
+                first = np.flatnonzero(new)[np.cumsum(new) - 1]
+                places = places[(np.arange(len(places)) - first) % 2 == 0]
             symbols[places] = self.joined[goal[places]]
-            stay = np.ones(len(symbols), dtype=bool)
-            stay[places + 1] = False
             over = goal == none
             if over.any():
                 done.append((piece[over], symbols[over]))
-                stay &= ~over
-            symbols, piece = symbols[stay], piece[stay]
+            stay = ~over
+            stay[places + 1] = False
+            fresh = np.zeros(len(symbols), dtype=bool)
+            fresh[places] = True
+            symbols, piece, rank, fresh = symbols[stay], piece[stay], rank[stay], fresh[stay]
+            # Only pairs with a new symbol have a new rank.
+            fresh[:-1] |= fresh[1:]
+            at = np.flatnonzero(fresh)
+            inner = at[(at < len(piece) - 1)]
+            inner = inner[piece[inner] == piece[inner + 1]]
+            rank[at] = none
+            rank[inner] = self._ranks(symbols[inner], symbols[inner + 1])
         owner = np.concatenate([np.zeros(0, np.int64), *(p for p, _ in done)])
         ids = np.concatenate([np.zeros(0, np.int64), *(s for _, s in done)])
-        order = np.argsort(owner, kind="stable")
-        flat = ids[order].astype("<u4").tobytes()
-        ends = 4 * np.cumsum(np.bincount(owner, minlength=len(raw)))
-        return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-
-    def _pieces(self, text: str) -> Iterator[str]:
-        """The pieces of a text; special tokens stay whole."""
-        if self.cut and any(token in text for token in self.special):
-            for part in self.cut.split(text):
-                yield from [part] if part in self.special else PATTERN.findall(part)
-        else:
-            yield from PATTERN.findall(text)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit integers."""
-        split = [list(self._pieces(text)) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [piece for piece in set().union(*split) if piece not in self.known]
-        own = {piece: self.special[piece].to_bytes(4, "little") for piece in new if piece in self.special}
-        new = [piece for piece in new if piece not in own]
-        size, low = 0, 0
-        for k, piece in enumerate(new):
-            size += len(piece)
-            if size >= FLAT_SYMBOLS or k == len(new) - 1:
-                own.update(zip(new[low : k + 1], self.merge(new[low : k + 1])))
-                size, low = 0, k + 1
-        self.known.update(own)
-        out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-        for piece in own:
-            if len(piece) > LONGEST:
-                del self.known[piece]
-        return out
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids; bytes that are no characters become U+FFFD."""
-        return b"".join(map(self.content.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
-
-def _parts(texts: list[str]) -> Iterator[tuple[bool, str]]:
-    """Texts, the long ones in parts: (whether a text ends here, part)."""
-    for text in texts:
+        return ids[np.argsort(owner, kind="stable")].astype(np.uint32), np.bincount(owner, minlength=len(raw))
+
+    def _pieces(self, word: str) -> list[str]:
+        """The pieces of a word; special tokens stay whole."""
+        if (word[1:] if word[0] == " " else word).isalpha():
+            return [word]
+        if self.cut and self.cut.search(word):
+            parts = self.cut.split(word)
+            return [piece for part in parts for piece in ([part] if part in self.special else PATTERN.findall(part))]
+        return PATTERN.findall(word)
+
+    def _learn(self, codes: np.ndarray, words: list[str]) -> None:
+        """Encode words and remember their ids under their hashes."""
+        if len(self.known) + len(codes) > REMEMBERED:
+            self._forget()
+        split = [self._pieces(word) for word in words]
+        ids, counts = self.merge([piece for pieces in split for piece in pieces])
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, split)])]
+        known = np.concatenate([self.known, codes])
+        place = np.concatenate([self.place, np.stack([ends[:-1] + len(self.pool), np.diff(ends)])], axis=1)
+        order = np.argsort(known)
+        self.known, self.place = known[order], place[:, order]
+        self.pool = np.concatenate([self.pool, ids])
+
+    def _find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where known words are in the order of hashes, and which of the given ones are known."""
+        at = np.searchsorted(self.known, codes)
+        at[at == len(self.known)] = 0
+        return at, self.known[at] == codes if len(self.known) else np.zeros(len(codes), dtype=bool)
+
+    def encode(self, column: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian 32-bit integers, in one binary value; a null is an empty text.
+
+        Texts are cut where two pieces always meet, before most spaces and punctuation, and each distinct word is encoded once.
+        """
+        data, bounds = utf8_column(column)
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        if len(data) > 1 and not self.whole:
+            begins[: len(data) - 1] = (data[:-1] == 32) & _AFTER_SPACE[data[1:]]
+            begins[1 : len(data)] |= _LETTER[data[:-1]] & _AFTER_LETTER[data[1:]]
+            begins[bounds[1:] - 1] = False
+        begins[bounds] = True
+        start = np.flatnonzero(begins[:-1])
+        edge = np.append(start, len(data))
+        ids, sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
         low = 0
-        while len(text) - low > SPLIT_CHARS and (cut := _CUT.search(text, low + SPLIT_CHARS)):
-            yield False, text[low : cut.start()]
-            low = cut.start()
-        yield True, text[low:]
-
-
-def encode_all(vocabulary: Vocabulary, texts: list[str]) -> list[bytes]:
-    """Encode texts of any length, about SPLIT_CHARS characters at a time."""
-    out: list[bytes] = []
-    held: list[tuple[bool, str]] = []
-    size, begun = 0, b""
-
-    def finish() -> None:
-        nonlocal begun
-        for (last, _), ids in zip(held, vocabulary.encode([part for _, part in held])):
-            begun += ids
-            if last:
-                out.append(begun)
-                begun = b""
-
-    for part in _parts(texts):
-        held.append(part)
-        size += len(part[1])
-        if size >= SPLIT_CHARS:
-            finish()
-            held, size = [], 0
-    finish()
-    return out
+        while low < len(start):
+            high = max(low + 1, int(np.searchsorted(edge, edge[low] + CHUNK_BYTES, side="right")) - 1)
+            part = data[edge[low] : edge[high]]
+            here = edge[low : high + 1] - edge[low]
+            codes, first, which = np.unique(span_codes(part, here[:-1], here[1:]), return_index=True, return_inverse=True)
+            _, old = self._find(codes)
+            if not old.all():
+                if len(self.known) + (~old).sum() > REMEMBERED:
+                    old[:] = False
+                new = first[~old]
+                raw = part.tobytes()
+                words = [raw[a:b].decode() for a, b in zip(here[new].tolist(), here[new + 1].tolist())]
+                self._learn(codes[~old], words)
+            at, _ = self._find(codes)
+            begin, size = self.place[:, at[which]]
+            ends = np.cumsum(size)
+            ids.append(self.pool[np.repeat(begin - ends + size, size) + np.arange(ends[-1])])
+            sizes.append(size)
+            low = high
+        total = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        offsets = 4 * total[np.searchsorted(start, bounds)]
+        found = pa.py_buffer(np.concatenate(ids).astype("<u4"))
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), found]).cast(pa.binary())
+
+    def decode(self, column: pa.Array) -> list[str]:
+        """The texts of ids, as `encode` gives them; bytes that are no characters become U+FFFD."""
+        out = []
+        for raw in column.to_pylist():
+            ids = np.frombuffer(raw or b"", dtype="<u4")
+            begin, size = self.token_ends[ids], self.token_ends[ids + 1] - self.token_ends[ids]
+            ends = np.cumsum(size)
+            at = np.repeat(begin - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+            out.append(self.token_bytes[at].tobytes().decode("utf-8", "replace"))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -183,7 +224,7 @@ def encoder(path: str):
 
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
-        return pa.array(encode_all(_loaded(vocabulary), [t or "" for t in column.to_pylist()]), pa.binary())
+        return _loaded(vocabulary).encode(column)
 
     return encode
 
@@ -195,7 +236,6 @@ def decoder(path: str):
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        known = _loaded(vocabulary)
-        return pa.array([known.decode(np.frombuffer(ids or b"", dtype="<u4")) for ids in column.to_pylist()], pa.string())
+        return pa.array(_loaded(vocabulary).decode(column), pa.string())
 
     return decode

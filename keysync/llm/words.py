@@ -43,6 +43,13 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODE[data] * powers(_PRIME, len(data)), out=total[1:])
+    return mix((total[end] - total[start]) * powers(_INVERSE, len(data) + 1)[start])
+
+
 class Words:
     """The words of consecutive texts: byte spans, hashes and where each text begins.
 
@@ -65,10 +72,7 @@ class Words:
             edges = np.sort(np.concatenate([edges, cuts, cuts]))
         self.start, self.end = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.start, bounds)
-        codes = _BYTE_CODE[_LOWER[data] if lower else data]
-        total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(codes * powers(_PRIME, len(data)), out=total[1:])
-        self.code = mix((total[self.end] - total[self.start]) * powers(_INVERSE, len(data) + 1)[self.start])
+        self.code = span_codes(_LOWER[data] if lower else data, self.start, self.end)
 
     def texts(self) -> int:
         return len(self.first) - 1
