@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keysync.llm.near_duplicates import near_duplicates
+from keysync.llm.near_vectors import near_vectors
+from keysync.llm.packing import pack_documents
 from keysync.llm.personal_data import KINDS, personal_data, train_detector
+from keysync.llm.placement import place
 from keysync.llm.quality import quality_score, train_quality
 from keysync.llm.repeated_passages import remove_repeated_passages
 from keysync.llm.tokens import decoder, encoder
+from keysync.llm.top_k import top_k
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +86,27 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decoder(path)("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vec_id, searched among all rows."""
+    return top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 8,192 bytes, as a byte-level model reads them.
+
+    Documents with the same text but for case and white space never share a sequence.
+    """
+    text = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
+    return pack_documents(_table(spark, folder, "documents"), F.octet_length("text"), 8_192, F.col("source"), text)
+
+
+def placed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the one of 64 shards that each belongs to, by its doc_id."""
+    return place(_table(spark, folder, "documents"), F.col("doc_id"), [f"shard-{k:02d}" for k in range(64)])
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors grouped by a cosine of 0.95 or more, whatever their labels; the smallest vec_id of a group is kept."""
+    return near_vectors(_table(spark, folder, "embeddings"), cosine=0.95)

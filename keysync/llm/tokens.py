@@ -22,6 +22,8 @@ from keysync.llm.words import span_codes, utf8_column
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words remembered between batches.
 REMEMBERED = 400_000
+#: Texts encoded together.
+TEXTS = 1_000
 #: Bytes of text encoded at once, about.
 CHUNK_BYTES = 1 << 21
 #: Where a piece ends: between an ASCII letter and one of these.
@@ -224,7 +226,8 @@ def encoder(path: str):
 
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
-        return _loaded(vocabulary).encode(column)
+        known = _loaded(vocabulary)
+        return pa.concat_arrays([known.encode(column.slice(k, TEXTS)) for k in range(0, max(1, len(column)), TEXTS)])
 
     return encode
 
