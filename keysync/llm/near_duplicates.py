@@ -206,7 +206,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     docs: doc_id and text; other columns are ignored. Two documents are linked
     when 100 * |common shingles| >= percent * |all their shingles|. Returns a
     row per document: doc_id, n_shingles, component_id (the smallest doc_id
-    reachable by links, itself included) and kept (doc_id = component_id).
+    reachable by links, itself included), kept (doc_id = component_id) and
+    text_key (xxhash64 of the text, which with the doc_id names a row).
 
     Texts that are null or without words have no shingles and are linked with
     nothing. Rows are told apart by text: rows with one doc_id but different
@@ -251,6 +252,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             "n_shingles",
             "component_id",
             F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"),
+            "text_key",
         )
     )
 

@@ -34,7 +34,8 @@ class FullTextIndex:
     """A compressed index of a text of small integers, for patterns up to `depth` long.
 
     The text is kept as its Burrows-Wheeler transform in a wavelet matrix: one
-    bit per symbol and level, with a running count per 64 bits.
+    bit per symbol and level, with a running count per 64 bits. The text ends
+    with a 0, and patterns have none.
     """
 
     def __init__(self, text: np.ndarray, depth: int) -> None:
