@@ -104,7 +104,7 @@ def test_trees_add_secrets_and_spare_harmless_text(spark):
     texts = ['the token = "0123456789abcdef0123456789abcdef01234567" is é secret', "since 2019-05-04 all is well", None, "9" * 50_000]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     spans, covered = zip(*docs.select(personal.personal_data(F.col("text"), trees), personal.redacted(F.col("text"), trees)).collect())
-    assert [(s["kind"], texts[0][s["start"] : s["end"]]) for s in spans[0]] == [("secret", texts[0][11:51])]
+    assert [(s["kind"], texts[0][s["start"] : s["end"]]) for s in spans[0]] == [("secret", texts[0][13:53])]
     assert spans[1] == [] and spans[2] == []
     assert covered[:3] == ('the token = "[SECRET]" is é secret', texts[1], None)
 
