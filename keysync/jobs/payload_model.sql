@@ -8,5 +8,5 @@ SELECT coalesce(replace(item_no, ' ', '§'), '') AS code,
        coalesce(CAST(ext_item_id AS VARCHAR), '') AS ext_id,
        item_no IS NOT NULL AND description IS NOT NULL AS valid
 FROM (SELECT * FROM (
-    SELECT i.*, row_number() OVER (PARTITION BY {key(replace(item_no, ' ', '§'))} ORDER BY read_seq DESC) AS rn
+    SELECT i.*, row_number() OVER (PARTITION BY {key(item_no)} ORDER BY read_seq DESC) AS rn
     FROM erp_item i WHERE item_category IN ('PF', 'KP', 'SL', 'SL_K')) WHERE rn = 1)

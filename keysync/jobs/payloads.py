@@ -68,7 +68,8 @@ def payload_model(spark: SparkSession, base_dir: str) -> DataFrame:
     A row whose item number or description is NULL is flagged invalid and
     written to a rejects table in the work folder; only valid rows are sent.
     """
-    result = model_profile(left_side(MOD, Catalog(spark, base_dir)))
+    items = MOD.left(Catalog(spark, base_dir)).withColumn("key", normalize_key("native.item_no"))
+    result = model_profile(last_per_key(items, "key", ["read_seq"]))
     result.filter(~F.col("valid")).write.parquet(fresh_folder(work_dir(spark), "rejected-models"))
     return result
 

@@ -3,7 +3,8 @@
 Outputs of a run (plans, ERP table versions, sent batches and receipts,
 ledger, committed state) go to a fresh folder of the work area named in
 `spark.checkpoint.dir`; the landed pages stand in for the API read and a
-directory transport for the API's write endpoint.
+directory transport for the API's write endpoint. `sync_entities` takes the
+folder of a lasting state store, from which each run continues.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keysync.operators.plan import DELETE_LEFT, INSERT_LEFT, UPDATE_BOTH, UPDATE_LEFT
+from keysync.operators.plan import DELETE_LEFT, INSERT_LEFT, UPDATE_BOTH, UPDATE_LEFT, WRITE_ACTIONS
 from keysync.plans.entities import CL, ENTITIES, MAT, MOD, SUP
 from keysync.plans.pipeline import PassResult, plan_all, run_pass
 from keysync.plans.pipeline import sync_until_stable as repeat_until_stable
@@ -24,10 +25,12 @@ from keysync.sources.snapshot import StateStore, fresh_folder
 from keysync.sources.tables import Catalog
 
 
-def _run(spark: SparkSession, base_dir: str, specs, label: str, dry_run: bool = False) -> PassResult:
+def _run(
+    spark: SparkSession, base_dir: str, specs, label: str, dry_run: bool = False, state: str | None = None
+) -> PassResult:
     catalog = Catalog(spark, base_dir)
     folder = fresh_folder(work_dir(spark), label)
-    store = StateStore(spark, f"{folder}/state")
+    store = StateStore(spark, state or f"{folder}/state")
     return run_pass(
         catalog,
         specs,
@@ -77,9 +80,19 @@ def _with_applied(result: PassResult) -> DataFrame:
     return actions.withColumn("applied", flag)
 
 
-def sync_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every configured entity from one consistent read, applied in entity order."""
-    return _with_applied(_run(spark, base_dir, list(ENTITIES), "sync-all"))
+def sync_entities(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Every configured entity from one consistent read, applied in entity order.
+
+    state: the folder of a state store that earlier runs wrote and later ones
+    will read; without it, history comes from the saved state in `base_dir`.
+    """
+    return _with_applied(_run(spark, base_dir, list(ENTITIES), "sync-all", state=state))
+
+
+def sync_entities_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many keys a full sync plans to write per entity and action, and whether the plan was applied."""
+    planned = sync_entities(spark, base_dir).filter(F.col("action").isin(*WRITE_ACTIONS))
+    return planned.groupBy("entity", "action", "applied").agg(F.count(F.lit(1)).alias("keys"))
 
 
 def dry_run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,15 +13,18 @@ MATERIAL_PROFILE = ("code", "description", "uom", "brand", "category", "descript
 MATERIAL_CUT = ("uom", "purchaseuom", "category")
 
 
-def payload_material(rows: DataFrame) -> DataFrame:
-    """Material rows in the material profile: fixed columns, NULL as '', units and category
-    cut to two characters; rows without a unit ('' or '0') are not sent; distinct."""
-    present = set(rows.columns)
+def material_profile(rows: DataFrame) -> list[Column]:
+    """The columns of the material profile over `rows`: NULL and absent ones as '', units and category cut to two characters."""
     cols = []
     for c in MATERIAL_PROFILE:
-        v = F.coalesce(F.col(c), F.lit("")) if c in present else F.lit("")
+        v = F.coalesce(F.col(c), F.lit("")) if c in rows.columns else F.lit("")
         cols.append((truncate(v, 2) if c in MATERIAL_CUT else v).alias(c))
-    return rows.select(*cols).filter(~F.col("uom").isin("", "0")).distinct()
+    return cols
+
+
+def payload_material(rows: DataFrame) -> DataFrame:
+    """Material rows in the material profile; rows without a unit ('' or '0') are not sent; distinct."""
+    return rows.select(*material_profile(rows)).filter(~F.col("uom").isin("", "0")).distinct()
 
 
 MODEL_PROFILE = (
@@ -29,15 +32,16 @@ MODEL_PROFILE = (
 )
 
 
+def model_profile() -> list[Column]:
+    """The columns of the model profile as plain text: brand reduced to its parenthesized code, NULL as ''."""
+    return [as_text(extract_parenthesized(F.col(c)) if c == "brand" else F.col(c)).alias(c) for c in MODEL_PROFILE]
+
+
 def payload_model(rows: DataFrame) -> DataFrame:
-    """Model rows as plain text: brand reduced to its parenthesized code, NULL as '',
-    and `valid` false when the code or the description was NULL (such rows go to rejects)."""
+    """Model rows in the model profile, with `valid` false when the code or the
+    description was NULL (such rows go to rejects)."""
     valid = F.col("code").isNotNull() & F.col("description").isNotNull()
-    cols = []
-    for c in MODEL_PROFILE:
-        v = extract_parenthesized(F.col(c)) if c == "brand" else F.col(c)
-        cols.append(as_text(v).alias(c))
-    return rows.select(*cols, valid.alias("valid"))
+    return rows.select(*model_profile(), valid.alias("valid"))
 
 
 def distinct_payloads(rows: DataFrame) -> DataFrame:
@@ -59,8 +63,8 @@ def batch_payloads(
     at most one is short. Payloads are spread over `buckets` (by default the
     session's shuffle partition count) by a hash of their content, so a large
     entity is numbered in many tasks; each bucket
-    fills whole batches on its own and only its remainder (fewer than `size`
-    rows per bucket) is numbered across buckets. Numbering follows content,
+    fills whole batches on its own, and only its remainder (fewer than `size`
+    rows) is numbered on across buckets, from a running total of their counts. Numbering follows content,
     not arrival, so a retried task rebuilds the same batches.
 
     `payload` is a struct (serialized with JSON nulls kept) or, with
@@ -83,10 +87,14 @@ def batch_payloads(
     whole = p.filter(F.col("_rn") < full).withColumn(
         "batch", F.concat_ws("-", F.lit("b"), F.col("_bucket").cast("string"), F.floor(F.col("_rn") / size).cast("string"))
     )
-    rest = p.filter(F.col("_rn") >= full)
-    rest = rest.withColumn(
-        "_rn2", F.row_number().over(Window.partitionBy("entity").orderBy("_bucket", "_rn")) - 1
-    ).withColumn("batch", F.concat_ws("-", F.lit("r"), F.floor(F.col("_rn2") / size).cast("string")))
+    left_over = F.count(F.lit(1)) % size
+    before = Window.partitionBy("entity").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = p.groupBy("entity", "_bucket").agg(left_over.alias("_left")).select(
+        "entity", "_bucket", F.coalesce(F.sum("_left").over(before), F.lit(0)).alias("_start")
+    )
+    rest = p.filter(F.col("_rn") >= full).join(starts, ["entity", "_bucket"]).withColumn(
+        "batch", F.concat_ws("-", F.lit("r"), F.floor((F.col("_start") + F.col("_rn") - full) / size).cast("string"))
+    )
     both = whole.select("entity", "batch", "_json").unionByName(rest.select("entity", "batch", "_json"))
     grouped = both.groupBy("entity", "batch").agg(F.sort_array(F.collect_list("_json")).alias("_items"))
     return grouped.select(

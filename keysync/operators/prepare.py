@@ -115,16 +115,15 @@ def salted_join(
 
     Fact rows of a hot value get a salt from a hash of their content; the
     dimension rows of hot values are repeated once per salt (only those rows,
-    so the dimension grows by at most len(hot) x salts rows). Other values
-    keep salt 0. The result equals the plain join.
+    so the dimension grows by at most len(hot) x salts rows). Rows without a
+    key match nothing, and are spread by their salt too. Other values keep
+    salt 0. The result equals the plain join.
     """
-    if not hot:
-        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
-    is_hot = F.col(fact_key).isin(*hot)
+    is_hot = F.col(fact_key).isNull() | F.coalesce(F.col(fact_key).isin(*hot), F.lit(True))
     salted_facts = facts.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     )
-    dim_hot = F.col(dim_key).isin(*hot)
+    dim_hot = F.coalesce(F.col(dim_key).isin(*hot), F.lit(False))
     salted_dim = dim.withColumn(
         "_dsalt", F.explode(F.when(dim_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
     )

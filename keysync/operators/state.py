@@ -12,18 +12,19 @@ from keysync.functions import normalize_key
 NO_DESCRIPTION = "No description"
 
 
-def build_snapshot(compared: DataFrame, run_stamp: dt.datetime) -> DataFrame:
+def build_snapshot(compared: DataFrame, run_stamp: dt.datetime, raw: bool = False) -> DataFrame:
     """One state row per reported key, as seen before any write.
 
     Raw descriptions (NULL on the absent side; on a two-sided key whose
     folded descriptions are equal a NULL right is stored as ''), the folded
     field results when both stored descriptions are not NULL (else NULL), and
-    the run stamp.
+    the run stamp. With `raw`, a NULL right description stays NULL.
     """
     dl = F.col("l.description")
-    dr = F.when(
-        F.col("in_left") & F.col("in_right") & F.col("description_equal"), F.coalesce(F.col("r.description"), F.lit(""))
-    ).otherwise(F.col("r.description"))
+    dr = F.col("r.description")
+    if not raw:
+        both_equal = F.col("in_left") & F.col("in_right") & F.col("description_equal")
+        dr = F.when(both_equal, F.coalesce(dr, F.lit(""))).otherwise(dr)
     both = dl.isNotNull() & dr.isNotNull()
     return compared.select(
         "entity",
@@ -58,6 +59,23 @@ def append_tombstones(ledger: DataFrame, new_entries: DataFrame) -> DataFrame:
     )
 
 
+def extend_ledger(ledger: DataFrame, new_entries: DataFrame, stamp: dt.datetime) -> DataFrame:
+    """The ledger as the next run reads it: one entry per (entity, code), the stored one with the
+    smallest ledger_id or else the new one, which gets an id above all stored ones and the stamp."""
+    top = ledger.agg(F.coalesce(F.max("ledger_id"), F.lit(0)).cast("bigint").alias("top"))
+    kept = ledger.groupBy("entity", "code").agg(F.min(F.struct("ledger_id", "description", "added_at")).alias("e"))
+    kept = kept.select(F.col("e.ledger_id").cast("bigint").alias("ledger_id"), "entity", "code", "e.description", "e.added_at")
+    fresh = new_entries.groupBy("entity", "code").agg(F.min("description").alias("description")).join(
+        kept.select("entity", "code"), ["entity", "code"], "left_anti"
+    )
+    # One row of one number: joining it to every new entry is bounded.
+    fresh = fresh.withColumn("_one", F.lit(1)).join(F.broadcast(top.withColumn("_one", F.lit(1))), "_one").select(
+        (F.col("top") + 1 + F.monotonically_increasing_id()).alias("ledger_id"), "entity", "code", "description",
+        F.lit(stamp).cast("timestamp_ntz").alias("added_at"),
+    )
+    return kept.unionByName(fresh).withColumn("description", F.coalesce("description", F.lit(NO_DESCRIPTION)))
+
+
 def prune_tombstones(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Ledger entries whose code (by match key) is still held by a record of the same entity.
 

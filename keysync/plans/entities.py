@@ -217,6 +217,7 @@ def _lookup(
     fields: tuple[FieldSpec, ...] = (),
     native_fields: tuple[tuple[str, str], ...] = (),
     native_code: Callable[[Column], Column] | None = None,
+    sent: tuple[str, ...] = (),
     **kw,
 ) -> EntitySpec:
     code = kw.get("code")
@@ -241,9 +242,22 @@ def _lookup(
         record_schema=LOOKUP_RECORD,
         target="erp_lookup",
         native=NATIVE_LOOKUP,
+        sent=sent,
+        # Lists hold few codes, so one delete is a large share of them.
+        max_delete_share=0.25,
     )
 
 
+def _product_group_code(shared: Column) -> Column:
+    """The ERP's group code: without the prefix that its category (the record's attrc01) puts before it."""
+    out = shared
+    for category in PRODUCT_CATEGORIES:
+        prefix = _prefix(F.lit(category), F.lit(""))
+        own = (F.col("r.attrc01") == category) & (F.length(prefix) > 0) & shared.startswith(prefix)
+        out = F.when(own, F.substr(shared, F.length(prefix) + 1)).otherwise(out)
+    return out
+
+
 UM = _lookup(
     "UM", UNIT_OF_MEASURE, (FieldSpec("attrc02"),), (("attrc02", "ext_code"),),
     extra={"attrc02": lambda: F.col("ext_code")},
@@ -257,7 +271,7 @@ TM = _lookup(
 )
 PS = _lookup(
     "PS", PRODUCT_GROUP, (FieldSpec("attrc01"), FieldSpec("attrc02")), (("attrc01", "parent_code"),),
-    native_code=lambda c: F.regexp_replace(c, r"^[123]", ""),
+    native_code=_product_group_code,
     scope=_only("parent_code", PRODUCT_CATEGORIES),
     code=lambda: _prefix(F.col("parent_code"), F.col("code")),
     extra={
@@ -280,13 +294,14 @@ AV = _lookup("AV", ITEM_STATUS)
 MO = _lookup(
     "MO", TEMPLATE_HEADER,
     description=lambda: fallback_if_empty(F.col("description"), F.col("code")),
+    sent=("dropped", "attrc02"),
     extra={"dropped": lambda: flag_from_enabled(F.col("enabled")).cast("string"), "attrc02": lambda: F.col("ext_code")},
 )
-FS = _lookup("FS", WORK_CENTER, extra={"dropped": lambda: F.lit("false")})
+FS = _lookup("FS", WORK_CENTER, sent=("dropped",), extra={"dropped": lambda: F.lit("false")})
 GC = _lookup("GC", WORK_CENTER_GROUP)
-FA = _lookup("FA", ROUTING_LINK, extra={"disabled": lambda: F.lit("false")})
+FA = _lookup("FA", ROUTING_LINK, sent=("disabled",), extra={"disabled": lambda: F.lit("false")})
 WI = _lookup(
-    "WI", WIP_CODE, (FieldSpec("attrc01"),), (("attrc01", "ext_code"),),
+    "WI", WIP_CODE, (FieldSpec("attrc01"),), (("attrc01", "ext_code"),), sent=("disabled",),
     extra={"disabled": lambda: F.lit("false"), "attrc01": lambda: F.col("ext_code")},
 )
 NM = EntitySpec(

@@ -14,19 +14,20 @@ import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keysync.operators.plan import DELETE_LEFT, WRITE_ACTIONS
 from keysync.operators.prepare import keyed, last_per_key
-from keysync.operators.state import append_tombstones, build_snapshot, prune_tombstones, tombstone_entries
+from keysync.operators.state import build_snapshot, extend_ledger, prune_tombstones, tombstone_entries
 from keysync.plans.reconcile import reconcile, right_records
-from keysync.plans.spec import LOOKUP, EntitySpec
-from keysync.plans.sync import DELETE_RATIO, apply_left, apply_right, outbound, outbound_batches
+from keysync.plans.spec import ASSET, LOOKUP, EntitySpec
+from keysync.plans.sync import apply_left, apply_right, outbound, outbound_batches, rejected
 from keysync.sinks.batches import send_batches
-from keysync.sources.pages import LOOKUP_RECORD, page_records, record_codes
-from keysync.sources.snapshot import StateStore, previous_state
+from keysync.sources.pages import LOOKUP_RECORD, complete_collections, page_positions, page_records, record_codes
+from keysync.sources.snapshot import COMMITTED, STATE_SCHEMA, StateStore, previous_state
 from keysync.sources.tables import Catalog
 
 
@@ -40,6 +41,7 @@ class PassResult:
     tables: dict[str, str] = field(default_factory=dict)
     blocked: dict[str, str] = field(default_factory=dict)
     metrics: dict[str, dict] = field(default_factory=dict)
+    failed: list[str] = field(default_factory=list)
 
     def actions(self) -> DataFrame:
         """(entity, key, status, action) over all entities of the pass."""
@@ -128,6 +130,38 @@ def delete_share(metrics: dict) -> tuple[int, float]:
     return deletes, (deletes / keys if keys else 0.0)
 
 
+def collections_read(pages: DataFrame) -> set[str]:
+    """The API collections that the landed pages hold whole; one name per collection, so a short list."""
+    return {r["entity"] for r in complete_collections(page_positions(pages)).collect()}
+
+
+def next_state(history: DataFrame, fresh: dict[str, DataFrame], unsent: DataFrame | None = None) -> DataFrame:
+    """The rows of the next state version.
+
+    fresh: this run's comparison per entity; other entities keep their
+    history. So do the keys of `unsent` (entity, key), which the next run then
+    finds changed again.
+    """
+    columns = [c for c in STATE_SCHEMA.names if c != "run_id"]
+    out = history.select(*columns)
+    if fresh:
+        own = out.filter(F.col("entity").isin(*fresh))
+        out = out.filter(~F.col("entity").isin(*fresh))
+        for rows in fresh.values():
+            rows = rows.select(*columns)
+            out = out.unionByName(rows if unsent is None else rows.join(unsent, ["entity", "key"], "left_anti").select(*columns))
+        if unsent is not None:
+            out = out.unionByName(own.join(unsent, ["entity", "key"], "left_semi").select(*columns))
+    return out
+
+
+def prune_read(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ledger without entries whose code the API no longer holds; entities whose pages weren't all read keep theirs."""
+    whole = sorted(collections_read(pages)) or [""]
+    known = F.col("entity").isin(*whole)
+    return prune_tombstones(ledger.filter(known), record_codes(pages, whole)).unionByName(ledger.filter(~known))
+
+
 def run_pass(
     catalog: Catalog,
     specs: Sequence[EntitySpec],
@@ -139,32 +173,46 @@ def run_pass(
     ledger: DataFrame | None = None,
     rights: dict[str, DataFrame] | None = None,
     dry_run: bool = False,
-    max_delete_ratio: float = DELETE_RATIO,
     history_runs: DataFrame | None = None,
-    min_deletes: int = 10,
 ) -> PassResult:
     """One sync pass. With `dry_run`, only the plans are stored: no ERP version, no send, no state.
 
-    An entity whose plan deletes more than `max_delete_ratio` of its left
-    keys, and more than `min_deletes` keys, is not applied at all (its plan is
-    kept for review), since an empty or short API read looks like a mass
-    delete. The count floor keeps one delete in a list of eight codes from
-    blocking a small code list.
+    History is `prev` if given, else what the store committed last, else the
+    catalog's saved state. Without any, the pass only saves a baseline: with
+    nothing to compare with, every difference would look like a new row.
+
+    An entity is withheld, its plan kept for review and its history carried
+    over, when its API collection wasn't read from the first page to the end
+    (a key on an unread page looks deleted), or when the plan deletes more than
+    the entity's `max_delete_share`. Keys whose send failed keep their history
+    too, so the next pass tries them again.
     """
     spark = catalog.spark
+    if prev is None:
+        prev = store.previous() if store.runs().filter(F.col("status") == COMMITTED).count() else \
+            previous_state(catalog.sync_state, catalog.sync_run)
+    prev = _stored(spark, prev, f"{folder}/history")
     metrics: dict[str, dict] = {}
     plans = plan_all(catalog, specs, folder, prev, rights, metrics)
     result = PassResult(folder=folder, run_id=None, plans=plans, metrics=metrics)
     if dry_run:
         return result
 
-    applied = []
+    baseline = prev.isEmpty()
+    whole = collections_read(catalog.plm_page) | {s.collection for s in specs if s.name in (rights or {})}
+    applied, compared = [], []
     for spec in specs:
-        deletes, share = delete_share(metrics[spec.name])
-        if share > max_delete_ratio and deletes > min_deletes:
+        _, share = delete_share(metrics[spec.name])
+        if spec.collection not in whole:
+            result.blocked[spec.name] = "its API pages weren't all read"
+        elif baseline:
+            result.blocked[spec.name] = "first run: only a baseline is saved"
+            compared.append(spec)
+        elif share > spec.max_delete_share:
             result.blocked[spec.name] = f"deletes {share:.1%} of left keys"
         else:
             applied.append(spec)
+            compared.append(spec)
 
     # ERP side: one new version per table; each row is written once, either in
     # its scope group's part or in the part of rows no entity touches.
@@ -172,31 +220,33 @@ def run_pass(
         result.tables[target] = path
 
     # API side: a POST per code-list batch, a PUT per asset batch.
-    rows = None
-    for spec in applied:
-        part = outbound(spec, plans[spec.name])
-        rows = part if rows is None else rows.unionByName(part)
-    if rows is not None:
+    unsent = None
+    if applied:
+        rows = reduce(DataFrame.unionByName, [outbound(s, plans[s.name]) for s in applied])
+        reduce(DataFrame.unionByName, [rejected(s, plans[s.name]) for s in applied]).write.parquet(f"{folder}/rejects")
         batches = outbound_batches(rows, {s.name: s.kind for s in specs})
-        if transport is not None:
-            send_batches(batches, transport).write.parquet(f"{folder}/receipts")
-        else:
+        if transport is None:
             batches.write.parquet(f"{folder}/outbox")
+        else:
+            receipts = _stored(spark, send_batches(batches, transport, spark.sparkContext.defaultParallelism), f"{folder}/receipts")
+            refused = receipts.filter(~F.coalesce(F.col("status").between(200, 299), F.lit(False))).select("entity").distinct()
+            failed = sorted(r["entity"] for r in refused.collect())
+            if failed:
+                # A batch doesn't tell which of its rows the API took: all of the entity's are tried again.
+                unsent = rows.filter(F.col("entity").isin(*failed)).select("entity", "key")
+                result.failed = failed
 
     # Ledger: tombstones added, then pruned against a fresh read of the API.
     if ledger is not None:
-        tomb = [tombstone_entries(plans[s.name]) for s in applied]
-        grown = ledger_after_entries(ledger, tomb, record_codes(catalog.plm_page))
-        grown.write.parquet(f"{folder}/ledger")
+        none = spark.createDataFrame([], "entity string, code string, description string")
+        new = reduce(DataFrame.unionByName, [tombstone_entries(plans[s.name]) for s in applied], none)
+        prune_read(extend_ledger(ledger, new, run_stamp), catalog.plm_page).write.parquet(f"{folder}/ledger")
         result.tables["ledger"] = f"{folder}/ledger"
 
     # State, committed last.
-    snap = None
-    for spec in specs:
-        part = build_snapshot(plans[spec.name], run_stamp)
-        snap = part if snap is None else snap.unionByName(part)
+    fresh = {s.name: build_snapshot(plans[s.name], run_stamp) for s in compared}
     run_id = store.next_run_id(history_runs)
-    store.commit(snap, run_id)
+    store.commit(next_state(prev, fresh, unsent), run_id)
     result.run_id = run_id
     return result
 
@@ -238,7 +288,8 @@ def write_versions(
             covered = covered | in_group
             current = table.filter(in_group)
             for spec in members:
-                current = apply_left(spec, plans[spec.name], current)
+                # An asset's number is unique over its whole table, a code only within its list.
+                current = apply_left(spec, plans[spec.name], current, table if spec.kind == ASSET else None)
             jobs.append((current, f"{path}/part={n:02d}"))
         jobs.append((table.filter(~covered), f"{path}/part=rest"))
         out[target] = path
@@ -252,15 +303,6 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("part")
 
 
-def ledger_after_entries(ledger: DataFrame, entries: list[DataFrame], fresh: DataFrame) -> DataFrame:
-    """The ledger with new tombstones added (existing entries win), pruned to codes the API still holds."""
-    new = None
-    for e in entries:
-        new = e if new is None else new.unionByName(e)
-    grown = append_tombstones(ledger, new) if new is not None else ledger.select("entity", "code", "description")
-    return prune_tombstones(grown, fresh)
-
-
 def sync_until_stable(
     catalog: Catalog,
     spec: EntitySpec,
@@ -275,9 +317,11 @@ def sync_until_stable(
     The API side is modelled by its landed records, updated with what each
     pass sends. Returns (round, key, status, action) for every key that
     planned a write or stayed undetermined, per round; the last round lists
-    what never settles.
+    what never settles. `settled` is false on all rows if the last of
+    `max_rounds` rounds still planned writes.
     """
     spark = catalog.spark
+    writes = 0
     records = right_records(spec, catalog)
     rounds = []
     for n in range(1, max_rounds + 1):
@@ -294,7 +338,4 @@ def sync_until_stable(
         left_next = _stored(spark, apply_left(spec, planned, target), f"{folder}/round={n}/erp")
         records = _stored(spark, apply_right(spec, planned, records), f"{folder}/round={n}/api")
         catalog = catalog.replaced(spec.target, left_next)
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, rounds).withColumn("settled", F.lit(writes == 0))

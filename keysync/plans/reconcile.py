@@ -38,7 +38,7 @@ def left_side(spec: EntitySpec, catalog: Catalog, rows: DataFrame | None = None)
     problems = spec.validate(rows.columns)
     if problems:
         raise ValueError(f"entity {spec.name}: " + "; ".join(problems))
-    keep = compared_columns(spec) + [c for c in spec.left_order if c not in ("code", "description")]
+    keep = compared_columns(spec) + [c for c in spec.sent if c not in compared_columns(spec)] + [c for c in spec.left_order if c not in ("code", "description")]
     if "native" in rows.columns:
         keep.append("native")
     return last_per_key(keyed(rows.select(*keep)), "key", list(spec.left_order))

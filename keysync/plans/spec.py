@@ -53,7 +53,10 @@ class EntitySpec:
     `left` maps a Catalog to rows in the API's column names (at least `code`
     and `description`, plus every compared field). `left_order` names the
     columns that pick the surviving row when several share a key (largest
-    wins). `native` names the left table's own columns carried for writes.
+    wins). `native` names the left table's own columns carried for writes, and
+    `sent` left columns that aren't compared but go to the API with new rows.
+    A plan that deletes more than `max_delete_share` of the entity's left keys
+    is withheld for review.
     """
 
     name: str
@@ -75,6 +78,8 @@ class EntitySpec:
     insert_constants: tuple[tuple[str, object], ...] = ()
     generated: tuple[str, ...] = ()
     reset_on_insert: tuple[str, ...] = ()
+    sent: tuple[str, ...] = ()
+    max_delete_share: float = 0.05
 
     @property
     def writable(self) -> bool:

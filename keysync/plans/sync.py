@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keysync.functions import extract_parenthesized, first_number, normalize_key, truncate
-from keysync.operators.apply import apply_deletes, insert_from_template, insert_ignore_duplicates, template_row
-from keysync.operators.payload import batch_payloads
+from keysync.functions import extract_parenthesized, first_number, is_blank, normalize_key, truncate
+from keysync.operators.apply import insert_from_template, insert_ignore_duplicates, template_row
+from keysync.operators.payload import batch_payloads, material_profile, model_profile
 from keysync.operators.plan import (
     DELETE_LEFT,
     INSERT_LEFT,
@@ -36,9 +36,6 @@ from keysync.operators.plan import (
 from keysync.operators.prepare import last_per_key
 from keysync.plans.spec import LOOKUP, EntitySpec
 
-DELETE_RATIO = 0.05
-
-
 def _write_value(spec: EntitySpec, shared: str, value: Column) -> Column:
     """A right-side value as written to the ERP column: the column's own write rule after the cut."""
     names = {f.name: f for f in spec.fields}
@@ -56,15 +53,15 @@ def _vote_of(i: int, side: str) -> Column:
     return F.coalesce(F.col("votes")[i]["vote"] == F.lit(side), F.lit(False))
 
 
-def left_updates(spec: EntitySpec, planned: DataFrame) -> DataFrame:
-    """Per key moving right to left: the new value of each ERP column and whether to set it.
+def left_changes(spec: EntitySpec, planned: DataFrame) -> DataFrame:
+    """Per key that the ERP deletes or updates: `_gone`, and for each ERP column its new value and whether to set it.
 
     update_left writes the raw right description and the folded right value
     of every compared field; update_both writes only the values voted right.
     """
-    rows = planned.filter(F.col("action").isin(UPDATE_LEFT, UPDATE_BOTH))
+    rows = planned.filter(F.col("action").isin(DELETE_LEFT, UPDATE_LEFT, UPDATE_BOTH))
     both = F.col("action") == UPDATE_BOTH
-    cols = ["key"]
+    cols = ["key", (F.col("action") == DELETE_LEFT).alias("_gone")]
     field_index = {f.name: i + 1 for i, f in enumerate(spec.fields)}
     for shared, native in spec.write_columns:
         if shared == "description":
@@ -79,52 +76,50 @@ def left_updates(spec: EntitySpec, planned: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def apply_left(spec: EntitySpec, planned: DataFrame, target: DataFrame) -> DataFrame:
-    """The next version of the entity's ERP table: deletes, then updates, then inserts."""
+def apply_left(spec: EntitySpec, planned: DataFrame, target: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """The next version of the entity's ERP table: deletes and updates in one join, then inserts.
+
+    taken: rows whose codes a new row may not repeat, `target` by default. A
+    value that the ERP column's type can't hold becomes NULL.
+    """
+    scoped = F.coalesce(spec.scope_of_target(), F.lit(False))
     key = normalize_key(spec.code_of_target())
-    deletes = planned.filter(F.col("action") == DELETE_LEFT).select("key")
-    out = apply_deletes(target, deletes, key, spec.scope_of_target())
-
-    updates = left_updates(spec, planned)
-    natives = [n for _, n in spec.write_columns if f"_v_{n}" in updates.columns]
-    if natives:
-        u = updates.withColumn("_hit", F.lit(True))
-        scoped = F.coalesce(spec.scope_of_target(), F.lit(False))
-        t = out.withColumn("_key", F.when(scoped, key))
-        joined = t.join(u, t["_key"] == u["key"], "left")
-        out = joined.select(
-            *[
-                (F.when(F.col("_hit") & F.col(f"_s_{c}"), F.col(f"_v_{c}").cast(target.schema[c].dataType))
-                 .otherwise(F.col(c)) if c in natives else F.col(c)).alias(c)
-                for c in target.columns
-            ]
-        )
-
-    inserts = planned.filter(F.col("action") == INSERT_LEFT)
+    changes = left_changes(spec, planned)
+    natives = [n for _, n in spec.write_columns if f"_v_{n}" in changes.columns]
+    joined = target.filter(scoped).withColumn("_key", key).join(changes, F.col("_key") == F.col("key"), "left")
+    changed = joined.filter(~F.coalesce("_gone", F.lit(False))).select(
+        *[
+            (F.when(F.col(f"_s_{c}"), F.col(f"_v_{c}").try_cast(target.schema[c].dataType)).otherwise(F.col(c))
+             if c in natives else F.col(c)).alias(c)
+            for c in target.columns
+        ]
+    )
+
     own = {"description": F.col("r.description")}
     for shared, native in spec.write_columns:
         if shared != "description" and shared in spec.field_names:
             v = F.col("r").getField(shared)
-            if shared == "brand":
-                v = extract_parenthesized(v)
-            own[native] = _write_value(spec, shared, v)
+            own[native] = _write_value(spec, shared, extract_parenthesized(v) if shared == "brand" else v)
+    own = {n: v for n, v in own.items() if n in target.columns}
     code_col = _code_column(spec)
-    new_rows = inserts.select(
+    own.pop(code_col, None)
+    new_rows = planned.filter(F.col("action") == INSERT_LEFT).select(
         spec.to_native_code(F.col("r.code")).alias(code_col),
-        *[v.alias(n) for n, v in own.items() if n != code_col],
-        F.col("r.ordinal").alias("_ordinal"),
+        *[v.try_cast(target.schema[n].dataType).alias(n) for n, v in own.items()],
     )
-    in_scope = out.filter(F.coalesce(spec.scope_of_target(), F.lit(False)))
+    # The template is the remaining row with the smallest code.
+    gone = changes.filter("_gone").select("key")
+    remaining = target.filter(scoped).withColumn("key", key).join(gone, "key", "left_anti").select(*target.columns)
     order = F.struct(F.col(code_col), -F.coalesce(F.unix_micros(F.col("modified_at").cast("timestamp")), F.lit(0))) \
         if "modified_at" in target.columns else F.struct(F.col(code_col))
-    template = template_row(in_scope, order)
-    filled = insert_from_template(new_rows.drop("_ordinal"), template, [code_col, *[n for n in own if n != code_col]])
+    filled = insert_from_template(new_rows, template_row(remaining, order), [code_col, *own])
     for c, v in spec.insert_constants:
         filled = filled.withColumn(c, F.lit(v))
     for c in spec.reset_on_insert:
         filled = filled.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-    fresh = insert_ignore_duplicates(in_scope.select(code_col), filled.withColumn("_o", F.lit(0)), code_col, ["_o"]).drop("_o")
-    return out.unionByName(fresh.select(*target.columns))
+    codes = (target.filter(scoped) if taken is None else taken).select(code_col)
+    fresh = insert_ignore_duplicates(codes, filled.withColumn("_o", F.lit(0)), code_col, ["_o"]).drop("_o")
+    return changed.unionByName(target.filter(~scoped)).unionByName(fresh.select(*target.columns))
 
 
 def _code_column(spec: EntitySpec) -> str:
@@ -163,28 +158,45 @@ def apply_right(spec: EntitySpec, planned: DataFrame, records: DataFrame) -> Dat
     return updated.unionByName(ins, allowMissingColumns=True)
 
 
-def outbound(spec: EntitySpec, planned: DataFrame) -> DataFrame:
-    """Payload rows to send: (entity, key, action, payload struct as JSON text)."""
-    fields = spec.field_names
-    ins = planned.filter(F.col("action") == INSERT_RIGHT)
-    ins_cols = [F.col("l.code").alias("code"), F.col("l.description").alias("description")]
-    for f in fields:
-        v = F.col("l").getField(f)
-        if f in spec.truncate_on_insert:
-            v = truncate(v, 2)
-        ins_cols.append(v.alias(f))
-    upd = planned.filter(F.col("action").isin(UPDATE_RIGHT, UPDATE_BOTH))
+def _to_send(spec: EntitySpec, planned: DataFrame) -> DataFrame:
+    """Rows that the API is to hold after the sync, in the entity's columns: the left values, but
+    where both sides moved, the right one for each value that only the right changed."""
     both = F.col("action") == UPDATE_BOTH
-    upd_cols = [F.col("l.code").alias("code"), F.col("l.description").alias("description")]
-    for i, f in enumerate(fields):
-        upd_cols.append(F.when(~both | _vote_of(i + 1, "left"), F.col("votes")[i + 1]["left"]).alias(f))
-    if spec.kind == LOOKUP:
-        ins_cols = [F.lit(spec.name).alias("tblcode")] + ins_cols
-        upd_cols = [F.lit(spec.name).alias("tblcode")] + upd_cols
-    to_json = lambda cols: F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    return ins.select(F.lit(spec.name).alias("entity"), "key", "action", to_json(ins_cols).alias("payload")).unionByName(
-        upd.select(F.lit(spec.name).alias("entity"), "key", "action", to_json(upd_cols).alias("payload"))
-    )
+    cols = [F.col("l.code").alias("code")]
+    for i, name in enumerate(["description", *spec.field_names]):
+        left, right = F.col("l").getField(name), F.col("r").getField(name)
+        cols.append(F.when(both & _vote_of(i, "right"), right).otherwise(left).alias(name))
+    cols += [F.col("l").getField(c).alias(c) for c in spec.sent if c not in spec.field_names]
+    sent = planned.filter(F.col("action").isin(INSERT_RIGHT, UPDATE_RIGHT, UPDATE_BOTH))
+    return sent.select("key", "action", *cols)
+
+
+def outbound(spec: EntitySpec, planned: DataFrame) -> DataFrame:
+    """Payload rows to send: (entity, key, action, payload as JSON text), in the profile of the entity's route.
+
+    Materials without a unit, models without a code or description (see
+    `rejected`) and suppliers without a name are not sent.
+    """
+    rows = _to_send(spec, planned)
+    if spec.route == "material":
+        shape = material_profile(rows)
+        rows = rows.filter(~F.coalesce("uom", F.lit("")).isin("", "0"))
+    elif spec.route == "model":
+        shape = model_profile()
+        rows = rows.filter(F.col("code").isNotNull() & F.col("description").isNotNull())
+    elif spec.route == "supplier":
+        shape = [F.col("code"), F.col("description")]
+        rows = rows.filter(~is_blank("description"))
+    else:
+        shape = [F.lit(spec.name).alias("tblcode"), *(F.col(c) for c in rows.columns if c not in ("key", "action"))]
+    payload = F.to_json(F.struct(*shape), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(spec.name).alias("entity"), "key", "action", payload.alias("payload"))
+
+
+def rejected(spec: EntitySpec, planned: DataFrame) -> DataFrame:
+    """Rows that should be sent but can't be: (entity, key, action) of what `outbound` leaves out."""
+    sent = outbound(spec, planned).select("key")
+    return _to_send(spec, planned).join(sent, "key", "left_anti").select(F.lit(spec.name).alias("entity"), "key", "action")
 
 
 def outbound_batches(outbound_rows: DataFrame, kinds: dict[str, str], size: int = 100, asset_size: int = 1000) -> DataFrame:

@@ -15,8 +15,8 @@ folder of saved replies and production code plugs in its HTTP client.
 
 `resume_ingest` restarts an interrupted read: it lists the positions still
 missing from the landing table (failed fetches, and the successor of every
-full page), fetches only those in `mapInPandas`, and appends the new fetches;
-landed rows are never rewritten.
+full page), fetches those in `mapInPandas`, appends the new fetches, and goes
+on until every collection has its end; landed rows are never rewritten.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ import importlib
 import json
 import os
 import time
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -95,7 +96,6 @@ class PagedJsonReader(DataSourceReader):
         self.limit = int(options.get("limit", str(PAGE_SIZE)))
         self.transport = options.get("transport", "keysync.sources.paged:FolderPages")
         self.root = options.get("root", "")
-        self.max_pages = int(options.get("maxPages", "1000000"))
 
     def partitions(self):
         return [_Stride(i, self.stride) for i in range(self.stride)]
@@ -103,7 +103,7 @@ class PagedJsonReader(DataSourceReader):
     def read(self, partition: _Stride):
         transport = make_transport(self.transport, self.root)
         page = partition.index
-        while page < self.max_pages:
+        while True:
             skip = page * self.limit
             status, body = transport.get(self.entity, skip, self.limit)
             stamp = time.time_ns()
@@ -150,15 +150,17 @@ def read_collection(spark: SparkSession, entity: str, transport: str, root: str,
 
 
 def resume_ingest(spark: SparkSession, landing_path: str, transport: str, root: str, limit: int = PAGE_SIZE) -> DataFrame:
-    """Fetch the positions still missing from the landing table and append them.
-
-    Returns the fetches made in this call (empty once every position has landed).
-    New fetches carry `records` only when the landing table already does, so
-    its files keep one schema.
+    """Fetch all positions still missing from the landing table, to the end of every collection, and append them.
+
+    A missing position is only known to follow a full page, so each round asks
+    for twice as many pages ahead as the one before, one request per page in
+    as many tasks; pages past the end land as empty arrays. A position that
+    fails is asked once per call. Returns the fetches made in this call (empty
+    once every position has landed). New fetches carry `records` only when the
+    landing table already does, so its files keep one schema.
     """
-    landed = spark.read.parquet(landing_path)
-    schema = T.StructType([f for f in LANDING_SCHEMA.fields if f.name in landed.columns])
-    todo = missing_positions(landed, limit).select("entity", "skip")
+    columns = spark.read.parquet(landing_path).columns
+    schema = T.StructType([f for f in LANDING_SCHEMA.fields if f.name in columns])
 
     def fetch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = make_transport(transport, root)
@@ -173,10 +175,23 @@ def resume_ingest(spark: SparkSession, landing_path: str, transport: str, root:
             frame["records"] = frame["records"].astype("Int32")
             yield frame[schema.names]
 
-    fetched = todo.mapInPandas(fetch, schema)
-    stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    staged = f"{landing_path.rstrip('/')}-resume-{stamp}"
-    fetched.write.parquet(staged)
-    new = spark.read.parquet(staged)
-    new.write.mode("append").parquet(landing_path)
-    return new.select(*schema.names)
+    staged = f"{landing_path.rstrip('/')}-resume-{uuid.uuid4().hex}"
+    made: list[str] = []
+    while True:
+        landed = spark.read.schema(schema).parquet(landing_path)
+        ahead = F.when(F.col("reason") == "missing", F.lit(2 ** min(len(made), 10))).otherwise(F.lit(1))
+        steps = F.sequence(F.lit(0), ahead - 1)
+        todo = missing_positions(landed, limit).select(
+            "entity", F.explode(F.transform(steps, lambda k: F.col("skip") + k * limit)).alias("skip")
+        )
+        if made:
+            todo = todo.join(spark.read.schema(schema).parquet(*made).select("entity", "skip"), ["entity", "skip"], "left_anti")
+        part = f"{staged}/round={len(made)}"
+        # One row a task: requests leave side by side, however few rows there are.
+        tasks = spark.sparkContext.defaultParallelism
+        todo.distinct().repartition(tasks, "entity", "skip").mapInPandas(fetch, schema).write.parquet(part)
+        new = spark.read.schema(schema).parquet(part)
+        made.append(part)
+        if new.isEmpty():
+            return spark.read.schema(schema).parquet(*made)
+        new.write.mode("append").parquet(landing_path)

@@ -188,9 +188,26 @@ def missing_positions(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     return failed.unionByName(missing)
 
 
-def record_codes(pages: DataFrame) -> DataFrame:
-    """(entity, code) of every record of every usable page: one parse of all collections
+def complete_collections(positions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Entities whose collection was read from its first page to its end.
+
+    positions: entity, skip and records (NULL where no fetch was good). A
+    collection is whole when every position up to the last has a good fetch
+    and the last page is short. Keys missing from any other read may still
+    exist, so nothing may be deleted because of them.
+    """
+    per_entity = positions.groupBy("entity").agg(
+        F.count("records").alias("good"),
+        F.max("skip").alias("last_skip"),
+        F.max(F.struct("skip", "records")).alias("last"),
+    )
+    whole = (F.col("good") == F.col("last_skip") / page_size + 1) & (F.col("last.records") < page_size)
+    return per_entity.filter(whole).select("entity")
+
+
+def record_codes(pages: DataFrame, entities: Iterable[str] | None = None) -> DataFrame:
+    """(entity, code) of every record of every usable page: one parse of the collections
     with a one-field schema, as a fresh read of what the API holds."""
     code_only = T.ArrayType(T.StructType([T.StructField("code", T.StringType())]))
-    recs = usable_pages(pages).select("entity", F.explode(F.from_json("body", code_only)).alias("r"))
+    recs = usable_pages(pages, entities).select("entity", F.explode(F.from_json("body", code_only)).alias("r"))
     return recs.select("entity", F.col("r.code").alias("code"))

@@ -10,6 +10,8 @@ and plans those that became complete, using the landed pages as the API read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,59 +19,44 @@ from keysync.plans.entities import ENTITIES
 from keysync.plans.reconcile import reconcile
 from keysync.plans.spec import LOOKUP
 from keysync.session import work_dir
-from keysync.sources.pages import PAGE_SIZE
+from keysync.sources.pages import complete_collections
 from keysync.sources.snapshot import fresh_folder
 from keysync.sources.tables import Catalog
-from keysync.streaming.landing import land_stream, page_stream
-
+from keysync.streaming.landing import complete_parts, land_stream, latest_version, page_stream
 
-def complete_collections(landed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Entities whose landed positions form a whole collection (see module docstring)."""
-    per_entity = landed.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("positions"),
-        F.max("skip").alias("last_skip"),
-        F.max(F.struct("skip", "records")).alias("last"),
-    )
-    whole = (F.col("positions") == F.col("last_skip") / page_size + 1) & (F.col("last.records") < page_size)
-    return per_entity.filter(whole).select("entity")
+PLAN_SCHEMA = "epoch bigint, entity string, key string, status string, action string"
 
 
 def streaming_sync_on_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Code-list plans triggered from the page stream, each only once its collection is complete.
 
     Columns: epoch, entity, key, status, action (one row per key of each
-    entity planned in that micro-batch). The chosen fetches of a version are
-    joined back to the page table to form the API read of the plan.
+    entity planned in that micro-batch); no rows when no collection is
+    complete. The chosen fetches are joined back to the page table to form the
+    API read of the plan.
     """
     folder = fresh_folder(work_dir(spark), "stream-sync")
     catalog = Catalog(spark, base_dir)
     lookups = {e.name: e for e in ENTITIES if e.kind == LOOKUP}
     done: set[str] = set()
 
-    def on_version(session: SparkSession, path: str, epoch_id: int) -> None:
-        landed = session.read.parquet(path)
+    def on_version(session: SparkSession, epoch_id: int) -> None:
+        landed = latest_version(session, f"{folder}/landed")
         ready = [r["entity"] for r in complete_collections(landed).collect() if r["entity"] in lookups]
         todo = [e for e in ready if e not in done]
         if not todo:
             return
         chosen = landed.filter(F.col("entity").isin(*todo)).select("fetch_id")
-        pages = catalog.plm_page.join(chosen, "fetch_id", "left_semi")
-        snapshot = catalog.replaced("plm_page", pages)
+        snapshot = catalog.replaced("plm_page", catalog.plm_page.join(chosen, "fetch_id", "left_semi"))
         for name in todo:
-            target = f"{folder}/plans/entity={name}"
-            if not _written(session, target):
-                plan = reconcile(lookups[name], snapshot).select(F.lit(epoch_id).alias("epoch"), "key", "status", "action")
-                plan.write.mode("errorifexists").parquet(target)
+            plan = reconcile(lookups[name], snapshot)
+            plan.select(F.lit(epoch_id).cast("bigint").alias("epoch"), "entity", "key", "status", "action").write.parquet(
+                f"{folder}/plans/{name}.{uuid.uuid4().hex[:8]}"
+            )
             done.add(name)
 
     stream = page_stream(spark, base_dir, "plm_page.parquet")
     query = land_stream(stream, f"{folder}/landed", f"{folder}/checkpoint", on_version).trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/plans").select("epoch", "entity", "key", "status", "action")
-
-
-def _written(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+    parts = complete_parts(spark, f"{folder}/plans")
+    return spark.read.schema(PLAN_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], PLAN_SCHEMA)

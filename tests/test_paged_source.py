@@ -63,10 +63,9 @@ def test_resume_fetches_only_what_is_missing(spark):
     # The API recovers: page 1000 is whole again and page 2000 exists.
     save(root, "UM", 1000, json.dumps(recs[1000:2000]))
     save(root, "UM", 2000, json.dumps(recs[2000:]))
-    first = resume_ingest(spark, landing, TRANSPORT, root)
-    assert sorted(r["skip"] for r in first.collect()) == [1000]
-    second = resume_ingest(spark, landing, TRANSPORT, root)
-    assert sorted(r["skip"] for r in second.collect()) == [2000]
+    # One call reads to the end; nothing that landed is asked for again.
+    made = {r["skip"]: r["records"] for r in resume_ingest(spark, landing, TRANSPORT, root).collect()}
+    assert {k: n for k, n in made.items() if n} == {1000: 1000, 2000: 100}
     assert resume_ingest(spark, landing, TRANSPORT, root).count() == 0
     all_pages = spark.read.parquet(landing)
     assert page_records(all_pages, "UM").select(F.count("*")).first()[0] == 2100
