@@ -120,7 +120,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", li
     document labelled both ways counts as what most of its labels say, 1 on a
     tie. At most `limit` labelled documents are used, chosen by a hash of the
     doc_id, so one task can fit them whatever the size of the corpus. The
-    features are counted where the texts are; only the weights reach the driver.
+    features are counted where the texts are; only the weights come back.
     """
     marked = (
         labels.where(F.col("doc_id").isNotNull())
