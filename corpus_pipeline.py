@@ -61,7 +61,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 40 words and more that a document with a smaller doc_id has."""
-    return _like(remove_repeated_passages(docs, size=40), docs)
+    # The other columns travel as one, so that none can clash with what the operator adds.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", row), size=40)
+    return _like(cut.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns)), docs)
 
 
 def cover_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
