@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keysync.operators.report import run_metrics as traffic
 from keysync.plans.entities import route_of
 from keysync.session import work_dir
 from keysync.sinks.landing import land_records
+from keysync.sources.paged import finish_read
 from keysync.sources.pages import (
     MATERIAL_RECORD,
     SUPPLIER_RECORD,
@@ -50,6 +54,28 @@ def resume_paged_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing_positions(Catalog(spark, base_dir).plm_page)
 
 
+def finished_read(
+    spark: SparkSession, landing_path: str, ask: Callable[[DataFrame], DataFrame], collections: DataFrame | None = None
+) -> DataFrame:
+    """Restart an API read that broke off, and return the records of the whole read.
+
+    landing_path: the table of pages landed before, to which the new ones are
+    added. ask and collections: see `finish_read`. One row per record: entity,
+    skip, position in its page, code, description, and whether its page was
+    fetched after the restart. Positions that failed again go to a table
+    beside the landed pages, `<landing_path>-failed`.
+    """
+    new = finish_read(spark, landing_path, ask, collections=collections).select("entity", "skip").distinct()
+    pages = spark.read.parquet(landing_path)
+    rejected_pages(pages).write.parquet(f"{landing_path.rstrip('/')}-failed")
+    text = T.StructType().add("code", "string").add("description", "string")
+    records = page_records(pages, None, text).join(new.withColumn("resumed", F.lit(True)), ["entity", "skip"], "left")
+    return records.select(
+        "entity", "skip", (F.col("ordinal") - F.col("skip")).cast("int").alias("position"), "code", "description",
+        F.coalesce("resumed", F.lit(False)).alias("resumed"),
+    )
+
+
 def land_api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The supplier pages landed as typed rows, with unreadable positions quarantined.
 

@@ -108,3 +108,25 @@ def write_json_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     receipts.write.parquet(f"{folder}/receipts")
     return spark.read.parquet(f"{folder}/receipts")
 
+
+def send_material_changes(spark: SparkSession, base_dir: str, transport=None) -> DataFrame:
+    """Send the API every material that a sync creates or updates there, in the material profile.
+
+    transport: where batches go (see `keysync.sinks.batches`), by default files
+    in the work folder. One row per material: code, payload, batch, the reply's
+    status (NULL without one) and whether the API took it. A reply speaks for
+    its whole batch, so all rows of a refused one are also kept in the run's
+    `retry` table, from which they can be batched again.
+    """
+    folder = fresh_folder(work_dir(spark), "send-materials")
+    rows = outbound(MAT, reconcile(MAT, Catalog(spark, base_dir)))
+    outbound_batches(rows, {MAT.name: MAT.kind}).write.parquet(f"{folder}/batches")
+    batches = spark.read.parquet(f"{folder}/batches")
+    send_batches(
+        batches, transport or DirectoryTransport(f"{folder}/api"), spark.sparkContext.defaultParallelism
+    ).write.parquet(f"{folder}/receipts")
+    receipts = spark.read.parquet(f"{folder}/receipts").select("entity", "batch", "status")
+    payloads = batches.select("entity", "batch", F.explode(F.from_json("body", "array<string>")).alias("payload"))
+    sent = payloads.join(receipts, ["entity", "batch"]).withColumn("sent", F.coalesce(F.col("status").between(200, 299), F.lit(False)))
+    sent.filter(~F.col("sent")).select("entity", "payload").write.parquet(f"{folder}/retry")
+    return sent.select(F.get_json_object("payload", "$.code").alias("code"), "payload", "batch", "status", "sent")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keysync.operators.plan import DELETE_LEFT, INSERT_LEFT, UPDATE_BOTH, UPDATE_LEFT, WRITE_ACTIONS
 from keysync.plans.entities import CL, ENTITIES, MAT, MOD, SUP
-from keysync.plans.pipeline import PassResult, plan_all, run_pass
+from keysync.plans.pipeline import PassResult, continued, plan_all, run_pass
 from keysync.plans.pipeline import sync_until_stable as repeat_until_stable
 from keysync.plans.sync import outbound
 from keysync.session import work_dir
@@ -28,9 +28,10 @@ from keysync.sources.tables import Catalog
 def _run(
     spark: SparkSession, base_dir: str, specs, label: str, dry_run: bool = False, state: str | None = None
 ) -> PassResult:
-    catalog = Catalog(spark, base_dir)
     folder = fresh_folder(work_dir(spark), label)
     store = StateStore(spark, state or f"{folder}/state")
+    # The ERP's own tables are read anew for each run; only the ledger lives with the state.
+    catalog = continued(Catalog(spark, base_dir), store, ["ledger"])
     return run_pass(
         catalog,
         specs,
@@ -84,7 +85,7 @@ def sync_entities(spark: SparkSession, base_dir: str, state: str | None = None)
     """Every configured entity from one consistent read, applied in entity order.
 
     state: the folder of a state store that earlier runs wrote and later ones
-    will read; without it, history comes from the saved state in `base_dir`.
+    will read, with the ledger; without it, both come from `base_dir`.
     """
     return _with_applied(_run(spark, base_dir, list(ENTITIES), "sync-all", state=state))
 

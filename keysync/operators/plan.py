@@ -146,3 +146,21 @@ def plan_changes(with_prev: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame
 def detect(planned: DataFrame, action: str) -> DataFrame:
     """Rows of one action: the change set it stands for."""
     return planned.filter(F.col("action") == action)
+
+
+def conflicts(planned: DataFrame) -> DataFrame:
+    """Differing values that both sides changed since the previous run: (key, field, left, right).
+
+    Descriptions are given raw, other fields folded, as they are compared.
+    """
+    values = planned.select("key", F.explode("votes").alias("v")).select("key", "v.*").filter("differs")
+    raw = F.col("field") == "description"
+
+    def changed(side: str) -> Column:
+        before, now = F.col(f"prev_{side}"), F.coalesce(side, F.lit(""))
+        # Saved fields may have more than their ASCII letters in upper case.
+        return F.when(raw, before != now).otherwise(F.upper(before) != F.upper(now))
+
+    return values.filter(changed("left") & changed("right")).select(
+        "key", "field", F.coalesce("left", F.lit("")).alias("left"), F.coalesce("right", F.lit("")).alias("right")
+    )

@@ -11,7 +11,7 @@ committed run as history.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -52,6 +52,14 @@ class PassResult:
         return out
 
 
+@dataclass
+class Day:
+    """When a run takes place, and what people did to tables since the run before: per table, a change of its rows."""
+
+    stamp: dt.datetime
+    edits: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+
+
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
@@ -246,7 +254,7 @@ def run_pass(
     # State, committed last.
     fresh = {s.name: build_snapshot(plans[s.name], run_stamp) for s in compared}
     run_id = store.next_run_id(history_runs)
-    store.commit(next_state(prev, fresh, unsent), run_id)
+    store.commit(next_state(prev, fresh, unsent), run_id, tables=result.tables)
     result.run_id = run_id
     return result
 
@@ -303,6 +311,36 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("part")
 
 
+def continued(catalog: Catalog, store: StateStore, names: Sequence[str] | None = None) -> Catalog:
+    """The catalog with the ERP tables and the ledger, or only those in `names`, as the store's last runs left them."""
+    for name, path in store.tables().items():
+        if names is not None and name not in names:
+            continue
+        catalog = catalog.replaced("tombstone" if name == "ledger" else name, read_version(catalog.spark, path))
+    return catalog
+
+
+def successive_runs(
+    catalog: Catalog, specs: Sequence[EntitySpec], folder: str, store: StateStore, days: Sequence[Day], transport=None
+) -> DataFrame:
+    """One pass per day over one store, each continuing from the state, ledger and ERP tables of the one before.
+
+    Without history, the first only saves a baseline. Returns how many keys had
+    each action per day and entity, with why the entity was withheld, if it was.
+    """
+    counts = []
+    for n, day in enumerate(days, 1):
+        today = continued(catalog, store)
+        for name, change in day.edits.items():
+            today = today.replaced(name, change(today.table(name)))
+        result = run_pass(today, specs, f"{folder}/day={n}", store, day.stamp, transport, store.previous(), today.tombstone)
+        withheld = F.create_map(*(F.lit(x) for pair in result.blocked.items() for x in pair)) if result.blocked else None
+        reason = F.lit(None).cast("string") if withheld is None else F.try_element_at(withheld, F.col("entity"))
+        actions = result.actions().groupBy("entity", "action").agg(F.count(F.lit(1)).alias("keys"))
+        counts.append(actions.select(F.lit(n).alias("day"), "entity", "action", "keys", reason.alias("withheld")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def sync_until_stable(
     catalog: Catalog,
     spec: EntitySpec,

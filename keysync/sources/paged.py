@@ -13,10 +13,9 @@ The transport is injected by name (`transport` option, a class importable on
 executors, built with the `root` option), so tests and offline runs use a
 folder of saved replies and production code plugs in its HTTP client.
 
-`resume_ingest` restarts an interrupted read: it lists the positions still
-missing from the landing table (failed fetches, and the successor of every
-full page), fetches those in `mapInPandas`, appends the new fetches, and goes
-on until every collection has its end; landed rows are never rewritten.
+`resume_ingest` restarts an interrupted read: it asks for every position
+without a good page, appends the replies, and goes on, past failed pages too,
+until every collection has its end; landed rows are never rewritten.
 """
 
 from __future__ import annotations
@@ -24,18 +23,18 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
-import os
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from keysync.sources.pages import PAGE_SIZE, missing_positions
+from keysync.sources.pages import PAGE_SIZE, fetch_log, page_positions
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -52,17 +51,21 @@ LANDING_SCHEMA = T.StructType(
 
 class FolderPages:
     """Replies saved as `<root>/<entity>/<skip>.json`; past the last saved page the
-    reply is an empty array, as a paged API answers beyond the end."""
+    reply is an empty array, as a paged API answers beyond the end.
+
+    root: an absolute path or the URI of a folder that all executors can reach.
+    """
 
     def __init__(self, root: str):
         self.root = root
 
     def get(self, entity: str, skip: int, limit: int) -> tuple[int, str]:
-        path = os.path.join(self.root, entity, f"{skip}.json")
-        if not os.path.exists(path):
+        store, root = fs.FileSystem.from_uri(self.root)
+        path = f"{root}/{entity}/{skip}.json"
+        if store.get_file_info(path).type == fs.FileType.NotFound:
             return 200, "[]"
-        with open(path, encoding="utf-8") as fh:
-            return 200, fh.read()
+        with store.open_input_stream(path) as page:
+            return 200, page.read().decode()
 
 
 def make_transport(name: str, root: str):
@@ -149,18 +152,8 @@ def read_collection(spark: SparkSession, entity: str, transport: str, root: str,
     )
 
 
-def resume_ingest(spark: SparkSession, landing_path: str, transport: str, root: str, limit: int = PAGE_SIZE) -> DataFrame:
-    """Fetch all positions still missing from the landing table, to the end of every collection, and append them.
-
-    A missing position is only known to follow a full page, so each round asks
-    for twice as many pages ahead as the one before, one request per page in
-    as many tasks; pages past the end land as empty arrays. A position that
-    fails is asked once per call. Returns the fetches made in this call (empty
-    once every position has landed). New fetches carry `records` only when the
-    landing table already does, so its files keep one schema.
-    """
-    columns = spark.read.parquet(landing_path).columns
-    schema = T.StructType([f for f in LANDING_SCHEMA.fields if f.name in columns])
+def requests(transport: str, root: str, limit: int, schema: T.StructType) -> Callable[[DataFrame], DataFrame]:
+    """Asks the API for positions (entity, skip), one request each, and gives the replies as landing rows."""
 
     def fetch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = make_transport(transport, root)
@@ -175,23 +168,71 @@ def resume_ingest(spark: SparkSession, landing_path: str, transport: str, root:
             frame["records"] = frame["records"].astype("Int32")
             yield frame[schema.names]
 
+    def ask(positions: DataFrame) -> DataFrame:
+        # One row a task: requests leave side by side, however few rows there are.
+        tasks = positions.sparkSession.sparkContext.defaultParallelism
+        return positions.repartition(tasks, "entity", "skip").mapInPandas(fetch, schema)
+
+    return ask
+
+
+def positions_to_ask(landed: DataFrame, limit: int, ahead: int, collections: DataFrame | None = None) -> DataFrame:
+    """Positions (entity, skip) without a good page, up to the end of each collection.
+
+    A short page ends its collection. Where none was read yet, the end is
+    unknown, and `ahead` positions after the last good page are listed too.
+    collections: (entity) of those to read; by default, those with a landed page.
+    """
+    positions = page_positions(landed)
+    names = (positions if collections is None else collections).select("entity").distinct()
+    last = positions.groupBy("entity").agg(
+        F.max(F.when(F.col("usable"), F.struct("skip", "records"))).alias("good"), F.max("skip").alias("tried")
+    )
+    full = F.coalesce(F.col("good.records") >= limit, F.lit(True))
+    after = F.coalesce(F.col("good.skip"), F.lit(-limit)) + F.when(full, F.lit(ahead * limit)).otherwise(F.lit(0))
+    end = F.greatest(after, F.coalesce("tried", F.lit(0)))
+    wanted = names.join(last, "entity", "left").select("entity", F.explode(F.sequence(F.lit(0).cast("long"), end, F.lit(limit).cast("long"))).alias("skip"))
+    return wanted.join(positions.filter("usable").select("entity", "skip"), ["entity", "skip"], "left_anti")
+
+
+def finish_read(
+    spark: SparkSession,
+    landing_path: str,
+    ask: Callable[[DataFrame], DataFrame],
+    limit: int = PAGE_SIZE,
+    collections: DataFrame | None = None,
+    ahead: int = 8,
+) -> DataFrame:
+    """Fetch every position without a good page, to the end of every collection, and append the replies.
+
+    ask: gives the landing rows of positions (entity, skip), as `requests` does.
+    A failed page may have others behind it, so each round looks past it:
+    `ahead` pages first, then twice as many as the round before. A position is
+    asked once per call, and the call ends with a round that brings no good
+    page. Returns the fetches made in this call; landed rows are never rewritten.
+    """
+    schema = spark.read.parquet(landing_path).schema
     staged = f"{landing_path.rstrip('/')}-resume-{uuid.uuid4().hex}"
     made: list[str] = []
     while True:
         landed = spark.read.schema(schema).parquet(landing_path)
-        ahead = F.when(F.col("reason") == "missing", F.lit(2 ** min(len(made), 10))).otherwise(F.lit(1))
-        steps = F.sequence(F.lit(0), ahead - 1)
-        todo = missing_positions(landed, limit).select(
-            "entity", F.explode(F.transform(steps, lambda k: F.col("skip") + k * limit)).alias("skip")
-        )
+        todo = positions_to_ask(landed, limit, ahead * 2 ** min(len(made), 10), collections)
         if made:
             todo = todo.join(spark.read.schema(schema).parquet(*made).select("entity", "skip"), ["entity", "skip"], "left_anti")
         part = f"{staged}/round={len(made)}"
-        # One row a task: requests leave side by side, however few rows there are.
-        tasks = spark.sparkContext.defaultParallelism
-        todo.distinct().repartition(tasks, "entity", "skip").mapInPandas(fetch, schema).write.parquet(part)
+        ask(todo).select(*schema.names).write.parquet(part)
         new = spark.read.schema(schema).parquet(part)
         made.append(part)
-        if new.isEmpty():
-            return spark.read.schema(schema).parquet(*made)
         new.write.mode("append").parquet(landing_path)
+        if fetch_log(new).filter("records is not null").isEmpty():
+            return spark.read.schema(schema).parquet(*made)
+
+
+def resume_ingest(spark: SparkSession, landing_path: str, transport: str, root: str, limit: int = PAGE_SIZE) -> DataFrame:
+    """`finish_read` with requests through a transport.
+
+    New fetches carry `records` only when the landing table already does, so its files keep one schema.
+    """
+    columns = spark.read.parquet(landing_path).columns
+    schema = T.StructType([f for f in LANDING_SCHEMA.fields if f.name in columns])
+    return finish_read(spark, landing_path, requests(transport, root, limit, schema), limit)

@@ -140,17 +140,17 @@ def spread(used: DataFrame, scan: DataFrame) -> DataFrame:
 
 
 def page_records(
-    pages: DataFrame, entity: str | Sequence[str], schema: T.StructType | None = None
+    pages: DataFrame, entity: str | Sequence[str] | None, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Records of the usable pages of one entity (or of several sharing a record schema),
-    one row each, in read order.
+    """Records of the usable pages of one entity (or of several sharing a record schema; None: of all,
+    with a schema that they share), one row each, in read order.
 
     Columns: entity, skip, fetch_id, ordinal, then the fields of `schema`
     (the entity's declared record schema by default); missing fields are NULL.
     """
-    entities = [entity] if isinstance(entity, str) else list(entity)
+    entities = [entity] if isinstance(entity, str) else list(entity or [])
     schema = schema or record_schema(entities[0])
-    exploded = usable_pages(pages, entities).select(
+    exploded = usable_pages(pages, None if entity is None else entities).select(
         "entity",
         "skip",
         "fetch_id",

@@ -47,6 +47,8 @@ RUN_SCHEMA = T.StructType(
     ]
 )
 
+TABLE_SCHEMA = "run_id long, name string, path string"
+
 COMMITTED = "committed"
 FAILED = "failed"
 
@@ -83,8 +85,9 @@ def previous_state(
 
 
 class StateStore:
-    """Versioned state under one folder: `runs/` (one row per run) and
-    `state/run_id=N/` (that run's rows, partitioned by entity).
+    """Versioned state under one folder: `runs/` (one row per run),
+    `state/run_id=N/` (that run's rows, partitioned by entity) and `tables/`
+    (where a run wrote its versions of the ERP tables and the ledger).
 
     A run writes its rows to a fresh folder first and is marked committed only
     after that write succeeded; readers take the newest committed run, so a
@@ -123,7 +126,18 @@ class StateStore:
     def previous(self, entities: list[str] | None = None) -> DataFrame:
         return previous_state(self.state(), self.runs(), entities)
 
+    def tables(self) -> dict[str, str]:
+        """The folder of the newest committed version of each table that runs wrote."""
+        path = f"{self.path}/tables"
+        if not self._exists(path):
+            return {}
+        versions = self.spark.read.schema(TABLE_SCHEMA).parquet(path)
+        committed = self.runs().filter(F.col("status") == COMMITTED).select("run_id")
+        newest = versions.join(committed, "run_id", "left_semi").groupBy("name").agg(F.max_by("path", "run_id").alias("path"))
+        return {r["name"]: r["path"] for r in newest.collect()}
+
     def next_run_id(self, seed_runs: DataFrame | None = None) -> int:
+        """A run id above all recorded ones that no interrupted commit has used."""
         ids = [self.runs()]
         if seed_runs is not None:
             ids.append(seed_runs.select(*[F.col(c).cast(RUN_SCHEMA[c].dataType) for c in RUN_SCHEMA.names]))
@@ -131,16 +145,20 @@ class StateStore:
         for extra in ids[1:]:
             union = union.unionByName(extra)
         row = union.agg(F.max("run_id").alias("r")).first()
-        return 1 if row["r"] is None else int(row["r"]) + 1
+        run_id = 1 if row["r"] is None else int(row["r"]) + 1
+        while self._exists(f"{self.state_path}/run_id={run_id}"):
+            run_id += 1
+        return run_id
 
     def _record_run(self, run_id: int, started: dt.datetime, mode: str, status: str) -> None:
         finished = dt.datetime.now() if status == COMMITTED else None
         row = self.spark.createDataFrame([(run_id, started, finished, mode, status)], RUN_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.runs_path)
 
-    def commit(self, rows: DataFrame, run_id: int, mode: str = "live") -> DataFrame:
+    def commit(self, rows: DataFrame, run_id: int, mode: str = "live", tables: dict[str, str] | None = None) -> DataFrame:
         """Write `rows` (state columns without run_id) as version `run_id`, then mark it committed.
 
+        tables: the folder of each table version that the run wrote.
         Returns the committed version as read back from storage.
         """
         started = dt.datetime.now()
@@ -149,6 +167,9 @@ class StateStore:
             raise FileExistsError(f"state version {run_id} already exists")
         cols = [c for c in STATE_SCHEMA.names if c != "run_id"]
         rows.select(*cols).write.partitionBy("entity").parquet(target)
+        if tables:
+            versions = [(run_id, name, path) for name, path in tables.items()]
+            self.spark.createDataFrame(versions, TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/tables")
         self._record_run(run_id, started, mode, COMMITTED)
         return self.state().filter(F.col("run_id") == run_id)
 

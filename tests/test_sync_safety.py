@@ -6,19 +6,24 @@ All items, codes and API pages here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from keysync.jobs.payloads import send_material_changes
 from keysync.operators.payload import batch_payloads
+from keysync.operators.plan import VOTE, conflicts
 from keysync.operators.prepare import salted_join
 from keysync.plans.entities import BY_NAME, CL, GE, MAT, MO, MOD, PS, SUP
-from keysync.plans.pipeline import read_version, run_pass
+from keysync.plans.pipeline import Day, continued, read_version, run_pass, successive_runs
 from keysync.plans.reconcile import reconcile
 from keysync.plans.sync import apply_left, outbound, rejected
-from keysync.sources.paged import LANDING_SCHEMA, resume_ingest
+from keysync.session import work_dir
+from keysync.sources.paged import LANDING_SCHEMA, positions_to_ask, resume_ingest
 from keysync.sources.pages import complete_collections, page_positions
 from keysync.sources.snapshot import STATE_SCHEMA, StateStore
 from keysync.sources.tables import Catalog
@@ -208,6 +213,84 @@ def test_resuming_reads_to_the_end(spark, tmp_path):
     assert resume_ingest(spark, path, "keysync.sources.paged:FolderPages", str(tmp_path / "api"), limit=10).count() == 0
 
 
+def test_resuming_reads_past_failed_pages(spark, tmp_path):
+    names = [f"{k}" for k in range(47)]
+    (tmp_path / "api" / "CL").mkdir(parents=True)
+    for skip in range(0, 50, 10):
+        # The cut-off replies of two pages in a row are made up for the test.
+        reply = json.dumps(records(names[skip : skip + 10]))
+        (tmp_path / "api" / "CL" / f"{skip}.json").write_text(reply[:9] if skip in (10, 20) else reply)
+    path = str(tmp_path / "landed")
+    spark.createDataFrame([(1, "CL", 0, 200, DAY, json.dumps(records(names[:10])), 10)], LANDING_SCHEMA).write.parquet(path)
+    resume_ingest(spark, path, "keysync.sources.paged:FolderPages", str(tmp_path / "api"), limit=10)
+    landed = {r["skip"]: r["records"] for r in page_positions(spark.read.parquet(path)).collect()}
+    assert {k: n for k, n in landed.items() if n != 0} == {0: 10, 10: None, 20: None, 30: 10, 40: 7}
+
+
+def test_a_collection_without_any_landed_page_is_read(spark, tmp_path):
+    path = str(tmp_path / "landed")
+    spark.createDataFrame([], LANDING_SCHEMA).write.parquet(path)
+    wanted = positions_to_ask(spark.read.parquet(path), 10, 2, spark.createDataFrame([("CL",)], "entity string"))
+    assert {(r["entity"], r["skip"]) for r in wanted.collect()} == {("CL", 0), ("CL", 10)}
+
+
+def test_runs_continue_from_the_last_ones_tables(spark, sf0001, tmp_path):
+    brands = [f"B{k}" for k in range(30)]
+    catalog = catalog_of(
+        spark, sf0001, codes(*brands), pages(spark, page("CL", 0, records(brands))),
+        tombstone=spark.createDataFrame([], "ledger_id long, entity string, code string, description string, added_at timestamp_ntz"),
+    )
+    days = [
+        Day(DAY),
+        Day(DAY, {"plm_page": lambda _: pages(spark, page("CL", 0, records([*brands[1:], "NEW"])))}),
+        Day(DAY, {"erp_lookup": lambda t: t.filter("code <> 'B5'"), "plm_page": lambda _: pages(spark, page("CL", 0, records([*brands[1:], "NEW"])))}),
+    ]
+    store = StateStore(spark, str(tmp_path / "state"))
+    counts = successive_runs(catalog, [CL], str(tmp_path / "runs"), store, days).collect()
+    assert {(r["day"], r["action"], r["keys"]) for r in counts} == {
+        (1, "none", 30), (2, "none", 29), (2, "delete_left", 1), (2, "insert_left", 1), (3, "none", 29), (3, "tombstone", 1),
+    }
+    left = continued(catalog, store)
+    assert {r["code"] for r in left.erp_lookup.filter("table_name = 'Brand'").collect()} == {*brands[1:], "NEW"} - {"B5"}
+    assert [r["code"] for r in left.tombstone.collect()] == ["B5"]
+
+
+def test_an_interrupted_commit_does_not_block_the_next(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path / "state"))
+    rows = spark.createDataFrame(seen("CL", ["A"]), STATE_SCHEMA)
+    # A run that wrote its state but ended before it was recorded.
+    rows.drop("run_id").write.partitionBy("entity").parquet(f"{store.state_path}/run_id=1")
+    assert store.previous().isEmpty() and store.tables() == {}
+    store.commit(rows, store.next_run_id())
+    assert [r["run_id"] for r in store.previous().collect()] == [2]
+
+
+def test_values_that_both_sides_changed(spark):
+    # field, value before and now on each side, whether the sides differ now
+    values = [
+        ("description", "old", "old", "left", None, True, "left"),
+        ("description2", "ß", "OLD", "SS", "NEW", True, "right"),
+        ("uom", "A", None, "B", "C", True, "left"),
+        ("brand", "A", "A", "B", "B", False, None),
+        ("code2", "A", "A", "B", "C", True, "left"),
+    ]
+    planned = spark.createDataFrame([("a1", values), ("a2", None)], T.StructType().add("key", "string").add("votes", T.ArrayType(VOTE)))
+    assert sorted(map(tuple, conflicts(planned).collect())) == [("a1", "code2", "B", "C"), ("a1", "description", "left", "")]
+
+
+def test_refused_materials_are_kept_for_retry(spark, sf0001, tmp_path):
+    class Refusing:
+        """A transport whose API answers every batch with an error."""
+
+        def send(self, entity: str, batch: str, method: str, body: str) -> int:
+            return 500
+
+    sent = send_material_changes(spark, sf0001, Refusing())
+    assert not sent.isEmpty() and sent.filter("sent").isEmpty()
+    kept = glob.glob(f"{work_dir(spark)}/send-materials-*/retry")
+    assert spark.read.parquet(max(kept, key=os.path.getmtime)).count() == sent.count()
+
+
 def test_half_written_parts_are_passed_over(spark, tmp_path):
     out = str(tmp_path / "landed")
     rows = lambda fetch: spark.createDataFrame([("CL", 0, fetch, DAY, 5)], "entity string, skip long, fetch_id long, fetched_at timestamp_ntz, records int")
