@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,11 +101,8 @@ def write_json_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = Catalog(spark, base_dir)
     folder = fresh_folder(work_dir(spark), "send")
     plans = plan_all(catalog, ENTITIES, f"{folder}/plan")
-    rows = None
-    for spec in ENTITIES:
-        part = outbound(spec, plans[spec.name])
-        rows = part if rows is None else rows.unionByName(part)
-    batches = outbound_batches(rows, {e.name: e.kind for e in ENTITIES})
+    reduce(DataFrame.unionByName, [outbound(s, plans[s.name]) for s in ENTITIES]).write.parquet(f"{folder}/outbound")
+    batches = outbound_batches(spark.read.parquet(f"{folder}/outbound"), {e.name: e.kind for e in ENTITIES})
     receipts = send_batches(batches, DirectoryTransport(f"{folder}/api"))
     receipts.write.parquet(f"{folder}/receipts")
     return spark.read.parquet(f"{folder}/receipts")

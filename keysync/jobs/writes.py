@@ -16,7 +16,7 @@ from keysync.operators.apply import (
 )
 from keysync.operators.plan import DELETE_LEFT, INSERT_LEFT, UPDATE_LEFT
 from keysync.plans.entities import BRAND, CL, MAT, MATERIAL_CATEGORIES, UM, UNIT_OF_MEASURE, lookup_rows
-from keysync.plans.reconcile import reconcile, right_records, right_side
+from keysync.plans.reconcile import reconcile, reconcile_keys, right_records, right_side
 from keysync.sources.tables import Catalog
 
 LOOKUP_COLUMNS = ("table_name", "code", "description", "parent_code", "ext_code", "enabled", "modified_at")
@@ -78,7 +78,7 @@ def apply_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ERP item table without the materials deleted in the API since the last run."""
     catalog = Catalog(spark, base_dir)
-    planned = reconcile(MAT, catalog)
+    planned = reconcile_keys(MAT, catalog)
     deleted = planned.filter(F.col("action") == DELETE_LEFT).select("key")
     items = catalog.erp_item.select("read_seq", "item_no", "item_category")
     kept = delete_rows(items, deleted, normalize_key(F.col("item_no")), F.col("item_category").isin(*MATERIAL_CATEGORIES))

@@ -24,16 +24,16 @@ RIGHT_ONLY = "right_only"
 STATUSES = (MATCH, MISMATCH, LEFT_ONLY, RIGHT_ONLY)
 
 
-def align_sides(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Full outer join on `key`: one row per key found on either side.
+def align_sides(left: DataFrame, right: DataFrame, on: Sequence[str] = ("key",)) -> DataFrame:
+    """Full outer join on `on`: one row per key found on either side.
 
     Each side's columns are packed into a struct (`l`, `r`), NULL when that
     side lacks the key; `in_left` and `in_right` are never NULL.
     """
-    l = left.select("key", F.struct(*[c for c in left.columns if c != "key"]).alias("l"))
-    r = right.select("key", F.struct(*[c for c in right.columns if c != "key"]).alias("r"))
-    return l.join(r, "key", "full").select(
-        "key",
+    l = left.select(*on, F.struct(*[c for c in left.columns if c not in on]).alias("l"))
+    r = right.select(*on, F.struct(*[c for c in right.columns if c not in on]).alias("r"))
+    return l.join(r, list(on), "full").select(
+        *on,
         F.col("l").isNotNull().alias("in_left"),
         F.col("r").isNotNull().alias("in_right"),
         "l",

@@ -55,14 +55,14 @@ VOTE = T.StructType(
 )
 
 
-def attach_previous(compared: DataFrame, prev: DataFrame) -> DataFrame:
+def attach_previous(compared: DataFrame, prev: DataFrame, on: Sequence[str] = ("key",)) -> DataFrame:
     """Put the previous run's entry beside each key (`p`, NULL when unseen), with `seen` and `paired`.
 
-    `prev` must be one row per key (one entity); it is joined on `key`, which
-    the comparison is already partitioned by.
+    `prev` must have one row per value of `on`, which the comparison is already
+    partitioned by.
     """
-    p = prev.select("key", F.struct("description_left", "description_right", "fields").alias("p"))
-    out = compared.join(p, "key", "left")
+    p = prev.select(*on, F.struct("description_left", "description_right", "fields").alias("p"))
+    out = compared.join(p, list(on), "left")
     seen = F.col("p").isNotNull()
     paired = seen & is_filled(F.col("p.description_left")) & is_filled(F.col("p.description_right"))
     return out.withColumns({"seen": seen, "paired": paired})

@@ -16,15 +16,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keysync.operators.plan import DELETE_LEFT, WRITE_ACTIONS
 from keysync.operators.prepare import keyed, last_per_key
 from keysync.operators.state import build_snapshot, extend_ledger, prune_tombstones, tombstone_entries
-from keysync.plans.reconcile import reconcile, right_records
+from keysync.plans.reconcile import reconcile, reconcile_together, right_records
 from keysync.plans.spec import ASSET, LOOKUP, EntitySpec
-from keysync.plans.sync import apply_left, apply_right, outbound, outbound_batches, rejected
+from keysync.plans.sync import apply_left, apply_right, inserted_codes, outbound, outbound_batches, rejected
 from keysync.sinks.batches import send_batches
 from keysync.sources.pages import LOOKUP_RECORD, complete_collections, page_positions, page_records, record_codes
 from keysync.sources.snapshot import COMMITTED, STATE_SCHEMA, StateStore, previous_state
@@ -65,33 +65,33 @@ def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def land_code_lists(catalog: Catalog, specs: Sequence[EntitySpec], folder: str) -> dict[str, DataFrame]:
-    """Parse the pages of every code-list collection in one job (they share a record schema)
-    and store the records once; returns each entity's records with their match key."""
-    lists = sorted({s.collection for s in specs if s.kind == LOOKUP})
-    if not lists:
-        return {}
-    recs = keyed(page_records(catalog.plm_page, lists, LOOKUP_RECORD).drop("skip", "fetch_id"))
-    recs.write.partitionBy("entity").parquet(f"{folder}/api-records")
-    stored = catalog.spark.read.parquet(f"{folder}/api-records")
-    out = {}
-    for s in specs:
-        if s.kind == LOOKUP:
-            out[s.name] = stored.filter(F.col("entity") == F.lit(s.collection)).drop("entity")
-    return out
+def land_code_lists(catalog: Catalog, specs: Sequence[EntitySpec], folder: str) -> DataFrame:
+    """Parse the pages of all these code lists in one job (they share a record schema) and
+    store the records once, with their entity and match key."""
+    recs = page_records(catalog.plm_page, sorted({s.collection for s in specs}), LOOKUP_RECORD)
+    return _stored(catalog.spark, keyed(recs.drop("skip", "fetch_id")), f"{folder}/api-records")
+
 
+def observed_counts(planned: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """Count each entity's keys, left keys, deletes and writes, as `<entity>.<count>`, while its plan is written."""
+    counts = {
+        "keys": F.lit(True),
+        "left_keys": F.col("in_left"),
+        "deletes": F.col("action") == DELETE_LEFT,
+        "writes": F.col("action").isin(*WRITE_ACTIONS),
+    }
+    obs = Observation(f"plan-{names[0]}")
+    of = {n: F.col("entity") == F.lit(n) for n in names}
+    return planned.observe(obs, *(F.count_if(of[n] & c).alias(f"{n}.{what}") for n in names for what, c in counts.items())), obs
 
-def plan_metrics(planned: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach an observation that counts keys, left keys, deletes and writes as the plan is written."""
-    obs = Observation(f"plan-{name}")
-    observed = planned.observe(
-        obs,
-        F.count(F.lit(1)).alias("keys"),
-        F.sum(F.when(F.col("in_left"), 1).otherwise(0)).alias("left_keys"),
-        F.sum(F.when(F.col("action") == DELETE_LEFT, 1).otherwise(0)).alias("deletes"),
-        F.sum(F.when(F.col("action").isin(*WRITE_ACTIONS), 1).otherwise(0)).alias("writes"),
-    )
-    return observed, obs
+
+def planned_alike(specs: Sequence[EntitySpec]) -> list[list[EntitySpec]]:
+    """Code lists that order and compare their rows alike, together; every other entity alone."""
+    groups: dict[tuple, list[EntitySpec]] = {}
+    for s in specs:
+        alike = s.kind == LOOKUP and s.collection == s.name
+        groups.setdefault((s.left_order, s.fields) if alike else (s.name,), []).append(s)
+    return list(groups.values())
 
 
 def plan_all(
@@ -101,35 +101,48 @@ def plan_all(
     prev: DataFrame | None = None,
     rights: dict[str, DataFrame] | None = None,
     metrics: dict[str, dict] | None = None,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> dict[str, DataFrame]:
-    """Plan every entity from the same read and store each plan under `folder/plan/<entity>`.
+    """Plan every entity from the same read and store the plans under `folder/plan`.
 
-    History is read once for all entities, and the code-list pages are parsed
-    once for all lists, then shared by the per-entity plans. When `metrics` is
-    given it receives each entity's counts, observed while the plan is written.
+    History is read once for all entities. The code-list pages are parsed once
+    for all lists, and lists that are compared alike are planned in one job.
+    When `metrics` is given it receives each entity's counts, observed while
+    the plan is written.
     """
     spark = catalog.spark
     if prev is None:
         prev = _stored(spark, previous_state(catalog.sync_state, catalog.sync_run, [s.name for s in specs]),
                        f"{folder}/history")
-    given = dict(rights or {})
-    landed = land_code_lists(catalog, [s for s in specs if s.name not in given], folder)
-
-    def plan_one(spec: EntitySpec) -> tuple[DataFrame, dict]:
-        records = given.get(spec.name, landed.get(spec.name))
-        right = None if records is None else last_per_key(records, "key", ["ordinal"])
-        planned, obs = plan_metrics(reconcile(spec, catalog, prev=prev, right=right), spec.name)
-        stored = _stored(spark, planned, f"{folder}/plan/{spec.name}")
-        return stored, {k: int(v or 0) for k, v in obs.get.items()}
-
-    # Entities are independent here, so their (often small) jobs run side by side.
+    given = rights or {}
+    lists = [s for s in specs if s.kind == LOOKUP and s.name not in given]
+    landed = land_code_lists(catalog, lists, folder) if lists else None
+
+    def plan_group(group: list[EntitySpec]) -> dict[str, tuple[DataFrame, dict]]:
+        names = [s.name for s in group]
+        if len(group) > 1:
+            planned = reconcile_together(group, catalog, prev, landed.filter(F.col("entity").isin(*names)))
+        else:
+            (spec,) = group
+            records = given.get(spec.name)
+            if records is None and spec.kind == LOOKUP:
+                records = landed.filter(F.col("entity") == F.lit(spec.collection)).drop("entity")
+            right = None if records is None else last_per_key(records, "key", ["ordinal"])
+            planned = reconcile(spec, catalog, prev=prev, right=right)
+        planned, obs = observed_counts(planned, names)
+        stored = _stored(spark, planned, f"{folder}/plan/{names[0]}")
+        counts = {n: {k.split(".")[1]: v for k, v in obs.get.items() if k.startswith(f"{n}.")} for n in names}
+        return {n: (stored.filter(F.col("entity") == F.lit(n)) if len(group) > 1 else stored, counts[n]) for n in names}
+
+    # Groups are independent here, so their (often small) jobs run side by side.
+    groups = planned_alike(lists) + [[s] for s in specs if s not in lists]
+    done: dict[str, tuple[DataFrame, dict]] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        done = dict(zip([s.name for s in specs], pool.map(plan_one, specs)))
-    plans = {name: out[0] for name, out in done.items()}
+        for out in pool.map(plan_group, groups):
+            done |= out
     if metrics is not None:
-        metrics.update({name: out[1] for name, out in done.items()})
-    return plans
+        metrics.update({s.name: done[s.name][1] for s in specs})
+    return {s.name: done[s.name][0] for s in specs}
 
 
 def delete_share(metrics: dict) -> tuple[int, float]:
@@ -230,8 +243,10 @@ def run_pass(
     # API side: a POST per code-list batch, a PUT per asset batch.
     unsent = None
     if applied:
-        rows = reduce(DataFrame.unionByName, [outbound(s, plans[s.name]) for s in applied])
-        reduce(DataFrame.unionByName, [rejected(s, plans[s.name]) for s in applied]).write.parquet(f"{folder}/rejects")
+        rows = _stored(spark, reduce(DataFrame.unionByName, [outbound(s, plans[s.name]) for s in applied]), f"{folder}/outbound")
+        for s in applied:
+            if s.kind == ASSET:  # code lists are sent as they are
+                rejected(s, plans[s.name]).write.mode("append").parquet(f"{folder}/rejects")
         batches = outbound_batches(rows, {s.name: s.kind for s in specs})
         if transport is None:
             batches.write.parquet(f"{folder}/outbox")
@@ -269,7 +284,7 @@ def write_versions(
     specs: Sequence[EntitySpec],
     plans: dict[str, DataFrame],
     folder: str,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> dict[str, str]:
     """Write the next version of every target table of `specs`; returns its folder per table.
 
@@ -283,27 +298,32 @@ def write_versions(
     by_target: dict[str, dict[str, list[EntitySpec]]] = {}
     for spec in specs:
         by_target.setdefault(spec.target, {}).setdefault(scope_group(spec), []).append(spec)
-    jobs = []
-    out = {}
-    for target, groups in by_target.items():
+
+    def write_part(target: str, rows: Column, members: list[EntitySpec], path: str) -> None:
         table = catalog.table(target)
-        path = f"{folder}/{target}"
+        current = table.filter(rows)
+        for spec in members:
+            # An asset's number is unique over its whole table, a code only within its list.
+            taken = None
+            if spec.kind == ASSET:
+                taken = table
+                for other in specs[: specs.index(spec)]:
+                    if other.target == target and other not in members:
+                        taken = taken.unionByName(inserted_codes(other, plans[other.name]), allowMissingColumns=True)
+            current = apply_left(spec, plans[spec.name], current, taken)
+        current.write.parquet(path)
+
+    parts = []
+    for target, groups in by_target.items():
         covered = F.lit(False)
         for n, members in enumerate(groups.values()):
-            in_group = F.lit(False)
-            for spec in members:
-                in_group = in_group | F.coalesce(spec.scope_of_target(), F.lit(False))
+            in_group = reduce(Column.__or__, [F.coalesce(spec.scope_of_target(), F.lit(False)) for spec in members])
             covered = covered | in_group
-            current = table.filter(in_group)
-            for spec in members:
-                # An asset's number is unique over its whole table, a code only within its list.
-                current = apply_left(spec, plans[spec.name], current, table if spec.kind == ASSET else None)
-            jobs.append((current, f"{path}/part={n:02d}"))
-        jobs.append((table.filter(~covered), f"{path}/part=rest"))
-        out[target] = path
+            parts.append((target, in_group, members, f"{folder}/{target}/part={n:02d}"))
+        parts.append((target, ~covered, [], f"{folder}/{target}/part=rest"))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(lambda job: job[0].write.parquet(job[1]), jobs))
-    return out
+        list(pool.map(lambda part: write_part(*part), parts))
+    return {target: f"{folder}/{target}" for target in by_target}
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:

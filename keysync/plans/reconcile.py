@@ -11,6 +11,10 @@ key; the joins reuse that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +38,11 @@ def left_side(spec: EntitySpec, catalog: Catalog, rows: DataFrame | None = None)
     Only the compared columns, the ordering columns and the native key struct
     are kept, so the shuffle that makes keys unique carries no unused text.
     """
+    return last_per_key(left_rows(spec, catalog, rows), "key", list(spec.left_order))
+
+
+def left_rows(spec: EntitySpec, catalog: Catalog, rows: DataFrame | None = None) -> DataFrame:
+    """The entity's left rows with their key, and only the columns that a plan needs."""
     rows = spec.left(catalog) if rows is None else rows
     problems = spec.validate(rows.columns)
     if problems:
@@ -41,7 +50,7 @@ def left_side(spec: EntitySpec, catalog: Catalog, rows: DataFrame | None = None)
     keep = compared_columns(spec) + [c for c in spec.sent if c not in compared_columns(spec)] + [c for c in spec.left_order if c not in ("code", "description")]
     if "native" in rows.columns:
         keep.append("native")
-    return last_per_key(keyed(rows.select(*keep)), "key", list(spec.left_order))
+    return keyed(rows.select(*keep))
 
 
 def right_records(spec: EntitySpec, catalog: Catalog) -> DataFrame:
@@ -104,3 +113,25 @@ def reconcile(
     compared = comparison(spec, catalog, left, right, keep_blank)
     with_prev = attach_previous(compared, previous(spec, catalog, prev))
     return plan_changes(with_prev, spec.fields)
+
+
+def reconcile_keys(spec: EntitySpec, catalog: Catalog, keep_blank: bool = False) -> DataFrame:
+    """The plan without the compared fields: enough for inserts, deletes and tombstones, which don't depend on them."""
+    return reconcile(replace(spec, fields=()), catalog, keep_blank=keep_blank)
+
+
+def reconcile_together(specs: Sequence[EntitySpec], catalog: Catalog, prev: DataFrame, records: DataFrame) -> DataFrame:
+    """The plans of entities that order and compare their rows alike, in one table keyed by (entity, key).
+
+    records: the API records of all of them, with their entity and key. Each
+    entity's rows are the same as `reconcile` gives for it alone.
+    """
+    on = ["entity", "key"]
+    names = [s.name for s in specs]
+    left = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        [left_rows(s, catalog).withColumn("entity", F.lit(s.name)) for s in specs],
+    )
+    aligned = align_sides(last_per_key(left, on, list(specs[0].left_order)), last_per_key(records, on, ["ordinal"]), on)
+    compared = drop_blank_left_only(compare(aligned, specs[0].fields))
+    return plan_changes(attach_previous(compared, prev.filter(F.col("entity").isin(*names)), on), specs[0].fields)

@@ -122,6 +122,12 @@ def apply_left(spec: EntitySpec, planned: DataFrame, target: DataFrame, taken: D
     return changed.unionByName(target.filter(~scoped)).unionByName(fresh.select(*target.columns))
 
 
+def inserted_codes(spec: EntitySpec, planned: DataFrame) -> DataFrame:
+    """The ERP codes of the rows that the plan inserts there."""
+    rows = planned.filter(F.col("action") == INSERT_LEFT)
+    return rows.select(spec.to_native_code(F.col("r.code")).alias(_code_column(spec)))
+
+
 def _code_column(spec: EntitySpec) -> str:
     return {"erp_item": "item_no", "erp_vendor": "vendor_no", "erp_model": "model_no"}.get(spec.target or "", "code")
 

@@ -19,7 +19,7 @@ from keysync.operators.payload import batch_payloads
 from keysync.operators.plan import VOTE, conflicts
 from keysync.operators.prepare import salted_join
 from keysync.plans.entities import BY_NAME, CL, GE, MAT, MO, MOD, PS, SUP
-from keysync.plans.pipeline import Day, continued, read_version, run_pass, successive_runs
+from keysync.plans.pipeline import Day, continued, plan_all, planned_alike, read_version, run_pass, successive_runs, write_versions
 from keysync.plans.reconcile import reconcile
 from keysync.plans.sync import apply_left, outbound, rejected
 from keysync.session import work_dir
@@ -181,6 +181,33 @@ def test_model_sync_writes_what_the_columns_can_hold(spark, sf0001):
     assert after["P1"]["ext_item_id"] is None and after["A1"]["item_category"] == "HW"
 
 
+def test_a_new_number_goes_to_one_entity_only(spark, sf0001, tmp_path):
+    erp = items(spark, sf0001, ITEM, ITEM | {"item_no": "P1", "item_category": "PF", "read_seq": 2})
+    known = [{"code": c, "description": "steel bolt", "category": "HW"} for c in ("A1", "P1")]
+    new = {"code": "N1", "description": "new", "category": "HW"}
+    api = pages(spark, page("MAT", 0, [known[0], new]), page("MOD", 0, [known[1], new | {"category": "PF"}]))
+    catalog = catalog_of(spark, sf0001, codes("x"), api, erp_item=erp)
+    plans = {s.name: reconcile(s, catalog, prev=spark.createDataFrame([], STATE_SCHEMA)) for s in (MAT, MOD)}
+    assert all(p.filter("action = 'insert_left'").count() == 1 for p in plans.values())
+    path = write_versions(catalog, [MAT, MOD], plans, str(tmp_path / "erp"))["erp_item"]
+    rows = read_version(spark, path).filter("item_no = 'N1'").collect()
+    assert [r["item_category"] for r in rows] == ["HW"]
+
+
+def test_code_lists_planned_together_are_planned_as_alone(spark, sf001, tmp_path):
+    catalog = Catalog(spark, sf001)
+    specs = [s for s in BY_NAME.values() if s.kind == "lookup"]
+    assert max(map(len, planned_alike(specs))) > 10
+    counts: dict[str, dict] = {}
+    plans = plan_all(catalog, specs, str(tmp_path / "all"), metrics=counts)
+    for spec in (MO, PS, GE, BY_NAME["TM"], BY_NAME["NM"]):
+        columns = ["entity", "key", "status", "action", "reason", "fields", "votes", "l.description", "r.code"]
+        alone = reconcile(spec, catalog).select(*columns).collect()
+        assert diff(plans[spec.name].select(*columns).collect(), alone) == ""
+        assert counts[spec.name]["keys"] == len(alone)
+        assert counts[spec.name]["left_keys"] == sum(r["status"] != "right_only" for r in alone)
+
+
 def test_product_groups_lose_only_the_prefix_of_their_category(spark, sf0001):
     groups = [("Product Group", "10", "ten", "PF", None, 1, DAY)]
     api = pages(spark, page("PS", 0, [{"code": c, "description": c, "attrc01": cat} for c, cat in (("11", "PF"), ("105", "KP"), ("306", "SL_K"))]))
