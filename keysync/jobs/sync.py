@@ -21,6 +21,7 @@ from keysync.plans.pipeline import sync_until_stable as repeat_until_stable
 from keysync.plans.sync import outbound
 from keysync.session import work_dir
 from keysync.sinks.batches import DirectoryTransport
+from keysync.sources.pages import missing_positions
 from keysync.sources.snapshot import StateStore, fresh_folder
 from keysync.sources.tables import Catalog
 
@@ -96,6 +97,29 @@ def sync_entities_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return planned.groupBy("entity", "action", "applied").agg(F.count(F.lit(1)).alias("keys"))
 
 
+def withheld_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The entities that a full sync withholds, with what an operator has to mend before they sync again.
+
+    Columns: entity, reason, pages_to_read (API pages that failed or never
+    landed), left_keys (keys in the ERP), deletes and writes (of the withheld plan).
+    """
+    result = _run(spark, base_dir, list(ENTITIES), "withheld")
+    counts = ("left_keys", "deletes", "writes")
+    rows = [
+        (s.name, s.collection, result.blocked[s.name], *(result.metrics[s.name][c] for c in counts))
+        for s in ENTITIES if s.name in result.blocked
+    ]
+    withheld = spark.createDataFrame(
+        rows, "entity string, collection string, reason string, left_keys long, deletes long, writes long"
+    )
+    gaps = missing_positions(Catalog(spark, base_dir).plm_page).groupBy(F.col("entity").alias("collection")).agg(
+        F.count("*").alias("pages_to_read")
+    )
+    return withheld.join(gaps, "collection", "left").select(
+        "entity", "reason", F.coalesce("pages_to_read", F.lit(0)).alias("pages_to_read"), *counts
+    )
+
+
 def dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The complete plan for all entities; nothing is written to either side and no state is committed."""
     return _run(spark, base_dir, list(ENTITIES), "dry-run", dry_run=True).actions()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keysync.functions import normalize_key
 from keysync.jobs import decide, pages, payloads, shaping, state, sync
 from keysync.plans.entities import BY_NAME, MAT, SUP, material_items
+from keysync.plans.pipeline import collections_read
 from keysync.plans.reconcile import left_side, reconcile, right_records
 from keysync.sources.tables import Catalog
 from keysync.streaming import snapshots
@@ -68,6 +69,17 @@ def test_material_sync_is_withheld_when_a_page_failed(spark, sf001):
     assert applied == {guard["allowed"]}
 
 
+def test_withheld_entities_say_what_to_mend(spark, sf001):
+    withheld = {r["entity"]: r for r in sync.withheld_entities(spark, sf001).collect()}
+    pages_read = collections_read(Catalog(spark, sf001).plm_page)
+    assert {e for e in BY_NAME if BY_NAME[e].collection not in pages_read} <= set(withheld)
+    for name, r in withheld.items():
+        if name in pages_read:
+            assert r["pages_to_read"] == 0 and r["deletes"] > BY_NAME[name].max_delete_share * r["left_keys"]
+        else:
+            assert "pages" in r["reason"]
+
+
 def test_landing_quarantines_unreadable_pages(spark, sf001):
     landed = pages.land_api_pages(spark, sf001)
     assert landed.count() == right_records(SUP, Catalog(spark, sf001)).count()
