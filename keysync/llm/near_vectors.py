@@ -5,7 +5,8 @@ sixteenth of the nodes of the one below, and links each node to near ones in
 different directions. A search walks down the layers and keeps a beam of the
 best nodes so far. All vectors search every shard, many at a time. The beam
 widens until a sample of searches, held against a full scan, finds nearly every
-link; searches whose beam is all links go on until it isn't, or by a scan.
+link; a shard where the widest beam misses too many is scanned. Searches whose
+beam is all links go on until it isn't, or by a scan.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ SHARD, TOGETHER = 32_768, 65_536
 LINKS, THINNER = 16, 16
 #: Beam when building and at first when searching, and the widest before a search becomes a scan.
 BUILD_BEAM, FIRST_BEAM, WIDEST_BEAM = 48, 32, 512
-#: Searches checked against a scan, and the share of their links that must be found.
-AUDITED, RECALL = 128, 0.99
+#: Vectors with links whose searches are checked against a scan, the most vectors scanned to
+#: find them, and the share of its links that a search must find on average.
+AUDITED, SCANNED, RECALL = 128, 1024, 0.99
 #: Searches that go on side by side.
 SIDE_BY_SIDE = 512
 
@@ -179,12 +181,31 @@ class Shard:
         self.ids, self.exact, self.least = ids, points, least
         self.graph = Graph(points.astype(np.float32))
         self.beam = FIRST_BEAM
-        # Audit with a sample of the shard's own vectors.
-        sample = np.random.default_rng(5).permutation(len(ids))[:AUDITED]
-        truth = sum(len(found) for found in self._scan(points[sample]))
-        while self.beam < WIDEST_BEAM and sum(len(f) for f in self._links(points[sample])) < RECALL * truth:
+        truth = self._sample()
+        # A beam beyond the widest stands for a scan.
+        while self.beam <= WIDEST_BEAM and self._recall(truth) < RECALL:
             self.beam *= 2
 
+    def _sample(self) -> dict[int, np.ndarray]:
+        """Some of the shard's vectors that have links here, with all of these but the one with itself."""
+        truth: dict[int, np.ndarray] = {}
+        order = np.random.default_rng(5).permutation(len(self.ids))[:SCANNED]
+        for low in range(0, len(order), AUDITED):
+            rows = order[low : low + AUDITED]
+            for row, hits in zip(rows.tolist(), self._scan(self.exact[rows])):
+                hits = hits[hits != row]
+                if len(hits) and len(truth) < AUDITED:
+                    truth[row] = hits
+            if len(truth) == AUDITED:
+                break
+        return truth
+
+    def _recall(self, truth: dict[int, np.ndarray]) -> float:
+        """The share of its links that a search finds, averaged over vectors, so that a large group counts no more than its members."""
+        found = self._links(self.exact[list(truth)])
+        shares = [np.isin(hits, own).mean() for hits, own in zip(truth.values(), found)]
+        return float(np.mean(shares)) if shares else 1.0
+
     def _scan(self, queries: np.ndarray) -> list[np.ndarray]:
         return [np.flatnonzero(row >= self.least) for row in queries @ self.exact.T]
 

@@ -92,6 +92,22 @@ def test_graph_search_finds_the_nearest():
     assert (found[:, 0] == np.arange(300)).mean() > 0.95
 
 
+def test_links_of_small_groups_beside_many_copies(monkeypatch):
+    draw = np.random.default_rng(3)
+    copies, pairs = np.repeat(draw.normal(size=(1, 16)), 400, axis=0), np.repeat(draw.normal(size=(100, 16)), 2, axis=0)
+    points = np.concatenate([copies, pairs])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+
+    def stays_among_copies(self, queries, width):
+        score = queries @ self.points[:400].T
+        return np.tile(np.arange(width) % 400, (len(queries), 1)), score[:, np.arange(width) % 400]
+
+    monkeypatch.setattr(near.Graph, "search", stays_among_copies)
+    shard = near.Shard(np.arange(len(points)), points, 0.95)
+    found = [set(hits.tolist()) for hits in shard.links(points[400:])]
+    assert all({400 + k, 400 + (k ^ 1)} <= hits for k, hits in enumerate(found))
+
+
 def test_components_of_long_chains(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 103), (103, 101), (7, 7), (100, 103)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
