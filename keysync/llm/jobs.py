@@ -14,6 +14,7 @@ from keysync.llm.personal_data import KINDS, personal_data, train_detector
 from keysync.llm.placement import place
 from keysync.llm.quality import quality_score, train_quality
 from keysync.llm.repeated_passages import remove_repeated_passages
+from keysync.llm.store import stored
 from keysync.llm.tokens import decoder, encoder
 from keysync.llm.top_k import top_k
 
@@ -94,12 +95,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 8,192 bytes, as a byte-level model reads them.
+    """All documents packed into sequences of 8,192 tokens, each document with a separator.
 
     Documents with the same text but for case and white space never share a sequence.
+    The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
+    ids = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))("text")
+    tokens = F.octet_length(ids) / 4
     text = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
-    return pack_documents(_table(spark, folder, "documents"), F.octet_length("text"), 8_192, F.col("source"), text)
+    sized = stored(
+        _table(spark, folder, "documents").select(
+            "doc_id", "source", F.when(tokens > 0, tokens + 1).alias("n_tokens"), F.xxhash64(text).alias("same_text")
+        )
+    )
+    return pack_documents(sized, F.col("n_tokens"), 8_192, F.col("source"), F.col("same_text"))
 
 
 def placed_documents(spark: SparkSession, folder: str) -> DataFrame:
