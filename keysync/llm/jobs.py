@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keysync.llm.near_duplicates import near_duplicates
+from keysync.llm.near_duplicates import duplicate_groups, near_duplicates
 from keysync.llm.near_vectors import near_vectors
 from keysync.llm.packing import pack_documents
 from keysync.llm.personal_data import KINDS, personal_data, train_detector
@@ -97,18 +97,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 8,192 tokens, each document with a separator.
 
-    Documents with the same text but for case and white space never share a sequence.
+    Documents of one group of near-duplicates, which share 80 % of their five-word shingles whatever their case and
+    white space, never share a sequence.
     The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     ids = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))("text")
     tokens = F.octet_length(ids) / 4
+    docs = _table(spark, folder, "documents")
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), "text_key")
     text = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
-    sized = stored(
-        _table(spark, folder, "documents").select(
-            "doc_id", "source", F.when(tokens > 0, tokens + 1).alias("n_tokens"), F.xxhash64(text).alias("same_text")
-        )
-    )
-    return pack_documents(sized, F.col("n_tokens"), 8_192, F.col("source"), F.col("same_text"))
+    groups = duplicate_groups(docs.select("doc_id", text.alias("text"))).select(row_key.alias("row_key"), "group").distinct()
+    sized = docs.select(
+        "doc_id", "source", F.when(tokens > 0, tokens + 1).alias("n_tokens"), F.xxhash64(text).alias("text_key")
+    ).withColumn("row_key", row_key)
+    grouped = stored(stored(sized).join(groups, "row_key", "left"))
+    return pack_documents(grouped, F.col("n_tokens"), 8_192, F.col("source"), F.col("group"))
 
 
 def placed_documents(spark: SparkSession, folder: str) -> DataFrame:

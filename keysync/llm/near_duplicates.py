@@ -215,6 +215,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     never names a group; a row without one has kept false, and a group without
     any has no component_id.
     """
+    return duplicate_groups(docs, shingle_words, percent).drop("group")
+
+
+def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """What `near_duplicates` returns, with a number for each group, `group`, that doesn't need a doc_id.
+
+    It is null for texts without words, which are in no group.
+    """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     signed = stored(
@@ -245,7 +253,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     named = sets.join(roots, "digest", "left").select("digest", "first_id", F.coalesce("root", "digest").alias("root"))
     ids = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (
-        signed.join(named.join(ids, "root").select("digest", "component_id"), "digest", "left")
+        signed.join(named.join(ids, "root").select("digest", "component_id", F.xxhash64("root").alias("group")), "digest", "left")
         .withColumn("component_id", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
         .select(
             "doc_id",
@@ -253,6 +261,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             "component_id",
             F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"),
             "text_key",
+            "group",
         )
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -27,3 +28,13 @@ def test_sequences_are_filled_by_tokens(spark, tmp_path):
         filled[row["sequence_id"]] += row["length"]
     assert found == {k: n + 1 if n else 0 for k, n in tokens.items()}
     assert max(filled.values()) <= 8_192
+
+
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    draw = random.Random(4)
+    words = ["".join(draw.choice("aeioulmnrst") for _ in range(6)) for _ in range(200)]
+    texts = [" ".join([*words[:-1], f"end{k}"]) for k in range(6)] + [" ".join(words).upper(), "other words"]
+    rows = [(None if k == 2 else k, text, f"s{k}") for k, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    place = {row["doc_id"]: row["sequence_id"] for row in jobs.packed_documents(spark, str(tmp_path)).collect()}
+    assert len(place) == 8 and len({place[k] for k in place if k != 7}) == 7
