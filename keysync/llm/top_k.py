@@ -64,7 +64,8 @@ class ShardTree:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray) -> None:
         parts = 1 << max(0, (len(points) // LEAF).bit_length())
-        rows = [r for r in median_splits(points, parts)[1] if len(r)]
+        # Equal points can't be split: what is too large for a leaf is cut into blocks.
+        rows = [r[low : low + LEAF] for r in median_splits(points, parts)[1] for low in range(0, len(r), LEAF)]
         self.ids, self.points = [ids[r] for r in rows], [points[r] for r in rows]
         self.low = np.stack([p.min(axis=0) for p in self.points])
         self.high = np.stack([p.max(axis=0) for p in self.points])
@@ -136,8 +137,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0) ->
     regions = 1 << min(max(1, rows // SHARD).bit_length() - 1, REGIONS.bit_length() - 1)
     sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SPLIT_SAMPLE).select("point").toArrow()
     splits, _ = median_splits(matrix(sample.column("point")) if rows else np.zeros((0, 1)), regions)
-    # With the most regions reached, each holds several shards; very many queries search a shard in several rounds.
-    several, rounds = -(-rows // (regions * 2 * SHARD)) or 1, -(-asking // TOGETHER) or 1
+    # Very many queries search a shard in several rounds.
+    rounds = -(-asking // TOGETHER) or 1
 
     @F.arrow_udf("long")
     def region(column: pa.Array) -> pa.Array:
@@ -146,7 +147,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0) ->
     points = stored(points.withColumn("region", region("point")))
     size = len(sample.column("point")[0]) if rows else 0
     corners = [f(F.get("point", F.lit(d))) for f in (F.min, F.max) for d in range(size)]
-    boxes = points.groupBy("region").agg(F.array(*corners).alias("box")).collect() if rows else []
+    boxes = points.groupBy("region").agg(F.array(*corners).alias("box"), F.count("*").alias("rows")).collect() if rows else []
     number = np.array([b["region"] for b in boxes], dtype=np.int64)
     low, high = np.split(np.array([b["box"] for b in boxes]).reshape(len(boxes), 2 * size), 2, axis=1)
 
@@ -157,16 +158,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0) ->
         visit &= number[None, :] != home.to_numpy()[:, None]
         return pa.array([number[row].tolist() for row in visit], pa.list_(pa.int64()))
 
-    part = lambda region, part, turn: (F.col(region) * several + part) * rounds + turn
-    all_parts = F.explode(F.sequence(F.lit(0), F.lit(several - 1)))
+    # A region holds several shards if it has many rows, as with the most regions reached or many equal points.
+    parts = np.zeros(regions, dtype=np.int64)
+    parts[number] = [-(-b["rows"] // (2 * SHARD)) for b in boxes]
+    several = F.get(F.lit(parts.tolist()), F.col("region").cast("int"))
+    before = F.get(F.lit((np.cumsum(parts) - parts).tolist()), F.col("region").cast("int"))
+    part = lambda part, turn: (before + part) * rounds + turn
+    all_parts = F.explode(F.sequence(F.lit(0).cast("long"), several - 1))
     shards = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("turn")).select(
-        part("region", F.pmod(F.xxhash64("vec_id"), F.lit(several)), F.col("turn")).alias("shard"), "vec_id", "point"
+        part(F.pmod(F.xxhash64("vec_id", "point"), several), F.col("turn")).alias("shard"), "vec_id", "point"
     )
     turn = F.pmod(F.hash("vec_id"), F.lit(rounds))
     found = "query_id long, vec_id long, score long"
     asks = points.where("asks")
     home = asks.select("*", all_parts.alias("part")).select(
-        part("region", F.col("part"), turn).alias("shard"), "vec_id", "point", F.lit(float("-inf")).alias("least")
+        part(F.col("part"), turn).alias("shard"), "vec_id", "point", F.lit(float("-inf")).alias("least")
     )
     first = stored(meet_in_shards(shards, home).mapInArrow(_searcher(k), found))
     best = F.sort_array(F.collect_list("score"), asc=False)
@@ -176,7 +182,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0) ->
         .withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
         .select("vec_id", "point", "least", F.explode(worth_a_visit("point", "least", "region")).alias("region"))
         .select("*", all_parts.alias("part"))
-        .select(part("region", F.col("part"), turn).alias("shard"), "vec_id", "point", "least")
+        .select(part(F.col("part"), turn).alias("shard"), "vec_id", "point", "least")
     )
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -55,6 +55,32 @@ def test_top_k_is_that_of_a_full_scan(spark, monkeypatch, shard):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_top_k_deals_equal_vectors_to_several_shards(spark, monkeypatch):
+    sizes, meet = [], top.meet_in_shards
+
+    def counted(points, queries):
+        sizes.extend(r["count"] for r in points.groupBy("shard").count().collect())
+        return meet(points, queries)
+
+    monkeypatch.setattr(top, "SHARD", 50)
+    monkeypatch.setattr(top, "meet_in_shards", counted)
+    draw = np.random.default_rng(6)
+    rows = [(k, [1.0] * 4 if k % 2 else draw.normal(size=4).tolist()) for k in range(1200)]
+    found = top.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 1, 5)
+    points = {k: np.floor(64 * np.array(v)) for k, v in rows}
+    expected = []
+    for asks in range(1, 1200, 100):
+        best = sorted((-int(points[asks] @ v), k) for k, v in points.items() if k != asks)[:5]
+        expected += [(asks, rank + 1, k, -score) for rank, (score, k) in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert max(sizes) < 200
+
+
+def test_leaves_of_equal_points_stay_small():
+    tree = top.ShardTree(np.arange(3000), np.ones((3000, 4)))
+    assert max(map(len, tree.points)) <= top.LEAF and sum(map(len, tree.points)) == 3000
+
+
 def test_top_k_with_few_or_no_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0])]
     few = top.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, 20)
