@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keysync.llm.near_duplicates import near_duplicates
+from keysync.llm.near_duplicates import duplicate_groups
 from keysync.llm.packing import pack_documents
 from keysync.llm.personal_data import redacted, train_detector
 from keysync.llm.quality import quality_score, train_quality
@@ -40,14 +40,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group that shares 80 % of its five-word shingles.
+    """Keep one document of each group that shares 80 % of its five-word shingles: the one with the smallest doc_id.
 
-    Repeated rows count as copies. A document without a doc_id stays unless it is a copy of another or its
-    group has a document with one.
+    Of several texts with that doc_id, or in a group without any, the one with the smallest hash stays. Repeated
+    rows count as copies. Texts without words are in no group, and all stay.
     """
     key = F.xxhash64("doc_id", "text_key")
-    groups = near_duplicates(docs, shingle_words=5, percent=80)
-    kept = groups.where("kept or (doc_id is null and component_id is null)").select(key.alias("row_key")).distinct()
+    groups = duplicate_groups(docs, shingle_words=5, percent=80)
+    alone = F.when(F.col("group").isNull(), key)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", key.alias("row_key")))
+    kept = groups.groupBy("group", alone.alias("alone")).agg(first.alias("first")).select("first.row_key")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"))
     # The join leaves equal rows in one partition already.
     copies = Window.partitionBy("row_key", "row.doc_id").orderBy("row_key")

@@ -49,6 +49,18 @@ def test_stages(spark, tmp_path):
     assert {r["doc_id"] for r in docs.collect()} == set(kept["personal data"])
 
 
+def test_one_of_each_group_stays(spark):
+    draw = random.Random(2)
+    words = lambda: " ".join("".join(draw.choice("aeioulmnrst") for _ in range(6)) for _ in range(80))
+    unnamed, same, named = words(), words(), words()
+    rows = [(None, unnamed), (None, unnamed + " more"), (None, unnamed + " again"), (7, same), (7, same + " more"), (8, same)]
+    rows += [(None, named), (9, named + " more"), (10, " "), (11, " "), (12, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(k or 0 for k, _ in kept) == [0, 0, 7, 9, 10, 11, 12]
+    assert sum(bool(text) and text.startswith(unnamed) for _, text in kept) == 1
+
+
 def test_stages_without_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame([], SCHEMA)
