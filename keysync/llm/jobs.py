@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keysync.llm.languages import language, train_languages
 from keysync.llm.near_duplicates import duplicate_groups, near_duplicates
 from keysync.llm.near_vectors import near_vectors
 from keysync.llm.packing import pack_documents
@@ -122,3 +123,17 @@ def placed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors grouped by a cosine of 0.95 or more, whatever their labels; the smallest vec_id of a group is kept."""
     return near_vectors(_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones; a fifth of all documents is held out from training.
+
+    Returns doc_id, held_out, lang_pred, score and foreign (the text is unlike those that its language was learnt
+    from). A document without a doc_id is not held out, but not learnt from either.
+    """
+    docs = _table(spark, folder, "documents")
+    mark = F.crc32(F.col("doc_id").cast("string")) % 5
+    found = language(F.col("text"), train_languages(docs.where(mark != 0)))
+    return docs.select("doc_id", F.coalesce(mark == 0, F.lit(False)).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.foreign"
+    )

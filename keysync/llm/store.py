@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -86,3 +87,28 @@ def _with_bounds(batches: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
     table = pa.Table.from_batches(batches)
     key = table.column(0).to_numpy()
     return table, np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]])
+
+
+def each_meeting(batches: Iterator[pa.RecordBatch], build: Callable[[pa.Table], Any]) -> Iterator[tuple[Any, pa.RecordBatch]]:
+    """Read partitions sorted by `shard` and `asking`, where a shard's own rows (asking 0) come before those that ask it.
+
+    Yields what `build` makes of a shard's own rows, with some rows of one value of `asking` at a time. Rows that ask a
+    shard without rows of its own are passed over.
+    """
+    number, held, built = None, [], None
+    for batch in batches:
+        key = np.stack([batch.column("shard").to_numpy(), batch.column("asking").to_numpy()])
+        cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if low == high:
+                continue
+            part = batch.slice(low, high - low)
+            if key[0, low] != number:
+                number, held, built = key[0, low], [], None
+            if not key[1, low]:
+                held.append(part)
+                continue
+            if held:
+                built, held = build(pa.Table.from_batches(held)), []
+            if built is not None:
+                yield built, part

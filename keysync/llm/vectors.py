@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding (doubles) of the rows that can be compared, each repeated row once.
+def usable_vectors(vectors: DataFrame, *others: str) -> DataFrame:
+    """vec_id, embedding (doubles) and other columns of the rows that can be compared, each repeated row once.
 
     Rows without a vec_id or vector, and vectors with null or non-finite
     components, are left out; so are those whose length isn't the table's most
     common one (the smaller of two equally common).
     """
-    own = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    own = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), *others
+    )
     whole = own.where(
         F.col("vec_id").isNotNull()
         & F.col("embedding").isNotNull()

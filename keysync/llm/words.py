@@ -17,8 +17,9 @@ CHUNK_BYTES = 1 << 22
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Each byte with A to Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[9:14] = False
 _WORD_BYTE[32] = False
@@ -72,7 +73,7 @@ class Words:
             edges = np.sort(np.concatenate([edges, cuts, cuts]))
         self.start, self.end = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.start, bounds)
-        self.code = span_codes(_LOWER[data] if lower else data, self.start, self.end)
+        self.code = span_codes(LOWER[data] if lower else data, self.start, self.end)
 
     def texts(self) -> int:
         return len(self.first) - 1
