@@ -15,6 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,9 +179,22 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
+def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by `meeting` and `digest`, each pair of them once, however often it comes."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        meeting, digest = batch.column("meeting"), batch.column("digest")
+        again = pc.and_(pc.equal(meeting[1:], meeting[:-1]), pc.equal(digest[1:], digest[:-1]))
+        new = pa.concat_arrays([pa.array([(meeting[0], digest[0]) != last]), pc.invert(again)])
+        last = meeting[-1], digest[-1]
+        yield batch.filter(new)
+
+
 def _linker(size: int, percent: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, groups in whole_groups(batches, 500):
+        for table, groups in whole_groups(without_repeats(batches), 500):
             digest = table.column("digest").to_pylist()
             parts = list(shingle_sets(table.column("text"), size, 1 << 22))
             counts = np.concatenate([np.diff(begin) for _, _, begin in parts])
@@ -190,6 +204,8 @@ def _linker(size: int, percent: int):
             for low, high in zip(groups[:-1].tolist(), groups[1:].tolist()):
                 own = counts[low:high]
                 common = shared_counts(np.repeat(np.arange(high - low), own), hashes[begin[low] : begin[high]], high - low)
+                # Counts are whole up to 2^24 in single precision, their multiples are not.
+                common = common.astype(np.int64)
                 linked = 100 * common >= percent * (own[:, None] + own[None, :] - common)
                 root += [digest[low + k] for k in lowest_reachable(linked).tolist()]
             yield pa.RecordBatch.from_arrays(

@@ -64,6 +64,14 @@ def test_groups_larger_than_a_block_are_whole(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_repeated_rows_with_a_near_copy(spark):
+    base = [f"w{k}" for k in range(60)]
+    rows = [(3, " ".join(base))] * 3000 + [(1, " ".join(base[:-1])), (2, " ".join(base[1:])), (3, " ".join(base[2:]))]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(k for k, _ in rows)
+    assert {r["component_id"] for r in found} == {1}
+
+
 def test_no_documents(spark):
     assert nd.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
