@@ -49,7 +49,8 @@ def payload_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def payload_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supplier rows to create in the API: vendors the API lacks and no earlier run saw, code and name."""
     catalog = Catalog(spark, base_dir)
-    new_keys = reconcile(SUP, catalog).filter(F.col("action") == INSERT_RIGHT).select("key")
+    # Of vendors with one key, the last may lack a name while another has one.
+    new_keys = reconcile(SUP, catalog, keep_blank=True).filter(F.col("action") == INSERT_RIGHT).select("key")
     vendors = catalog.erp_vendor.select(
         normalize_key("vendor_no").alias("key"), F.col("vendor_no").alias("code"), repair_encoding("name").alias("description")
     )

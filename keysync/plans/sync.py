@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keysync.functions import extract_parenthesized, first_number, is_blank, normalize_key, truncate
+from keysync.functions import extract_parenthesized, first_number, first_token, is_blank, keep_digits, normalize_key, truncate
 from keysync.operators.apply import insert_from_template, insert_ignore_duplicates, template_row
 from keysync.operators.payload import batch_payloads, material_profile, model_profile
 from keysync.operators.plan import (
@@ -46,6 +46,10 @@ def _write_value(spec: EntitySpec, shared: str, value: Column) -> Column:
         value = truncate(value, f.cut)
     if shared == "subcategory":
         value = first_number(value)
+    if f.digits:
+        value = keep_digits(value)
+    if f.token:
+        value = first_token(value)
     return value
 
 

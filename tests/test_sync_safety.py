@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keysync.jobs.payloads import send_material_changes
+from keysync.jobs.payloads import payload_supplier, send_material_changes
 from keysync.operators.payload import batch_payloads
 from keysync.operators.plan import VOTE, conflicts
 from keysync.operators.prepare import salted_join
@@ -170,7 +170,8 @@ def test_sent_rows_have_the_profile_of_their_route(spark, sf0001):
 def test_model_sync_writes_what_the_columns_can_hold(spark, sf0001):
     erp = items(spark, sf0001, ITEM, ITEM | {"item_no": "P1", "item_category": "PF", "ext_item_id": 5, "read_seq": 2})
     record = {"code": "P1", "description": "steel bolt", "code2": "v-1", "uom": "PCS", "category": "PF", "brand": "BR"}
-    api = pages(spark, page("MOD", 0, [record, record | {"code": "A1"}, record | {"code": "P§9", "ext_id": 7}]))
+    new = record | {"code": "P§9", "ext_id": 7, "family": "C24-1", "prstatus": "10 - Active"}
+    api = pages(spark, page("MOD", 0, [record, record | {"code": "A1"}, new]))
     catalog = catalog_of(spark, sf0001, codes("x"), api, erp_item=erp)
     fields = [(f.name, "5" if f.name == "ext_id" else "", "5" if f.name == "ext_id" else "", True) for f in MOD.fields]
     prev = spark.createDataFrame([(1, "MOD", "p1", "steel bolt", "steel bolt", fields, DAY)], STATE_SCHEMA)
@@ -179,6 +180,15 @@ def test_model_sync_writes_what_the_columns_can_hold(spark, sf0001):
     # A1 is a material's number already, so no model may take it.
     assert set(after) == {"A1", "P1", "P 9"}
     assert after["P1"]["ext_item_id"] is None and after["A1"]["item_category"] == "HW"
+    assert (after["P 9"]["collection"], after["P 9"]["item_status"]) == ("241", "10")
+
+
+def test_a_named_vendor_is_sent_beside_a_nameless_one(spark, sf0001, tmp_path):
+    vendors = [("ZQ1", b"Acme", DAY), ("zq1", None, DAY + dt.timedelta(1)), ("Q2", b" ", DAY)]
+    spark.createDataFrame(vendors, "vendor_no string, name binary, modified_at timestamp_ntz").write.parquet(f"{tmp_path}/erp_vendor.parquet")
+    for name in ("plm_page", "sync_state", "sync_run"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in payload_supplier(spark, str(tmp_path)).collect()] == [("ZQ1", "Acme")]
 
 
 def test_a_new_number_goes_to_one_entity_only(spark, sf0001, tmp_path):
