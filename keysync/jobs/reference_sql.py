@@ -47,6 +47,10 @@ BLOCKS = {
                    row_number() OVER (PARTITION BY {key(item_no)} ORDER BY read_seq DESC) AS rn
             FROM erp_item i WHERE item_category IN %s) WHERE rn = 1)""" % _MATERIAL,
     "material_categories": _MATERIAL,
+    # An API material's values in the order and form of the ERP item table: description to brand_code.
+    "material_values": """[coalesce(rec->>'description', ''), {fold(rec->>'description2')}, {fold(rec->>'code2')},
+        {fold(left(rec->>'uom', 2))}, {fold(left(rec->>'purchaseuom', 2))}, {fold(left(rec->>'category', 2))},
+        {fold(left(rec->>'brand', 2))}]""",
     "prev_state": """(
         SELECT s.* FROM sync_state s
         WHERE s.run_id = (SELECT max(run_id) FROM sync_run WHERE status = 'committed'))""",

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keysync.sources.changes import ChangeLog
+from keysync.sources.storage import exists
+
 FIELD_RESULT = T.StructType(
     [
         T.StructField("field", T.StringType()),
@@ -85,19 +88,24 @@ def previous_state(
 
 
 class StateStore:
-    """Versioned state under one folder: `runs/` (one row per run),
-    `state/run_id=N/` (that run's rows, partitioned by entity) and `tables/`
-    (where a run wrote its versions of the ERP tables and the ledger).
-
-    A run writes its rows to a fresh folder first and is marked committed only
-    after that write succeeded; readers take the newest committed run, so a
-    failed or half-written run never becomes history. Versions are never
-    overwritten or removed.
+    """Versioned state under one folder: `runs/` (one row per run), `state/`
+    (each run's rows, stored as what they change about the run before) and
+    `tables/` (where a run wrote its versions of the ERP tables and the ledger).
+
+    A run writes its rows first and is marked committed only after that write
+    succeeded; readers take the newest committed run, so a failed or
+    half-written run never becomes history. Versions are never overwritten or
+    removed. A key that a run finds as before keeps the `compared_at` of the
+    run that saw it first like that.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merge_after: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
+        columns = T.StructType([f for f in STATE_SCHEMA.fields if f.name != "run_id"])
+        self.saved = ChangeLog(
+            spark, self.state_path, columns, ["entity", "key"], aside=["compared_at"], apart=["entity"], merge_after=merge_after
+        )
 
     @property
     def runs_path(self) -> str:
@@ -107,29 +115,25 @@ class StateStore:
     def state_path(self) -> str:
         return f"{self.path}/state"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     def runs(self) -> DataFrame:
-        if not self._exists(self.runs_path):
+        if not exists(self.spark, self.runs_path):
             return self.spark.createDataFrame([], RUN_SCHEMA)
         return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
 
-    def state(self) -> DataFrame:
-        if not self._exists(self.state_path):
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).option("basePath", self.state_path).parquet(self.state_path)
+    def version(self, run_id: int | None) -> DataFrame:
+        """The whole state as a run left it; without a run, no rows."""
+        rows = self.saved.read(-1 if run_id is None else run_id)
+        return rows.select(F.lit(run_id).cast("long").alias("run_id"), "*")
 
     def previous(self, entities: list[str] | None = None) -> DataFrame:
-        return previous_state(self.state(), self.runs(), entities)
+        """What the newest committed run left, one row per (entity, key)."""
+        rows = self.version(newest_committed_run(self.runs()))
+        return rows if entities is None else rows.filter(F.col("entity").isin(*entities))
 
     def tables(self) -> dict[str, str]:
         """The folder of the newest committed version of each table that runs wrote."""
         path = f"{self.path}/tables"
-        if not self._exists(path):
+        if not exists(self.spark, path):
             return {}
         versions = self.spark.read.schema(TABLE_SCHEMA).parquet(path)
         committed = self.runs().filter(F.col("status") == COMMITTED).select("run_id")
@@ -146,9 +150,7 @@ class StateStore:
             union = union.unionByName(extra)
         row = union.agg(F.max("run_id").alias("r")).first()
         run_id = 1 if row["r"] is None else int(row["r"]) + 1
-        while self._exists(f"{self.state_path}/run_id={run_id}"):
-            run_id += 1
-        return run_id
+        return max(run_id, *(saved + 1 for saved in self.saved.versions()), 0)
 
     def _record_run(self, run_id: int, started: dt.datetime, mode: str, status: str) -> None:
         finished = dt.datetime.now() if status == COMMITTED else None
@@ -156,22 +158,18 @@ class StateStore:
         row.coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def commit(self, rows: DataFrame, run_id: int, mode: str = "live", tables: dict[str, str] | None = None) -> DataFrame:
-        """Write `rows` (state columns without run_id) as version `run_id`, then mark it committed.
+        """Store `rows` (state columns without run_id, one row per entity and key) as version `run_id`, then mark it committed.
 
         tables: the folder of each table version that the run wrote.
         Returns the committed version as read back from storage.
         """
         started = dt.datetime.now()
-        target = f"{self.state_path}/run_id={run_id}"
-        if self._exists(target):
-            raise FileExistsError(f"state version {run_id} already exists")
-        cols = [c for c in STATE_SCHEMA.names if c != "run_id"]
-        rows.select(*cols).write.partitionBy("entity").parquet(target)
+        self.saved.save(rows, run_id)
         if tables:
             versions = [(run_id, name, path) for name, path in tables.items()]
             self.spark.createDataFrame(versions, TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/tables")
         self._record_run(run_id, started, mode, COMMITTED)
-        return self.state().filter(F.col("run_id") == run_id)
+        return self.version(run_id)
 
     def record_failure(self, run_id: int, mode: str = "live") -> None:
         self._record_run(run_id, dt.datetime.now(), mode, FAILED)

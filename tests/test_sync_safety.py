@@ -296,7 +296,7 @@ def test_an_interrupted_commit_does_not_block_the_next(spark, tmp_path):
     store = StateStore(spark, str(tmp_path / "state"))
     rows = spark.createDataFrame(seen("CL", ["A"]), STATE_SCHEMA)
     # A run that wrote its state but ended before it was recorded.
-    rows.drop("run_id").write.partitionBy("entity").parquet(f"{store.state_path}/run_id=1")
+    store.saved.save(rows, 1)
     assert store.previous().isEmpty() and store.tables() == {}
     store.commit(rows, store.next_run_id())
     assert [r["run_id"] for r in store.previous().collect()] == [2]
