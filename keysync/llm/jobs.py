@@ -106,7 +106,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     tokens = F.octet_length(ids) / 4
     docs = _table(spark, folder, "documents")
     row_key = F.xxhash64(F.col("doc_id").cast("long"), "text_key")
-    text = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
+    text = F.lower("text")
     groups = duplicate_groups(docs.select("doc_id", text.alias("text"))).select(row_key.alias("row_key"), "group").distinct()
     sized = docs.select(
         "doc_id", "source", F.when(tokens > 0, tokens + 1).alias("n_tokens"), F.xxhash64(text).alias("text_key")
