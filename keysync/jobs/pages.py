@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keysync.operators.report import run_metrics as traffic
-from keysync.plans.entities import route_of
+from keysync.plans.entities import definition_id, requested_fields, route_of
 from keysync.session import work_dir
 from keysync.sinks.landing import land_records
+from keysync.sources.paced import paced_read
 from keysync.sources.paged import finish_read
 from keysync.sources.pages import (
     MATERIAL_RECORD,
@@ -76,6 +79,26 @@ def finished_read(
     )
 
 
+def read_at_pace(positions: DataFrame, client: Any, folder: str, per_second: int = 10, attempts: int = 5, clock: Any = time) -> DataFrame:
+    """Read an API's pages side by side within its request limit, and return the log of all requests.
+
+    positions: entity and skip; other columns only go to the client. The other arguments are those of `paced_read`.
+    Writes to `folder`: `requests`, the answers; `records`, a row for each record of a good answer, as
+    JSON text; `unread`, the positions that never gave a good answer.
+    """
+    spark = positions.sparkSession
+    entity = F.col("entity")
+    asked = positions.withColumns({"defid": definition_id(entity), "fields": requested_fields(entity)})
+    paced_read(asked, client, per_second, attempts, clock).write.parquet(f"{folder}/requests")
+    requests = spark.read.parquet(f"{folder}/requests")
+    good = F.col("records").isNotNull()
+    records = F.posexplode(F.from_json("body", "array<string>")).alias("position", "record")
+    requests.where(good).select("entity", "skip", records).write.parquet(f"{folder}/records")
+    answered = requests.where(good).select("entity", "skip")
+    positions.select("entity", "skip").join(answered, ["entity", "skip"], "left_anti").write.parquet(f"{folder}/unread")
+    return requests.select("entity", "skip", "attempt", "second", "http_status", good.alias("good"), "defid", "fields")
+
+
 def land_api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The supplier pages landed as typed rows, with unreadable positions quarantined.
 

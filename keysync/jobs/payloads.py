@@ -20,6 +20,7 @@ from keysync.plans.reconcile import left_side, reconcile
 from keysync.plans.sync import outbound, outbound_batches
 from keysync.session import work_dir
 from keysync.sinks.batches import DirectoryTransport, send_batches
+from keysync.sinks.exactly_once import with_keys
 from keysync.sources.snapshot import fresh_folder
 from keysync.sources.tables import Catalog
 
@@ -130,3 +131,20 @@ def send_material_changes(spark: SparkSession, base_dir: str, transport=None) ->
     sent = payloads.join(receipts, ["entity", "batch"]).withColumn("sent", F.coalesce(F.col("status").between(200, 299), F.lit(False)))
     sent.filter(~F.col("sent")).select("entity", "payload").write.parquet(f"{folder}/retry")
     return sent.select(F.get_json_object("payload", "$.code").alias("code"), "payload", "batch", "status", "sent")
+
+
+def new_site_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ERP materials for an API site that holds none, in batches of at most 1,000: batch_key, batch_rows, body.
+
+    Of items with one key the last read is sent; those without a unit or description are not.
+    """
+    catalog = Catalog(spark, base_dir)
+    items = material_items(catalog).select(
+        normalize_key("item_no").alias("key"), "read_seq", F.col("item_no").alias("code"), "description", "base_uom"
+    )
+    last = last_per_key(items, "key", ["read_seq"])
+    sent = last.filter(~F.coalesce("base_uom", F.lit("")).isin("", "0") & ~is_blank("description"))
+    payload = F.struct("code", "description", truncate("base_uom").alias("uom"))
+    # The batches of the same items are the same in every session.
+    buckets = max(8, catalog.row_count("erp_item") // 100_000)
+    return with_keys(pack(sent, F.lit(MAT.name), payload, size=1000, buckets=buckets))

@@ -382,3 +382,20 @@ def route_of(entity: Column) -> Column:
     for name, route in ROUTES.items():
         out = F.when(entity == F.lit(name), F.lit(route)) if out is None else out.when(entity == F.lit(name), F.lit(route))
     return out.otherwise(F.lit("supplier"))
+
+
+ASSETS = tuple(e.name for e in ENTITIES if e.kind == ASSET)
+
+
+def definition_id(entity: Column) -> Column:
+    """The definition that a request for an asset's records names; NULL for code lists."""
+    return F.when(entity.isin(*ASSETS), F.concat(F.lit(SITE), entity))
+
+
+def requested_fields(entity: Column) -> Column:
+    """The further fields that a request for a code list names, joined by commas; NULL for assets, which come whole."""
+    out = F.when(entity.isin(*ASSETS), F.lit(None).cast("string"))
+    for e in ENTITIES:
+        if e.kind == LOOKUP and e.fields:
+            out = out.when(entity == F.lit(e.name), F.lit(",".join(e.field_names)))
+    return out.otherwise(F.lit(""))

@@ -79,10 +79,11 @@ def fetch_id_of(entity: str, skip: int, attempt_ns: int) -> int:
     return attempt_ns + (hash((entity, skip)) & 0xFFFF)
 
 
-def _records(body: str) -> int | None:
+def count_records(body: str | None) -> int | None:
+    """The length of a JSON array; None if the text is anything else."""
     try:
         value = json.loads(body)
-    except ValueError:
+    except (TypeError, ValueError):
         return None
     return len(value) if isinstance(value, list) else None
 
@@ -110,7 +111,7 @@ class PagedJsonReader(DataSourceReader):
             skip = page * self.limit
             status, body = transport.get(self.entity, skip, self.limit)
             stamp = time.time_ns()
-            n = _records(body) if status == 200 else None
+            n = count_records(body) if status == 200 else None
             yield (fetch_id_of(self.entity, skip, stamp), self.entity, skip, int(status),
                    dt.datetime.now(), body, n)
             if n is None or n < self.limit:
@@ -161,7 +162,7 @@ def requests(transport: str, root: str, limit: int, schema: T.StructType) -> Cal
             rows = []
             for entity, skip in zip(part["entity"], part["skip"]):
                 status, body = client.get(entity, int(skip), limit)
-                n = _records(body) if status == 200 else None
+                n = count_records(body) if status == 200 else None
                 rows.append((fetch_id_of(entity, int(skip), time.time_ns()), entity, int(skip), int(status),
                              pd.Timestamp.now(), body, n))
             frame = pd.DataFrame(rows, columns=LANDING_SCHEMA.names)
