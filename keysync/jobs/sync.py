@@ -100,10 +100,10 @@ def sync_entities_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def withheld_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """The entities that a full sync withholds, with what an operator has to mend before they sync again.
 
-    Columns: entity, reason, pages_to_read (API pages that failed or never
+    Nothing is applied or sent. Columns: entity, reason, pages_to_read (API pages that failed or never
     landed), left_keys (keys in the ERP), deletes and writes (of the withheld plan).
     """
-    result = _run(spark, base_dir, list(ENTITIES), "withheld")
+    result = _run(spark, base_dir, list(ENTITIES), "withheld", dry_run=True)
     counts = ("left_keys", "deletes", "writes")
     rows = [
         (s.name, s.collection, result.blocked[s.name], *(result.metrics[s.name][c] for c in counts))

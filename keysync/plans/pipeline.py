@@ -196,7 +196,7 @@ def run_pass(
     dry_run: bool = False,
     history_runs: DataFrame | None = None,
 ) -> PassResult:
-    """One sync pass. With `dry_run`, only the plans are stored: no ERP version, no send, no state.
+    """One sync pass. With `dry_run`, only the plans are stored, with what would be withheld: no ERP version, no send, no state.
 
     History is `prev` if given, else what the store committed last, else the
     catalog's saved state. Without any, the pass only saves a baseline: with
@@ -216,9 +216,6 @@ def run_pass(
     metrics: dict[str, dict] = {}
     plans = plan_all(catalog, specs, folder, prev, rights, metrics)
     result = PassResult(folder=folder, run_id=None, plans=plans, metrics=metrics)
-    if dry_run:
-        return result
-
     baseline = prev.isEmpty()
     whole = collections_read(catalog.plm_page) | {s.collection for s in specs if s.name in (rights or {})}
     applied, compared = [], []
@@ -234,6 +231,8 @@ def run_pass(
         else:
             applied.append(spec)
             compared.append(spec)
+    if dry_run:
+        return result
 
     # ERP side: one new version per table; each row is written once, either in
     # its scope group's part or in the part of rows no entity touches.
