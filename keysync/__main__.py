@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from keysync.jobs import columns, compare, decide, pages, payloads, shaping, state, sync, writes
+from keysync.jobs import columns, compare, days, decide, pages, payloads, shaping, state, sync, writes
 from keysync.streaming import landing, snapshots
 
-MODULES = (columns, compare, decide, pages, payloads, shaping, state, sync, writes, landing, snapshots)
+MODULES = (columns, compare, days, decide, pages, payloads, shaping, state, sync, writes, landing, snapshots)
 
 
 def jobs() -> dict:

@@ -51,6 +51,27 @@ def missing_in_right(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.select("key"), "key", "left_anti").filter(~is_blank(F.col("description")))
 
 
+def recoded(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left rows that the right lists under another key: id, left and right (structs of the other columns).
+
+    Both sides hold one row per key, with an `id` that outlives a new key. A pair
+    counts if each side lacks the other's key and no other key of either side has that id.
+    """
+    both = align_sides(left, right)
+    alone = F.col("in_left") != F.col("in_right")
+    sides = [(F.col(side), F.lit(side == "l")) for side in ("l", "r")]
+    rows = both.select(
+        alone.alias("alone"),
+        F.explode(F.array(*(F.struct(is_left.alias("is_left"), row["id"].alias("id"), row.alias("row")) for row, is_left in sides))).alias("side"),
+    ).select("alone", "side.*").where("id is not null")
+    # Counts and extremes combine before the shuffle, so an id that very many keys have is no burden.
+    ids = rows.groupBy("id").agg(
+        F.count_if("is_left").alias("in_left"), F.count_if(~F.col("is_left")).alias("in_right"), F.min("alone").alias("alone"),
+        F.max(F.when(F.col("is_left"), F.col("row"))).alias("left"), F.max(F.when(~F.col("is_left"), F.col("row"))).alias("right"),
+    )
+    return ids.where("alone and in_left = 1 and in_right = 1").select("id", "left", "right")
+
+
 def descriptions_equal(aligned: DataFrame) -> Column:
     """Descriptions agree after folding (NULL as '', outer white space, ASCII case)."""
     return fold(F.col("l.description")) == fold(F.col("r.description"))

@@ -73,16 +73,34 @@ class ChangeLog:
         if log and version <= log[-1][0]:
             raise FileExistsError(f"version {version} comes after {log[-1][0]} in the log")
         rows = rows.select(*self.schema.names)
-        folder = f"{self.path}/rows/{version}-{uuid.uuid4().hex}"
         if not log:
-            rows.write.partitionBy(*self.apart).parquet(folder)
-            self._list(version, True, folder)
-            return self.spark.read.schema(self.schema).parquet(folder).count()
+            return self.add(rows, version)
         changed_by = [c for c in self.values if c not in self.aside]
         old = self.read().select(*self.on, F.struct(*changed_by).alias("_old"))
         new = rows.select(*self.on, F.struct(*self.values).alias("_new"), F.struct(*changed_by).alias("_now"))
         changes = new.join(old, self.on, "full").where(~F.col("_now").eqNullSafe(F.col("_old")))
-        changes.select(*self.on, F.col("_new").isNull().alias("_gone"), *(F.col(f"_new.{c}").alias(c) for c in self.values)).write.parquet(folder)
+        return self._put(changes.select(*self.on, F.col("_new").isNull().alias("_gone"), *(F.col(f"_new.{c}").alias(c) for c in self.values)), version)
+
+    def add(self, rows: DataFrame, version: int) -> int:
+        """Store a version, numbered above all others, that has these rows instead of those with the same keys, and all other rows of the one before."""
+        log = self.log()
+        if log and version <= log[-1][0]:
+            raise FileExistsError(f"version {version} comes after {log[-1][0]} in the log")
+        rows = rows.select(*self.schema.names)
+        if log:
+            return self._put(rows.withColumn("_gone", F.lit(False)), version)
+        folder = self._folder(version)
+        rows.write.partitionBy(*self.apart).parquet(folder)
+        self._list(version, True, folder)
+        return self.spark.read.schema(self.schema).parquet(folder).count()
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/rows/{version}-{uuid.uuid4().hex}"
+
+    def _put(self, changes: DataFrame, version: int) -> int:
+        """Store a change set as the next version; returns its number of keys."""
+        folder = self._folder(version)
+        changes.write.parquet(folder)
         self._list(version, False, folder)
         if sum(not whole for _, whole, _ in self.log()) % self.merge_after == 0:
             self.merge()
@@ -92,7 +110,7 @@ class ChangeLog:
         """Store the newest version whole, as the base of what follows. Nothing stored before is touched."""
         log = self.log()
         if log and not any(whole for v, whole, _ in log if v == log[-1][0]):
-            folder = f"{self.path}/rows/{log[-1][0]}-{uuid.uuid4().hex}"
+            folder = self._folder(log[-1][0])
             self.read().write.partitionBy(*self.apart).parquet(folder)
             self._list(log[-1][0], True, folder)
 
