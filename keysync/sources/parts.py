@@ -67,13 +67,16 @@ class KeyedTable:
         """
         touched = {r["part"] for r in keys.select(self.part_of(F.col("key")).alias("part")).distinct().collect()}
         if touched:
-            held = self.folders()
-            new = self._written(rewrite(self.read(of_parts=touched)))
-            if not set(new) <= touched:
-                raise ValueError("the rewrite gave rows of other keys than those named")
-            self._commit({part: folder for part, folder in held.items() if part not in touched} | new)
+            self.put(rewrite(self.read(of_parts=touched)), touched)
         return sorted(touched)
 
+    def put(self, rows: DataFrame, parts: set[int]) -> int:
+        """Write the next version from the newest one, with these rows in some parts; returns its number."""
+        held, new = self.folders(), self._written(rows)
+        if not set(new) <= parts:
+            raise ValueError("the rows have other keys than those of the parts named")
+        return self._commit({part: folder for part, folder in held.items() if part not in parts} | new)
+
     def _written(self, rows: DataFrame) -> dict[int, str]:
         folder = f"{self.path}/parts/{uuid.uuid4().hex}"
         names = [f.name for f in self.schema.fields]
