@@ -11,6 +11,7 @@ held out, so that few harmless ones pass.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -225,23 +226,49 @@ def train_detector(examples: int = 6000) -> Trees:
     return Trees(trees.feature, trees.limit, trees.value, max(0.0, float(np.quantile(harmless, 1 - FALSE_ALARMS))))
 
 
+class _Taken:
+    """Stretches of a text that spans cover, apart from each other and in order."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in spans:
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def add(self, start: int, end: int) -> bool:
+        """Cover a stretch if all of it is free; only the last one that begins before its end can be in the way."""
+        at = bisect_left(self.starts, end)
+        if at and self.ends[at - 1] > start:
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 def find_spans(texts: list[str], trees: Trees) -> list[list[tuple[int, int, str]]]:
     """Personal data in each text: (start, end, kind), by start and kind.
 
     A candidate is added if it passes and overlaps neither a fixed format nor a better candidate.
+    A text may hold any number of spans; the work grows about as their number does.
     """
     plain = [plain_spans(text) for text in texts]
     found = [(k, span) for k, text in enumerate(texts) for span in candidates(text)]
     added: dict[int, list[Span]] = {}
+    taken: dict[int, _Taken] = {}
     if found:
         total = trees.total(np.array([describe(texts[k], span) for k, span in found], dtype=float))
         for at in np.argsort(-total, kind="stable"):
             if total[at] <= trees.threshold:
                 break
             k, (start, kind, end) = found[at]
-            own = added.setdefault(k, [])
-            if all(end <= s or e <= start for s, _, e in plain[k] + own):
-                own.append((start, kind + len(KINDS), end))
+            if k not in taken:
+                taken[k] = _Taken(plain[k])
+            if taken[k].add(start, end):
+                added.setdefault(k, []).append((start, kind + len(KINDS), end))
     names = KINDS + ADDED
     return [[(s, e, names[kind]) for s, kind, e in sorted(own + added.get(k, []))] for k, own in enumerate(plain)]
 
