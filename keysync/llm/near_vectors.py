@@ -3,10 +3,11 @@
 Each shard of the vectors is a layered graph: every layer holds about a
 sixteenth of the nodes of the one below, and links each node to near ones in
 different directions. A search walks down the layers and keeps a beam of the
-best nodes so far. All vectors search every shard, many at a time. The beam
-widens until a sample of searches, held against a full scan, finds nearly every
-link; a shard where the widest beam misses too many is scanned. Searches whose
-beam is all links go on until it isn't, or by a scan.
+best nodes so far. Of every two shards, the vectors of one search the other, many
+at a time, and each pair found counts for both vectors. The beam widens until
+searches for a sample of vectors and for made-up near copies, held against a full
+scan, find nearly every link; a shard where the widest beam misses too many is
+scanned. Searches whose beam is all links go on until it isn't, or by a scan.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ SHARD, TOGETHER = 32_768, 65_536
 #: Links of a node; each layer above the lowest has one in so many nodes of the one below.
 LINKS, THINNER = 16, 16
 #: Beam when building and at first when searching, and the widest before a search becomes a scan.
-BUILD_BEAM, FIRST_BEAM, WIDEST_BEAM = 48, 32, 512
-#: Vectors with links whose searches are checked against a scan, the most vectors scanned to
-#: find them, and the share of its links that a search must find on average.
+BUILD_BEAM, FIRST_BEAM, WIDEST_BEAM = 48, 64, 512
+#: Vectors with links whose searches are checked against a scan, as many as made-up near copies;
+#: the most vectors scanned to find them; and the share of its links that a search must find on average.
 AUDITED, SCANNED, RECALL = 128, 1024, 0.99
 #: Searches that go on side by side.
 SIDE_BY_SIDE = 512
@@ -181,29 +182,39 @@ class Shard:
         self.ids, self.exact, self.least = ids, points, least
         self.graph = Graph(points.astype(np.float32))
         self.beam = FIRST_BEAM
-        truth = self._sample()
+        samples = self._linked(), self._near_copies()
         # A beam beyond the widest stands for a scan.
-        while self.beam <= WIDEST_BEAM and self._recall(truth) < RECALL:
+        while self.beam <= WIDEST_BEAM and min(self._recall(*sample) for sample in samples) < RECALL:
             self.beam *= 2
 
-    def _sample(self) -> dict[int, np.ndarray]:
+    def _linked(self) -> tuple[np.ndarray, list[np.ndarray]]:
         """Some of the shard's vectors that have links here, with all of these but the one with itself."""
-        truth: dict[int, np.ndarray] = {}
+        rows, links = [], []
         order = np.random.default_rng(5).permutation(len(self.ids))[:SCANNED]
         for low in range(0, len(order), AUDITED):
-            rows = order[low : low + AUDITED]
-            for row, hits in zip(rows.tolist(), self._scan(self.exact[rows])):
-                hits = hits[hits != row]
-                if len(hits) and len(truth) < AUDITED:
-                    truth[row] = hits
-            if len(truth) == AUDITED:
+            part = order[low : low + AUDITED]
+            for row, hits in zip(part, self._scan(self.exact[part])):
+                if len(hits) > 1 and len(rows) < AUDITED:
+                    rows.append(row)
+                    links.append(hits[hits != row])
+            if len(rows) == AUDITED:
                 break
-        return truth
-
-    def _recall(self, truth: dict[int, np.ndarray]) -> float:
+        return self.exact[rows], links
+
+    def _near_copies(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Vectors made from some of the shard's, from equal to just linked, with all their links: like those of other shards, they are no nodes."""
+        draw = np.random.default_rng(9)
+        near = self.exact[draw.permutation(len(self.ids))[:AUDITED]]
+        aside = draw.normal(size=near.shape)
+        aside -= np.einsum("nd,nd->n", aside, near)[:, None] * near
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        cosine = np.linspace(1, min(1, self.least + 1e-6), len(near))[:, None]
+        copies = cosine * near + np.sqrt(1 - cosine**2) * aside
+        return copies, self._scan(copies)
+
+    def _recall(self, vectors: np.ndarray, links: list[np.ndarray]) -> float:
         """The share of its links that a search finds, averaged over vectors, so that a large group counts no more than its members."""
-        found = self._links(self.exact[list(truth)])
-        shares = [np.isin(hits, own).mean() for hits, own in zip(truth.values(), found)]
+        shares = [np.isin(hits, found).mean() for hits, found in zip(links, self._links(vectors)) if len(hits)]
         return float(np.mean(shares)) if shares else 1.0
 
     def _scan(self, queries: np.ndarray) -> list[np.ndarray]:
@@ -230,33 +241,74 @@ class Shard:
         for low in range(0, len(queries), SIDE_BY_SIDE):
             yield from self._links(queries[low : low + SIDE_BY_SIDE])
 
+    def links_within(self) -> Iterator[np.ndarray]:
+        """The other rows of this shard that each of its rows is linked with, by its own search or the other's.
+
+        What was found is held as a bit for each two rows, however many links there are.
+        """
+        rows = len(self.ids)
+        found = np.zeros((rows, -(-rows // 8)), dtype=np.uint8)
+        for k, hits in enumerate(self.links(self.exact)):
+            line = np.zeros(rows, dtype=bool)
+            line[hits] = True
+            found[k] = np.packbits(line)
+        for low in range(0, rows, SIDE_BY_SIDE):
+            own = np.unpackbits(found[low : low + SIDE_BY_SIDE], axis=1, count=rows)
+            others = np.unpackbits(found[:, low // 8 : (low + SIDE_BY_SIDE) // 8], axis=1)[:, : len(own)].T
+            for number, line in zip(self.ids[low:], own | others):
+                hits = np.flatnonzero(line)
+                yield hits[self.ids[hits] != number]
+
+
+class Links:
+    """The links of a shard's rows, and the smallest id of the shard that each row is known to be connected with."""
+
+    def __init__(self, ids: np.ndarray) -> None:
+        self.ids, self.label = ids, ids.copy()
+        self.number, self.root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+
+    def join(self, rows: np.ndarray) -> int:
+        """Connect some rows; returns one that stands for them."""
+        tops = np.unique(_tops(self.root, rows))
+        self.root[tops] = tops[0]
+        self.label[tops[0]] = self.label[tops].min()
+        return tops[0]
+
+    def labels(self, rows: np.ndarray) -> np.ndarray:
+        return self.label[_tops(self.root, rows)]
+
 
 def _linker(least: float):
-    """Count each query's links in a shard, and join what they connect: one row per query and per vector reached."""
+    """Find the links of each shard's vectors with each other and with those that ask it.
+
+    Returns rows of a linked vector, a number of its links, and a vector it is connected with.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compared = None
         for shard, ids, points, _ in each_shard(batches, lambda i, p: Shard(i, p, least)):
-            number = np.zeros(len(ids), dtype=np.int64)
-            # Follow each vector of the shard to the smallest id known to be connected with it.
-            root = np.arange(len(shard.ids))
-            label = shard.ids.copy()
-            one, two = [], []
-            for k, hits in enumerate(shard.links(points)):
-                hits = hits[shard.ids[hits] != ids[k]]
-                number[k] = len(hits)
+            links = Links(shard.ids)
+            # All of a shard's own vectors ask it in one task: there, compare them with each other once.
+            outside = ~np.isin(ids, shard.ids)
+            if compared is not shard and not outside.all():
+                compared = shard
+                for k, hits in enumerate(shard.links_within()):
+                    links.number[k] = len(hits)
+                    if len(hits):
+                        links.join(np.append(hits, k))
+            asking, number, reached = [], [], []
+            for vector, hits in zip(ids[outside], shard.links(points[outside])):
                 if len(hits):
-                    tops = np.unique(_tops(root, hits))
-                    root[tops] = tops[0]
-                    label[tops[0]] = label[tops].min()
-                    one.append(ids[k])
-                    two.append(tops[0])
-            tops = _tops(root, np.arange(len(root)))
-            inner = np.flatnonzero(label[tops] != shard.ids)
+                    links.number[hits] += 1
+                    asking.append(vector)
+                    number.append(len(hits))
+                    reached.append(links.join(hits))
+            linked = np.flatnonzero(links.number)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([ids, np.array(one, dtype=np.int64), shard.ids[inner]])),
-                    pa.array(np.concatenate([number, np.zeros(len(one) + len(inner), dtype=np.int64)])),
-                    pa.array(np.concatenate([ids, label[tops[np.array(two, dtype=np.int64)]], label[tops[inner]]])),
+                    pa.array(np.concatenate([np.array(asking, dtype=np.int64), shard.ids[linked]])),
+                    pa.array(np.concatenate([np.array(number, dtype=np.int64), links.number[linked]])),
+                    pa.array(links.labels(np.concatenate([np.array(reached, dtype=np.int64), linked]))),
                 ],
                 ["vec_id", "n_links", "joined"],
             )
@@ -294,14 +346,24 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         .select("vec_id", F.transform("embedding", lambda x: x / F.col("length")).alias("point"))
     )
     rows = units.count()
-    shards, turns = max(1, round(rows / SHARD)), -(-rows // TOGETHER) or 1
+    shards = max(1, round(rows / SHARD))
+    # A shard is asked by its own vectors, all in its first turn, and by those of half the other shards.
+    turns = -(-rows // (2 * TOGETHER)) or 1
     own = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     turn = F.pmod(F.hash("vec_id"), F.lit(turns))
     points = units.select("*", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn")).select(
         (own * turns + F.col("turn")).alias("shard"), "vec_id", "point"
     )
-    queries = units.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("to")).select(
-        (F.col("to").cast("long") * turns + turn).alias("shard"), "vec_id", "point", F.lit(0.0).alias("least")
+    ahead = F.col("ahead")
+    queries = (
+        units.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards // 2))).alias("ahead"))
+        .where((2 * ahead < shards) | (own < ahead))
+        .select(
+            ((own + ahead) % shards * turns + F.when(ahead == 0, 0).otherwise(turn)).alias("shard"),
+            "vec_id",
+            "point",
+            F.lit(0.0).alias("least"),
+        )
     )
     found = stored(meet_in_shards(points, queries).mapInArrow(_linker(cosine), "vec_id long, n_links long, joined long"))
     groups = connected_components(found.select("vec_id", "joined"))

@@ -134,6 +134,27 @@ def test_links_of_small_groups_beside_many_copies(monkeypatch):
     assert all({400 + k, 400 + (k ^ 1)} <= hits for k, hits in enumerate(found))
 
 
+def test_a_link_that_one_search_finds_counts_for_both(monkeypatch):
+    points = np.eye(40)[np.arange(40) // 2]
+    shard = near.Shard(np.arange(40), points, 0.95)
+    monkeypatch.setattr(shard, "links", lambda vectors: [np.array([k, k + 1] if k % 2 == 0 else [k]) for k in range(40)])
+    assert [hits.tolist() for hits in shard.links_within()] == [[k ^ 1] for k in range(40)]
+
+
+def test_near_copies_from_elsewhere_are_found_by_searching():
+    draw = np.random.default_rng(8)
+    points = draw.normal(size=(5000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    copies = points[:600] + draw.normal(size=(600, 32)) * 0.03
+    copies /= np.linalg.norm(copies, axis=1, keepdims=True)
+    shard = near.Shard(np.arange(5000), points, 0.95)
+    assert shard.beam <= near.WIDEST_BEAM
+    wanted = [set(np.flatnonzero(row >= 0.95)) for row in copies @ points.T]
+    found = [set(hits.tolist()) for hits in shard.links(copies)]
+    assert sum(map(len, wanted)) > 500
+    assert sum(len(a & b) for a, b in zip(wanted, found)) >= 0.98 * sum(map(len, wanted))
+
+
 def test_components_of_long_chains(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 103), (103, 101), (7, 7), (100, 103)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
