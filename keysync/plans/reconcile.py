@@ -115,6 +115,25 @@ def reconcile(
     return plan_changes(with_prev, spec.fields)
 
 
+def reconcile_in_place(spec: EntitySpec, left: DataFrame, right: DataFrame, prev: DataFrame) -> DataFrame:
+    """The plan that `reconcile` gives, with API records and history read where they lie.
+
+    right and prev: one row per key, kept in buckets by key (see
+    `sources.buckets`). Only left rows are shuffled. A full outer join would
+    lose track of where keys are, and have all rows dealt again for the join
+    with history; so keys that only the right has are planned on their own.
+    """
+    l = left.select("key", F.struct(*[c for c in left.columns if c != "key"]).alias("l"))
+    r = right.select("key", F.struct(*[c for c in right.columns if c != "key"]).alias("r"))
+    alone = r.join(l.select("key"), "key", "left_anti").select("key", F.lit(None).cast(l.schema["l"].dataType).alias("l"), "r")
+    plans = []
+    for part in (l.join(r, "key", "left"), alone):
+        aligned = part.select("key", F.col("l").isNotNull().alias("in_left"), F.col("r").isNotNull().alias("in_right"), "l", "r")
+        compared = drop_blank_left_only(compare(aligned, spec.fields)).withColumn("entity", F.lit(spec.name))
+        plans.append(plan_changes(attach_previous(compared, prev), spec.fields))
+    return plans[0].unionByName(plans[1])
+
+
 def reconcile_keys(spec: EntitySpec, catalog: Catalog, keep_blank: bool = False) -> DataFrame:
     """The plan without the compared fields: enough for inserts, deletes and tombstones, which don't depend on them."""
     return reconcile(replace(spec, fields=()), catalog, keep_blank=keep_blank)
