@@ -26,6 +26,8 @@ from keysync.llm.words import mix, runs_of, split_words
 ANCHOR_WORDS = 5
 #: Distinct words of text in one index, about.
 INDEX_WORDS = 400_000
+#: Words of stretches passed on at once, about.
+SENT_WORDS = 1 << 20
 #: An anchor in more documents than this has its windows dealt out singly.
 CROWD = 20_000
 
@@ -129,7 +131,7 @@ def _list_anchors(size: int):
 
 
 def _cut_stretches(size: int):
-    """Cut out the stretches around shared anchors, as 32-bit word hashes, with the key they meet under."""
+    """Cut out the stretches around shared anchors, as 64-bit word hashes, with the key they meet under."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,22 +164,25 @@ def _cut_stretches(size: int):
                         content = mix(content + words.code[start[single] + k])
                     anchor[single] = mix(anchor[single] + content % spread[single].astype(np.uint64))
                 length = windows + size - 1
-                ends = np.concatenate([[0], np.cumsum(length)])
-                at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], length)
-                codes = words.code[at].astype(np.uint32)
-                stretch = pa.Array.from_buffers(
-                    pa.binary(), len(start), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(codes)]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(anchor.view(np.int64)),
-                        stretch,
-                        pa.array(ids[low:high][text]),
-                        pa.array(versions[low:high][text]),
-                        pa.array((start - words.first[text]).astype(np.int32)),
-                    ],
-                    ["meeting", "stretch", "doc_id", "version", "start"],
-                )
+                pieces = (np.cumsum(length) - length) // SENT_WORDS
+                cuts = np.flatnonzero(pieces[1:] != pieces[:-1]) + 1
+                for part in map(slice, [0, *cuts], [*cuts, len(length)]):
+                    ends = np.concatenate([[0], np.cumsum(length[part])])
+                    at = np.arange(ends[-1]) + np.repeat(start[part] - ends[:-1], length[part])
+                    stretch = pa.Array.from_buffers(
+                        pa.binary(), len(ends) - 1, [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(words.code[at])]
+                    )
+                    of = text[part]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(anchor[part].view(np.int64)),
+                            stretch,
+                            pa.array(ids[low:high][of]),
+                            pa.array(versions[low:high][of]),
+                            pa.array((start[part] - words.first[of]).astype(np.int32)),
+                        ],
+                        ["meeting", "stretch", "doc_id", "version", "start"],
+                    )
 
     return run
 
@@ -240,7 +245,7 @@ def _judge(size: int):
                 later = doc > first
                 if later.any():
                     rest = batch.filter(pa.array(later))
-                    windows = pc.binary_length(rest.column("stretch")).to_numpy() // 4 - size + 1
+                    windows = pc.binary_length(rest.column("stretch")).to_numpy() // 8 - size + 1
                     repeats.append(pa.RecordBatch.from_arrays(
                         [*(rest.column(c) for c in names[:3]), pa.array(windows.astype(np.int32))], names
                     ))
@@ -251,8 +256,8 @@ def _judge(size: int):
             repeats.clear()
             table = table.combine_chunks()
             stretch = table.column("stretch").chunk(0)
-            ends = np.concatenate([[0], np.cumsum(pc.binary_length(stretch).to_numpy() // 4, dtype=np.int64)])
-            codes = np.frombuffer(b"".join(stretch.to_pylist()), dtype=np.uint32)
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(stretch).to_numpy() // 8, dtype=np.int64)])
+            codes = np.frombuffer(b"".join(stretch.to_pylist()), dtype=np.uint64)
             doc = table.column("doc_id").to_numpy()
             windows = np.diff(ends) - size + 1
             owner = np.repeat(np.arange(len(doc)), windows)
@@ -331,7 +336,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = 40) -> DataFrame:
     )
     # Both of these are shuffled once and read twice below: the readers ask for the same rows and columns.
     plain = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    by_id = docs.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63)))).repartition("key")
+    # Rows without a doc_id are spread by their text.
+    key = F.col("doc_id").cast("string")
+    by_id = docs.withColumn("key", F.coalesce(key, F.concat(F.lit("text "), F.xxhash64("text")))).repartition("key")
     version = F.hash(*plain)
     anchors = (
         docs.select("doc_id", "text")
@@ -348,7 +355,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 40) -> DataFrame:
     )
     per_doc = (
         anchors.join(shared, "anchor")
-        .groupBy(F.col("doc_id").alias("key"))
+        .groupBy(key.alias("key"))
         .agg(F.collect_list(F.struct("anchor", "spread")).alias("anchors"))
     )
     covered = (
@@ -358,7 +365,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 40) -> DataFrame:
         .repartition("meeting")
         .sortWithinPartitions("meeting", "stretch", "doc_id")
         .mapInArrow(_judge(size), "doc_id long, version int, start int, windows int")
-        .groupBy(F.col("doc_id").alias("key"))
+        .groupBy(key.alias("key"))
         .agg(F.collect_list(F.struct("version", "start", "windows")).alias("covered"))
     )
     trim = F.arrow_udf(_trimmer(size), "text string, n_words long, n_removed long")

@@ -44,6 +44,7 @@ def trimmed(rows: list[tuple], size: int) -> list[tuple]:
 @pytest.mark.parametrize("crowd", [20_000, 2])
 def test_repeated_passages(spark, monkeypatch, crowd):
     monkeypatch.setattr(passages, "CROWD", crowd)
+    monkeypatch.setattr(passages, "SENT_WORDS", 50 * crowd)
     draw = random.Random(2)
     words = lambda n: [draw.choice("the of and to in is it was for on".split()) + str(draw.randint(0, 3)) for _ in range(n)]
     shared = [words(20) for _ in range(4)]
