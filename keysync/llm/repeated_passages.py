@@ -336,9 +336,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = 40) -> DataFrame:
     )
     # Both of these are shuffled once and read twice below: the readers ask for the same rows and columns.
     plain = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    # Rows without a doc_id are spread by their text.
-    key = F.col("doc_id").cast("string")
-    by_id = docs.withColumn("key", F.coalesce(key, F.concat(F.lit("text "), F.xxhash64("text")))).repartition("key")
+    # Rows without a doc_id are spread by their text. The key is never null: a filter for that would part the two readers.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    alone = F.concat(F.lit("text "), F.xxhash64("text"))
+    by_id = docs.withColumn("key", F.when(F.col("doc_id").isNull(), alone).otherwise(key)).repartition("key")
     version = F.hash(*plain)
     anchors = (
         docs.select("doc_id", "text")
