@@ -20,6 +20,8 @@ from keysync.llm.store import whole_groups
 
 #: Documents packed together, about. More of them leave less room unused, and take longer each.
 POOL = 8_000
+#: Repeats of a row that are listed at once.
+REPEATS = 4_096
 
 
 def pack(length: np.ndarray, source: np.ndarray, group: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +106,8 @@ def pack_documents(docs: DataFrame, length: Column, capacity: int, source: Colum
     than a sequence is cut into pieces, all full but the last. Returns a row
     per piece: doc_id, piece (from 0), sequence_id, position (where it begins
     in the sequence) and length. A document without length has one piece, in
-    no sequence. Repeated rows are packed as often as they occur.
+    no sequence. Repeated rows are packed as often as they occur, spread over
+    all pools.
     """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -112,12 +115,20 @@ def pack_documents(docs: DataFrame, length: Column, capacity: int, source: Colum
         F.xxhash64(source).alias("source"),
         F.xxhash64(group).alias("group"),
     )
+    own = ["doc_id", "all", "source", "group"]
     pools = max(1, round(docs.count() / POOL))
     last = F.greatest(F.lit(0), F.ceil(F.col("all") / capacity) - 1)
+    # Equal rows are counted and numbered, so that each can go to a pool of its own.
+    block = F.sequence(F.lit(0).cast("long"), F.col("times") - 1, F.lit(REPEATS).cast("long"))
+    repeat = F.sequence("block", F.least(F.col("times"), F.col("block") + REPEATS) - 1)
     return (
-        rows.select("doc_id", "all", "source", "group", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("piece"))
+        rows.groupBy(*own)
+        .agg(F.count("*").alias("times"))
+        .select(*own, "times", F.explode(block).alias("block"))
+        .select(*own, F.explode(repeat).alias("repeat"))
+        .select(*own, "repeat", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("piece"))
         .select(
-            F.pmod(F.xxhash64("doc_id", "piece", "group"), F.lit(pools)).alias("pool"),
+            F.pmod(F.xxhash64("doc_id", "piece", "group", "repeat"), F.lit(pools)).alias("pool"),
             "doc_id",
             "piece",
             F.least(F.lit(capacity), F.col("all") - F.col("piece").cast("long") * capacity).alias("length"),

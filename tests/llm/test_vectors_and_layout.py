@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keysync.llm import near_vectors as near
+from keysync.llm import packing
 from keysync.llm import top_k as top
 from keysync.llm.packing import pack_documents
 from keysync.llm.placement import fill_table, place
@@ -215,3 +216,14 @@ def test_token_counts_across_blocks(spark, tmp_path, block):
         starts = np.cumsum([0, *(len(d) + 1 for d in docs)]).tolist()
         assert found[name] == {k: (starts[k], len(doc)) for k, doc in enumerate(docs)}
     assert set(found) == set(files)
+
+
+def test_repeated_rows_are_packed_in_several_pools(spark, monkeypatch):
+    monkeypatch.setattr(packing, "POOL", 50)
+    monkeypatch.setattr(packing, "REPEATS", 64)
+    docs = spark.createDataFrame([(7, 30, "a")] * 500 + [(k, 250, "b") for k in range(3)], "doc_id long, size int, source string")
+    packed = pack_documents(docs, F.col("size"), 100, F.col("source"), F.col("doc_id")).collect()
+    repeats = [row["sequence_id"] for row in packed if row["doc_id"] == 7]
+    assert len(repeats) == len(set(repeats)) == 500
+    assert max(Counter(s >> 32 for s in repeats).values()) < 120
+    assert Counter(row["doc_id"] for row in packed if row["doc_id"] != 7) == {0: 3, 1: 3, 2: 3}
