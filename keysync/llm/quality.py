@@ -119,8 +119,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", li
     labels: doc_id and a 0/1 column. Rows without either are left out; a
     document labelled both ways counts as what most of its labels say, 1 on a
     tie. At most `limit` labelled documents are used, chosen by a hash of the
-    doc_id, so one task can fit them whatever the size of the corpus. The
-    features are counted where the texts are; only the weights come back.
+    doc_id, so one task can fit them whatever the size of the corpus. Of several
+    texts with one doc_id, one is learnt from. The features are counted where the
+    texts are; only the weights come back.
     """
     marked = (
         labels.where(F.col("doc_id").isNotNull())
@@ -155,6 +156,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", li
         texts.join(F.broadcast(marked), "doc_id")
         .select("doc_id", "good", "text")
         .mapInArrow(count, "doc_id long, good int, at binary, value binary")
+        .groupBy("doc_id")
+        .agg(F.min(F.struct("good", "at", "value")).alias("text"))
+        .select("doc_id", "text.*")
         .repartition(1)
         .mapInArrow(train, "model binary")
         .first()

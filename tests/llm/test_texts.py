@@ -127,6 +127,14 @@ def test_quality_model_holds_on_new_texts(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_quality_model_learns_a_repeated_document_once(spark):
+    rows = [(k, f"good words {k}" if k % 2 else f"bad!! bad!! {k}") for k in range(20)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, quality int")
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    often = spark.createDataFrame(rows + rows[:1] * 300, "doc_id long, text string")
+    assert (train_quality(once, labels) == train_quality(often, labels)).all()
+
+
 def test_quality_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = train_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
