@@ -16,7 +16,7 @@ from keysync.llm.placement import place
 from keysync.llm.quality import quality_score, train_quality
 from keysync.llm.repeated_passages import remove_repeated_passages
 from keysync.llm.store import stored
-from keysync.llm.tokens import decoder, encoder
+from keysync.llm.tokens import decoder, encoder, token_counter
 from keysync.llm.top_k import top_k
 
 
@@ -102,8 +102,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     white space, never share a sequence.
     The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
-    ids = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))("text")
-    tokens = F.octet_length(ids) / 4
+    tokens = token_counter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))("text")
     docs = _table(spark, folder, "documents")
     row_key = F.xxhash64(F.col("doc_id").cast("long"), "text_key")
     text = F.lower("text")

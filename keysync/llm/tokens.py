@@ -9,6 +9,7 @@ binary search over the sorted pairs.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,8 +21,8 @@ from keysync.llm.words import span_codes, utf8_column
 
 #: How byte-level vocabularies split a text before merging.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words remembered between batches.
-REMEMBERED = 400_000
+#: Words remembered between batches, in about 40 bytes each.
+REMEMBERED = 1_000_000
 #: Texts encoded together.
 TEXTS = 1_000
 #: Bytes of text encoded at once, about.
@@ -140,16 +141,15 @@ class Vocabulary:
         return PATTERN.findall(word)
 
     def _learn(self, codes: np.ndarray, words: list[str]) -> None:
-        """Encode words and remember their ids under their hashes."""
+        """Encode words and remember their ids under their hashes, which come in order."""
         if len(self.known) + len(codes) > REMEMBERED:
             self._forget()
         split = [self._pieces(word) for word in words]
         ids, counts = self.merge([piece for pieces in split for piece in pieces])
         ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, split)])]
-        known = np.concatenate([self.known, codes])
-        place = np.concatenate([self.place, np.stack([ends[:-1] + len(self.pool), np.diff(ends)])], axis=1)
-        order = np.argsort(known)
-        self.known, self.place = known[order], place[:, order]
+        at = np.searchsorted(self.known, codes)
+        self.place = np.insert(self.place, at, np.stack([ends[:-1] + len(self.pool), np.diff(ends)]), axis=1)
+        self.known = np.insert(self.known, at, codes)
         self.pool = np.concatenate([self.pool, ids])
 
     def _find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,28 +158,16 @@ class Vocabulary:
         at[at == len(self.known)] = 0
         return at, self.known[at] == codes if len(self.known) else np.zeros(len(codes), dtype=bool)
 
-    def encode(self, column: pa.Array) -> pa.Array:
-        """The ids of each text as little-endian 32-bit integers, in one binary value; a null is an empty text.
-
-        Texts are cut where two pieces always meet, before most spaces and punctuation, and each distinct word is encoded once.
-        """
-        data, bounds = utf8_column(column)
-        begins = np.zeros(len(data) + 1, dtype=bool)
-        if len(data) > 1 and not self.whole:
-            begins[: len(data) - 1] = (data[:-1] == 32) & _AFTER_SPACE[data[1:]]
-            begins[1 : len(data)] |= _LETTER[data[:-1]] & _AFTER_LETTER[data[1:]]
-            begins[bounds[1:] - 1] = False
-        begins[bounds] = True
-        start = np.flatnonzero(begins[:-1])
+    def _placed(self, data: np.ndarray, start: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the words that begin at `start`, some at a time: where the ids of each lie in the pool by then, and how many."""
         edge = np.append(start, len(data))
-        ids, sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
         low = 0
         while low < len(start):
             high = max(low + 1, int(np.searchsorted(edge, edge[low] + CHUNK_BYTES, side="right")) - 1)
             part = data[edge[low] : edge[high]]
             here = edge[low : high + 1] - edge[low]
             codes, first, which = np.unique(span_codes(part, here[:-1], here[1:]), return_index=True, return_inverse=True)
-            _, old = self._find(codes)
+            at, old = self._find(codes)
             if not old.all():
                 if len(self.known) + (~old).sum() > REMEMBERED:
                     old[:] = False
@@ -187,16 +175,47 @@ class Vocabulary:
                 raw = part.tobytes()
                 words = [raw[a:b].decode() for a, b in zip(here[new].tolist(), here[new + 1].tolist())]
                 self._learn(codes[~old], words)
-            at, _ = self._find(codes)
-            begin, size = self.place[:, at[which]]
+                at, _ = self._find(codes)
+            begin, size = self.place[:, at]
+            yield begin[which], size[which]
+            low = high
+
+    def _cut(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of texts, where each word begins, and the number of each text's first word, with that of all at the end.
+
+        Texts are cut where two pieces always meet, before most spaces and punctuation.
+        """
+        data, bounds = utf8_column(column)
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        if len(data) > 1 and not self.whole:
+            begins[: len(data) - 1] = (data[:-1] == 32) & _AFTER_SPACE[data[1:]]
+            begins[1 : len(data)] |= _LETTER[data[:-1]] & _AFTER_LETTER[data[1:]]
+            begins[bounds[1:] - 1] = False
+        begins[bounds] = True
+        start = np.flatnonzero(begins[:-1])
+        return data, start, np.searchsorted(start, bounds)
+
+    def encode(self, column: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian 32-bit integers, in one binary value; a null is an empty text.
+
+        Each distinct word is encoded once.
+        """
+        data, start, first = self._cut(column)
+        ids, sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
+        for begin, size in self._placed(data, start):
             ends = np.cumsum(size)
             ids.append(self.pool[np.repeat(begin - ends + size, size) + np.arange(ends[-1])])
             sizes.append(size)
-            low = high
-        total = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-        offsets = 4 * total[np.searchsorted(start, bounds)]
+        offsets = 4 * np.concatenate([[0], np.cumsum(np.concatenate(sizes))])[first]
         found = pa.py_buffer(np.concatenate(ids).astype("<u4"))
-        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), found]).cast(pa.binary())
+        return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(offsets), found]).cast(pa.binary())
+
+    def count(self, column: pa.Array) -> pa.Array:
+        """How many ids `encode` gives each text."""
+        data, start, first = self._cut(column)
+        sizes = [size for _, size in self._placed(data, start)]
+        total = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, dtype=np.int64), *sizes]))])
+        return pa.array(np.diff(total[first]), pa.int64())
 
     def decode(self, column: pa.Array) -> list[str]:
         """The texts of ids, as `encode` gives them; bytes that are no characters become U+FFFD."""
@@ -232,6 +251,19 @@ def encoder(path: str):
     return encode
 
 
+def token_counter(path: str):
+    """A function from a text column to the number of its ids: as `encoder`, without building and sending them."""
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+
+    @F.arrow_udf("long")
+    def count(column: pa.Array) -> pa.Array:
+        known = _loaded(vocabulary)
+        return pa.concat_arrays([known.count(column.slice(k, TEXTS)) for k in range(0, max(1, len(column)), TEXTS)])
+
+    return count
+
+
 def decoder(path: str):
     """A function from ids, as `encoder` gives them, to their text. A null is an empty text."""
     with open(path, encoding="utf-8") as file:

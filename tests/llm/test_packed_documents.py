@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keysync.llm import jobs
-from keysync.llm.tokens import encoder
+from keysync.llm.tokens import encoder, token_counter
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -38,3 +38,11 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     place = {row["doc_id"]: row["sequence_id"] for row in jobs.packed_documents(spark, str(tmp_path)).collect()}
     assert len(place) == 8 and len({place[k] for k in place if k != 7}) == 7
+
+
+def test_counts_are_those_of_the_ids(spark):
+    # Made-up texts with odd white space, scripts and a special token.
+    texts = [None, "", " ", "a", "  two  spaces\n\nand lines ", "naïve café — 東京 12,345!", "end<|endoftext|>start", "word " * 5_000, "x" * 9_000]
+    docs = spark.createDataFrame([(t,) for t in texts * 3], "text string")
+    rows = docs.select(token_counter(VOCABULARY)("text"), F.octet_length(encoder(VOCABULARY)("text")) / 4).collect()
+    assert len(rows) == 27 and all(n == ids for n, ids in rows)
