@@ -20,7 +20,7 @@ from keysync.llm.personal_data import redacted, train_detector
 from keysync.llm.quality import quality_score, train_quality
 from keysync.llm.repeated_passages import remove_repeated_passages
 from keysync.llm.store import stored
-from keysync.llm.tokens import encoder
+from keysync.llm.tokens import token_counter
 
 #: Tokens in a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -34,7 +34,10 @@ def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are more likely good than bad, by a model of the labelled ones."""
+    """Keep documents that are more likely good than bad, by a model of the labelled ones.
+
+    Null and empty texts have no words to judge: all get the score of the model's constant, so they stay or go together.
+    """
     model = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
@@ -70,7 +73,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cover_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data and secrets by what they are, as in [EMAIL]."""
+    """Replace personal data and secrets by what they are, as in [EMAIL]. Null and empty texts stay as they are."""
     return _like(docs.withColumn("text", redacted(F.col("text"), train_detector())), docs)
 
 
@@ -79,8 +82,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
-    ids = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))("text")
-    tokens = F.octet_length(ids) / 4
+    tokens = token_counter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))("text")
     return pack_documents(docs, F.when(tokens > 0, tokens + 1), SEQUENCE_TOKENS, F.col("source"), F.col("text"))
 
 
