@@ -72,7 +72,7 @@ def finished_read(
     pages = spark.read.parquet(landing_path)
     rejected_pages(pages).write.parquet(f"{landing_path.rstrip('/')}-failed")
     text = T.StructType().add("code", "string").add("description", "string")
-    records = page_records(pages, None, text).join(new.withColumn("resumed", F.lit(True)), ["entity", "skip"], "left")
+    records = page_records(pages, None, text).join(F.broadcast(new.withColumn("resumed", F.lit(True))), ["entity", "skip"], "left")
     return records.select(
         "entity", "skip", (F.col("ordinal") - F.col("skip")).cast("int").alias("position"), "code", "description",
         F.coalesce("resumed", F.lit(False)).alias("resumed"),

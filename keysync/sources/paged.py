@@ -220,6 +220,9 @@ def finish_read(
         todo = positions_to_ask(landed, limit, ahead * 2 ** min(len(made), 10), collections)
         if made:
             todo = todo.join(spark.read.schema(schema).parquet(*made).select("entity", "skip"), ["entity", "skip"], "left_anti")
+        # Stored, so that `ask` can use the positions more than once.
+        todo.write.parquet(f"{staged}/asked={len(made)}")
+        todo = spark.read.schema(todo.schema).parquet(f"{staged}/asked={len(made)}")
         part = f"{staged}/round={len(made)}"
         ask(todo).select(*schema.names).write.parquet(part)
         new = spark.read.schema(schema).parquet(part)

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keysync.sources.paged import read_collection, resume_ingest
-from keysync.sources.pages import page_positions, page_records
+from keysync.sources.pages import page_positions, page_records, usable_pages
 
 TRANSPORT = "keysync.sources.paged:FolderPages"
 
@@ -100,3 +100,21 @@ def test_resume_keeps_the_schema_of_an_older_landing_table(spark):
     all_pages = spark.read.parquet(landing)
     assert "records" not in all_pages.columns
     assert page_records(all_pages, "UM").count() == 1200
+
+
+def test_bodies_stay_where_they_lie(spark, tmp_path):
+    # Made-up pages, over more files than there are cores.
+    rows = spark.range(64).selectExpr("'CL' entity", "id * 1000 skip", "id fetch_id", "200 http_status", "now() fetched_at", "'[]' body")
+    rows.repartition(64).write.parquet(f"{tmp_path}/pages")
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        # As for tables whose size Spark can only guess before it has read them.
+        for name, value in zip(names, ("-1", "1", "2000")):
+            spark.conf.set(name, value)
+        used = usable_pages(spark.read.parquet(f"{tmp_path}/pages"))
+        plan = used._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and used.count() == 64
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
