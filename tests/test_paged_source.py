@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keysync.sources.paged import read_collection, resume_ingest
-from keysync.sources.pages import page_positions, page_records, usable_pages
+from keysync.sources.pages import counted, page_positions, page_records, usable_pages
 
 TRANSPORT = "keysync.sources.paged:FolderPages"
 
@@ -118,3 +118,15 @@ def test_bodies_stay_where_they_lie(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_counted_pages_are_chosen_without_their_bodies(spark, tmp_path):
+    # Made-up fetches: a good one, a later one that failed, one that isn't an array, and one without records.
+    rows = [("CL", 0, 1, 200, '[{"code": "a"}]'), ("CL", 0, 2, 500, "[]"), ("CL", 1000, 3, 200, "{"), ("CL", 2000, 4, 200, "[]")]
+    pages = spark.createDataFrame(rows, "entity string, skip long, fetch_id long, http_status int, body string").selectExpr("*", "now() fetched_at")
+    stored = counted(pages, f"{tmp_path}/pages")
+    chosen = page_positions(stored)
+    assert "body" not in chosen._jdf.queryExecution().executedPlan().toString()
+    kept = ("entity", "skip", "fetch_id", "usable", "records", "fetches")
+    assert sorted(map(tuple, chosen.select(*kept).collect())) == sorted(map(tuple, page_positions(pages).select(*kept).collect()))
+    assert [r["code"] for r in page_records(stored, "CL").collect()] == ["a"]
