@@ -112,8 +112,9 @@ def _entries(spark: SparkSession, path: str) -> DataFrame:
     """entity, key and the text of each entry."""
     folder = fresh_folder(work_dir(spark), "old-state-read")
     place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
-    # Stored, so that the lines are dealt to blocks only once.
-    spark.read.text(path).select("value", *place).mapInArrow(_blocks, _BLOCK).write.parquet(f"{folder}/blocks")
+    # Stored, so that the lines are dealt to blocks only once. A reader holds a row group in memory, so each has one block.
+    found = spark.read.text(path).select("value", *place).mapInArrow(_blocks, _BLOCK)
+    found.write.option("parquet.block.row.count.limit", 1).parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     # One row of numbers for thousands of lines.
     before = Window.orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, -1)
