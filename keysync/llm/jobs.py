@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keysync.llm.languages import language, train_languages
+from keysync.llm.languages import find_languages, train_languages
 from keysync.llm.near_duplicates import duplicate_groups, near_duplicates
 from keysync.llm.near_vectors import near_vectors
 from keysync.llm.packing import pack_documents
@@ -132,7 +132,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = _table(spark, folder, "documents")
     mark = F.crc32(F.col("doc_id").cast("string")) % 5
-    found = language(F.col("text"), train_languages(docs.where(mark != 0)))
-    return docs.select("doc_id", F.coalesce(mark == 0, F.lit(False)).alias("held_out"), found.alias("found")).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.foreign"
-    )
+    texts = docs.select("doc_id", F.coalesce(mark == 0, F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text"))
+    return find_languages(texts, train_languages(docs.where(mark != 0))).withColumnRenamed("lang", "lang_pred")

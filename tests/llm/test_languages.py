@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from keysync.llm.languages import ORDER, fit, language, letter_runs, train_languages
+from keysync.llm import languages
+from keysync.llm.languages import ORDER, calibrated, find_languages, fit, language, letter_bits, letter_runs, train_languages
 
 SYLLABLES = {"one": "ka lo mi nu re so ta vi".split(), "two": "ab el ir os un eg ith orn".split(), "three": "ка ло ми ну ре со та ви".split()}
 
@@ -56,3 +58,46 @@ def test_texts_stay_apart():
     runs = [(runs.tolist(), place.tolist()) for runs, place in letter_runs(pa.array(["Ab", None, "  b-- ", "Ab", "7"]))]
     a, b = (runs[0][0][0], runs[0][0][1] - (runs[0][0][0] << 12))
     assert runs == [([a, a << 12 | b, a << 24 | b << 12] + [b, b << 12] + [a, a << 12 | b, a << 24 | b << 12], [0, 3, 3, 5, 8, 8])]
+
+
+def test_rare_runs_count_beyond_memory(spark, monkeypatch):
+    draw = random.Random(2)
+    rows = [(lang, made_up(draw, lang, draw.randint(1, 60))) for lang in SYLLABLES for _ in range(150)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    mixed = [" ".join(made_up(draw, lang, draw.randint(0, 2)) for lang in SYLLABLES) for _ in range(60)]
+    texts = spark.createDataFrame([*enumerate([*mixed, "qwxz", "12, 3.", "", None])], "id long, text string").repartition(3)
+    whole = train_languages(docs)
+    expected = {row["id"]: row for row in find_languages(texts, whole).collect()}
+    monkeypatch.setattr(languages, "RUNS", 100)
+    models = train_languages(docs)
+    assert sum(map(len, models.runs)) <= 300 < len(whole.runs[-1])
+    found = find_languages(texts, models).collect()
+    assert len(found) == len(expected) == 64
+    for row in found:
+        same = expected[row["id"]]
+        assert (row["lang"], row["foreign"]) == (same["lang"], same["foreign"])
+        assert np.isclose(row["score"], same["score"], rtol=1e-4)
+    bits = [{row["id"]: row["bits"] for row in letter_bits(texts, m).collect()} for m in (whole, models)]
+    assert all(np.allclose(bits[0][k], bits[1][k], atol=1e-5) for k in expected)
+    with pytest.raises(ValueError, match="find_languages"):
+        language(F.col("text"), models)
+
+
+def test_calibrated_on_all_texts_set_aside(spark):
+    draw = random.Random(3)
+    rows = [(lang, made_up(draw, lang, 30)) for lang in SYLLABLES for _ in range(20)]
+    models = train_languages(spark.createDataFrame(rows, "lang string, text string"))
+    texts = [(lang, made_up(draw, lang, 3)) for lang in SYLLABLES for _ in range(2_000)]
+    found = calibrated(models, spark.createDataFrame(texts, "lang string, text string"))
+    bits, size = models.bits(pa.array([text for _, text in texts]))
+    own = np.array([models.names.index(lang) for lang, _ in texts])
+    right = bits[np.arange(len(own)), own]
+    usual = np.array([np.average(right[own == k], weights=size[own == k]) for k in range(3)])
+    spread = np.array([np.sqrt(np.mean((right - usual[own])[own == k] ** 2 * size[own == k])) for k in range(3)])
+    far = (right - usual[own]) * np.sqrt(size) / spread[own]
+    assert np.allclose(found.usual, usual) and np.allclose(found.spread, spread)
+    limit = np.quantile(far, 0.999, method="higher")
+    assert np.isclose(found.limit, limit)
+    # The text at the limit isn't foreign, also among other texts than before.
+    again = found.judge(*found.bits(pa.array([text for _, text in reversed(texts)])))
+    assert sum(again.field("foreign").to_pylist()) == (far > limit + 1e-6).sum()
