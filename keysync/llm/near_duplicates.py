@@ -26,6 +26,8 @@ from keysync.llm.words import mix, runs_of, split_words
 SLOTS = 256
 #: Share of pairs just at the threshold that the bands may miss.
 MISSED = 1e-4
+#: Turns of a shuffle that are traced back pick by pick. Most sets are done by then, and only the others write out whole shuffles.
+FEW_TURNS = 8
 #: Groups are compared in blocks of about so many documents or shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 2048, 2_000_000
 
@@ -41,7 +43,7 @@ def band_rows(percent: int) -> int:
     return max(rows, default=1)
 
 
-def shingle_sets(column: pa.Array, size: int, chunk: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, size: int, chunk: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distinct shingle hashes of texts: (first text, hashes sorted within each text, where each text begins).
 
     ASCII letters are lower-cased. A text with fewer words than a shingle is one shingle.
@@ -75,30 +77,41 @@ def signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     lowest = np.full((n, SLOTS), np.iinfo(np.uint64).max, dtype=np.uint64)
     flat = lowest.reshape(-1)
     owner = np.repeat(np.arange(n), np.diff(begin))
+    sets = np.flatnonzero(np.diff(begin))
+    picks: list[np.ndarray] = []
     order = None
     for turn in range(SLOTS):
         if not len(hashes):
             break
         draw = mix(hashes + _TURN[turn])
-        pick = turn + (((draw & _LOW) * np.uint64(SLOTS - turn)) >> np.uint64(32)).astype(np.int64)
-        value = (draw >> np.uint64(32)) | np.uint64(turn << 32)
+        pick = (((draw & _LOW) * np.uint64(SLOTS - turn)) >> np.uint64(32)).astype(np.uint8) + np.uint8(turn)
+        draw >>= np.uint64(32)
+        draw |= np.uint64(turn << 32)
+        if turn == FEW_TURNS:
+            rows = np.arange(len(hashes))
+            order = np.repeat(np.arange(SLOTS, dtype=np.uint8)[:, None], len(hashes), axis=1)
+            for earlier, taken in enumerate(picks):
+                order[taken, rows] = order[earlier]
+        # One more step of a shuffle: the picked slot is used up, and this turn's takes its place.
         if order is None:
-            slot = pick
+            slot = pick.copy()
+            for earlier in range(turn - 1, -1, -1):
+                slot[slot == picks[earlier]] = earlier
+            picks.append(pick)
         else:
-            # One more step of a shuffle: the picked slot is used up, and this turn's takes its place.
-            slot = order[rows, pick].astype(np.int64)
-            order[rows, pick] = order[:, turn]
-        np.minimum.at(flat, owner * SLOTS + slot, value)
-        open_ = lowest.max(axis=1) >= np.uint64((turn + 1) << 32)
+            slot = order[pick, rows]
+            order[pick, rows] = order[turn]
+        np.minimum.at(flat, owner * SLOTS + slot, draw)
+        open_ = np.zeros(n, dtype=bool)
+        sets = sets[lowest[sets].max(axis=1) >= np.uint64((turn + 1) << 32)]
+        open_[sets] = True
         stay = open_[owner]
-        if turn == 0:
-            hashes, owner, pick = hashes[stay], owner[stay], pick[stay]
-            order = np.tile(np.arange(SLOTS, dtype=np.uint8), (len(hashes), 1))
-            rows = np.arange(len(hashes))
-            order[rows, pick] = 0
-        elif not stay.all() and stay.mean() < 0.7:
-            hashes, owner, order = hashes[stay], owner[stay], order[stay]
-            rows = np.arange(len(hashes))
+        if np.count_nonzero(stay) < 0.7 * len(stay):
+            hashes, owner = hashes[stay], owner[stay]
+            if order is None:
+                picks = [taken[stay] for taken in picks]
+            else:
+                order, rows = order[:, stay], np.arange(len(hashes))
     return lowest
 
 

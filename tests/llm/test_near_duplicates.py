@@ -90,6 +90,23 @@ def test_signatures_estimate_overlap():
     assert abs((first == second).mean() - 0.8) < 0.1
 
 
+def test_signatures_are_those_of_whole_shuffles():
+    draw = np.random.default_rng(8)
+    sizes = [1, 0, 3, 20, 90, 400, 3000]
+    hashes = draw.integers(0, 1 << 62, sum(sizes)).astype(np.uint64)
+    begin = np.cumsum([0, *sizes])
+    found = nd.signatures(hashes, begin)
+    for k, (low, high) in enumerate(zip(begin[:-1], begin[1:])):
+        lowest = [(1 << 64) - 1] * nd.SLOTS
+        for own in hashes[low:high]:
+            order = list(range(nd.SLOTS))
+            for turn, drawn in enumerate(nd.mix(own + nd._TURN).tolist()):
+                pick = turn + ((drawn & 0xFFFFFFFF) * (nd.SLOTS - turn) >> 32)
+                order[turn], order[pick] = order[pick], order[turn]
+                lowest[order[turn]] = min(lowest[order[turn]], turn << 32 | drawn >> 32)
+        assert found[k].tolist() == lowest
+
+
 def test_band_rows_find_pairs_at_the_threshold():
     for percent in (60, 80, 85, 95):
         rows = nd.band_rows(percent)

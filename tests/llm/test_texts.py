@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from keysync.llm import personal_data as personal
 from keysync.llm import repeated_passages as passages
+from keysync.llm import tokens
 from keysync.llm.quality import quality_score, train_quality
 from keysync.llm.tokens import Vocabulary, decoder, encoder
 
@@ -155,6 +156,34 @@ def test_tokens_match_the_library():
     assert vocabulary.decode(ids) == [t or "" for t in texts]
 
 
+@needs_vocabulary
+def test_words_of_letters_are_encoded_without_the_pattern(monkeypatch):
+    # Made-up words; line breaks and punctuation between them are the only other pieces.
+    draw = random.Random(7)
+    words = ["".join(draw.choice("abcdeéßжñ") for _ in range(draw.randint(1, 40))) for _ in range(3000)]
+    text = "".join(word + draw.choice([" ", ", ", ".\n", "%%% "]) for word in words)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    cut, seen = vocabulary._pieces, []
+    monkeypatch.setattr(vocabulary, "_pieces", lambda word: seen.append(word) or cut(word))
+    ids = np.frombuffer(vocabulary.encode(pa.array([text]))[0].as_py(), "<u4").tolist()
+    assert ids == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+    assert len(seen) < 10
+
+
+@needs_vocabulary
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 64)
+    monkeypatch.setattr(tokens, "POOL", 1000)
+    texts = pa.array([" ".join(f"word{k * j % 97}x" for k in range(90)) for j in range(40)])
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    library = Tokenizer.from_file(VOCABULARY)
+    for k in range(0, 40, 4):
+        ids = vocabulary.encode(texts[k : k + 4]).to_pylist()
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode(t.as_py()).ids for t in texts[k : k + 4]]
+
+
 @needs_vocabulary
 def test_token_columns_round_trip(spark):
     texts = ["one two", None, "", "three\nfour " * 500]
